@@ -1,22 +1,24 @@
-"""Cached NumPy blocks for solvers that pass over the same rows many times.
+"""NumPy blocks for solvers that pass over the same rows many times.
 
 A pass maps every block to a small summary, such as a gradient or a histogram, and adds the summaries
 up. This is the one place where the library uses RDDs: a solver may need over a thousand passes, and
 they should neither plan a query nor convert the rows again each time.
 """
 
+import contextlib
+import functools
 import math
 import pickle
 import sys
 from collections.abc import Callable, Iterator
-from typing import Any, Self
+from typing import Any, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.runtime.workspace import shared_root
+from cohortkit.runtime.workspace import enable_checkpoints
 
 # Task functions travel with their code, so this package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -26,6 +28,8 @@ _FAN_IN = 32
 # A lost block is recomputed through at most this many updates.
 _UPDATES_PER_CHECKPOINT = 8
 
+Result = TypeVar("Result")
+
 
 def as_matrix(rows: pa.ListArray) -> np.ndarray:
     """An Arrow column of equally long numeric arrays as a matrix with one row each."""
@@ -47,48 +51,80 @@ def _add(left: Any, right: Any) -> Any:
     return left + right
 
 
-class Blocks:
-    """A non-empty table as cached blocks, one per Arrow batch. Use it in a `with` statement.
+class Blocks(Protocol):
+    """What a solver can do with the training data."""
+
+    def total(self, summarize: Callable[[Any], Any]) -> Any:
+        """One pass: the sum of `summarize(block)`, which is an array or nested lists of arrays."""
+
+    def update(self, change: Callable[[Any], Any]) -> None:
+        """Replace every block by `change(block)`."""
+
 
-    Blocks spill to disk, and the ones that are lost with an executor are rebuilt from their lineage.
+def run_solver(
+    table: DataFrame, to_block: Callable[[pa.RecordBatch], Any], solver: Callable[[Blocks], Result]
+) -> Result:
+    """Turn each Arrow batch of a non-empty table into a block, and let the solver pass over the blocks.
+
+    The rows stay in the partitions in which Spark left them, and each pass is a Spark job. If there is
+    only one partition, no summaries have to be exchanged between passes, so the solver is sent to it
+    and all passes are one job. The result is the same.
     """
 
-    def __init__(self, table: DataFrame, to_block: Callable[[pa.RecordBatch], Any]):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    yield pa.record_batch({"block": [pickle.dumps(to_block(batch))]})
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.record_batch({"block": [pickle.dumps(to_block(batch))]})
 
-        self._spark = table.sparkSession
-        packed = table.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
-        self._blocks = packed.persist(StorageLevel.MEMORY_AND_DISK)
-        self._levels = math.ceil(math.log(max(packed.getNumPartitions(), 2), _FAN_IN))
-        self._outdated: list[RDD] = []
-        self._n_updates = 0
+    blocks = table.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
+    if blocks.getNumPartitions() == 1:
+        return blocks.mapPartitions(lambda own: [solver(_PartitionBlocks(list(own)))]).collect()[0]
+    with contextlib.closing(_ClusterBlocks(table.sparkSession, blocks)) as cached:
+        return solver(cached)
 
-    def __enter__(self) -> Self:
-        return self
 
-    def __exit__(self, *exception: object) -> None:
-        self._outdated.append(self._blocks)
-        self._release_outdated()
+class _ClusterBlocks:
+    """Cached blocks that spill to disk, and are rebuilt from lineage and checkpoints if an executor is lost."""
+
+    def __init__(self, spark: SparkSession, blocks: RDD):
+        self._spark = spark
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._levels = math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN))
+        self._outdated: list[RDD] = []
+        self._n_updates = 0
 
     def total(self, summarize: Callable[[Any], Any]) -> Any:
-        """One pass: the sum of `summarize(block)`, which is an array or nested lists of arrays."""
         summaries = self._blocks.map(summarize)
         result = summaries.reduce(_add) if self._levels == 1 else summaries.treeReduce(_add, self._levels)
         self._release_outdated()
         return result
 
     def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace every block by `change(block)`. The work is done as part of the next pass."""
+        # The new blocks are computed by the next pass, so the old ones stay cached until then.
         self._outdated.append(self._blocks)
         self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
         self._n_updates += 1
         if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
-            shared_root(self._spark)
+            enable_checkpoints(self._spark)
             self._blocks.checkpoint()
 
+    def close(self) -> None:
+        self._outdated.append(self._blocks)
+        self._release_outdated()
+
     def _release_outdated(self) -> None:
         while self._outdated:
             self._outdated.pop().unpersist()
+
+
+class _PartitionBlocks:
+    """The blocks of one partition, as seen from the task that holds them."""
+
+    def __init__(self, blocks: list):
+        self._blocks = blocks
+
+    def total(self, summarize: Callable[[Any], Any]) -> Any:
+        return functools.reduce(_add, map(summarize, self._blocks))
+
+    def update(self, change: Callable[[Any], Any]) -> None:
+        self._blocks = list(map(change, self._blocks))

@@ -26,6 +26,14 @@ def class_sizes(table: DataFrame) -> dict[str, int]:
     return dict(sorted(sizes.items()))
 
 
+def training_sizes(table: DataFrame) -> dict[str, int]:
+    """`class_sizes` for a classifier that cannot learn from no rows."""
+    sizes = class_sizes(table)
+    if not sizes:
+        raise ValueError("there are no training rows")
+    return sizes
+
+
 def feature_array(names: Sequence[str]) -> Column:
     """The named columns as one array of doubles."""
     return F.array(*(column(name).cast("double") for name in names))
@@ -71,5 +79,6 @@ class ConstantModel(ClassifierModel):
 def per_class_rows(scored: DataFrame, classes: Sequence[str], values: str = "probability") -> DataFrame:
     """One row per scored row and class: `class_index`, `class_name` and that class's entry of `values`."""
     others = [column(name) for name in scored.columns if name != values]
-    rows = scored.select(*others, F.posexplode(values).alias("class_index", values))
+    # From a plain posexplode Spark infers a not-empty filter, into which it copies the whole model many times.
+    rows = scored.select(*others, F.posexplode_outer(values).alias("class_index", values))
     return rows.withColumn("class_name", F.lit(list(classes)).cast("array<string>")[F.col("class_index")])

@@ -6,6 +6,7 @@ iterated over, and the weights never leave the cluster.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.names import column
-from cohortkit.ml.blocks import Blocks, as_list_array, as_matrix
+from cohortkit.ml.blocks import Blocks, as_list_array, as_matrix, run_solver
 from cohortkit.ml.classifier import ClassifierModel, ConstantModel, class_counts, class_sizes
 from cohortkit.ml.linear import logistic_loss, one_vs_rest_terms
 from cohortkit.ml.newton import Evaluation, minimize
@@ -50,6 +51,13 @@ def _intercept_terms(block: tuple, c: np.ndarray, intercepts: np.ndarray) -> Eva
     return losses.sum(axis=0), slopes.sum(axis=0)[:, None], curvatures.sum(axis=0)[:, None, None]
 
 
+def _best_intercepts(blocks: Blocks, c: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    def evaluate(points: np.ndarray) -> Evaluation:
+        return blocks.total(partial(_intercept_terms, c=c, intercepts=points[:, 0]))
+
+    return minimize(evaluate, start=np.log(shares / (1 - shares))[:, None])[:, 0]
+
+
 def _rescaled_sigmoids(scores: np.ndarray, n_classes: int) -> np.ndarray:
     sigmoids = np.exp(-np.logaddexp(0, -scores)).reshape(-1, n_classes)
     return (sigmoids / sigmoids.sum(axis=1, keepdims=True)).reshape(scores.shape)
@@ -81,11 +89,7 @@ class OneHotLogisticClassifier(JointLearner):
         values = class_counts(table, column(features[0]), overall.classes)
         c = np.repeat([float(variant.settings.c) for variant in variants], n_classes)
         shares = np.tile(overall.shares, len(variants))
-        with Blocks(values, _to_block) as blocks:
-            intercepts = minimize(
-                lambda points: blocks.total(lambda block: _intercept_terms(block, c, points[:, 0])),
-                np.log(shares / (1 - shares))[:, None],
-            )[:, 0]
+        intercepts = run_solver(values, _to_block, partial(_best_intercepts, c=c, shares=shares))
 
         @F.arrow_udf("array<double>")
         def probabilities(counts: pa.Array) -> pa.Array:

@@ -40,8 +40,7 @@ class ClassShares(Learner):
         if by is None or len(overall.classes) < 2:
             return overall
         groups = class_counts(dataset.where(column(by).isNotNull()), column(by), overall.classes)
-        size = sum(F.col("counts")[index] for index in range(len(overall.classes)))
-        shares = F.zip_with(
-            "counts", F.lit(overall.shares), lambda rows, share: (rows + smoothing * share) / (size + smoothing)
-        )
-        return LookupModel(overall.classes, by, materialize(groups.withColumn("counts", shares)), overall.shares)
+        counts = [F.col("counts")[index] + smoothing * share for index, share in enumerate(overall.shares)]
+        sized = groups.withColumn("size", F.expr("aggregate(counts, 0L, (so_far, rows) -> so_far + rows)"))
+        shares = sized.select("key", F.array(*(rows / (F.col("size") + smoothing) for rows in counts)).alias("shares"))
+        return LookupModel(overall.classes, by, materialize(shares), overall.shares)

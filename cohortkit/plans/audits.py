@@ -83,7 +83,8 @@ JOIN_AUDIT_SQL = " UNION ALL ".join(
                (SELECT count(*) FROM {left} ANTI JOIN {right} USING ({key})) AS n_left_unmatched,
                (SELECT count(*) FROM {right} ANTI JOIN {left} USING ({key})) AS n_right_unmatched,
                (SELECT coalesce(max(n), 0)
-                FROM (SELECT count(*) AS n FROM {right} SEMI JOIN {left} USING ({key}) GROUP BY {key})) AS max_matches"""
+                FROM (SELECT count(*) AS n FROM {right} SEMI JOIN {left} USING ({key}) GROUP BY {key}))
+                   AS max_matches"""
     for left, right, key in _FEATURE_JOINS
 )
 

@@ -74,8 +74,7 @@ def approx_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The devices and apps with about 1% of their table's rows or more, which can unbalance a join."""
     data = open_dataset(spark, folder)
-    heavy = {
-        name: sketches.frequent_values(table, name, 0.01).select(as_category(F.col("value")).alias("item"), "approx_rows")
-        for name, table in {"device_id": data.device_events, "app_id": data.app_events}.items()
-    }
+    tables = {"device_id": data.device_events, "app_id": data.app_events}
+    reported = [as_category(F.col("value")).alias("item"), "approx_rows"]
+    heavy = {name: sketches.frequent_values(table, name, 0.01).select(*reported) for name, table in tables.items()}
     return stack_tables(heavy, "column_name")

@@ -1,4 +1,4 @@
-"""Classifiers of the demographic group, with the folds, yardsticks and searches that judge them."""
+"""Classifiers of the demographic group, with the folds, yardsticks and searches that measure them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

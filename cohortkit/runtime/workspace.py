@@ -25,10 +25,16 @@ def shared_root(spark: SparkSession) -> str:
         if not root:
             if not _SINGLE_MACHINE_MASTER.fullmatch(context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            root = tempfile.mkdtemp(prefix="cohortkit-")
-        if not context.getCheckpointDir():
-            context.setCheckpointDir(root)
-    return root
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
+    return root or context.getCheckpointDir()
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make `checkpoint()` write to the shared folder, also if that was named after the session started."""
+    with _lock:
+        root = shared_root(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -67,9 +67,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") < F.size("header"), "too few fields")
         .otherwise("too many fields")
     )
+    # Exploding a single value has each line parsed once; a plain column is parsed anew in every filter term.
     return (
         lookup_join(lines, headers, "file", "inner")
-        .withColumn("fields", record_fields(F.col("line_text")))
+        .withColumn("fields", F.explode(F.array(record_fields(F.col("line_text")))))
         .withColumns({"is_header": F.col("row_ord") == F.col("header_ord"), "flaw": flaw})
         .drop("file", "header_ord")
     )

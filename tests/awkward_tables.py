@@ -40,7 +40,7 @@ _DELIVERED_FILES = {
         '16,"M"x,31,m_27_35',
         "17,M\n,31,m_27_35",
     ],
-    ("train", "shuffled.csv"): ['﻿"age",batch,age,device_id', "20,1,99,x", "﻿21,1,99,y"],
+    ("train", "shuffled.csv"): ['\ufeff"age",batch,age,device_id', "20,1,99,x", "\ufeff21,1,99,y"],
     ("train", "broken.csv"): ['device_id,"gender,age,group', "1,F,20,f_to_26"],
     ("brands", "plain.csv"): [
         "device_model,device_id,phone_brand",

@@ -17,7 +17,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         for file in Path(folder).glob("*.parquet"):
             source = file / "*.parquet" if file.is_dir() else file
             database.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{source}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _sorted(table: pa.Table) -> pa.Table:
@@ -66,3 +66,13 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def without_broadcasts(spark: SparkSession):
+    """Make every join shuffle, as it does when both sides are large."""
+    return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def with_many_partitions(spark: SparkSession):
+    """Keep even tiny shuffles spread over several tasks, as large ones are."""
+    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
