@@ -1,11 +1,30 @@
-"""The command line: `python -m cohortkit JOB --input FOLDER --output FOLDER`."""
+"""The command line: whole jobs, ready-made queries, and the upkeep of stored tables."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from cohortkit.jobs import brand_boosting, feature_family_ensemble, pca_ensemble, select_then_logistic
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from cohortkit.features.apps import labels_per_app
+from cohortkit.features.devices import first_phones, labelled_devices
+from cohortkit.features.stores import PhoneStore
+from cohortkit.jobs import brand_boosting, feature_family_ensemble, pca_ensemble, phone_model, select_then_logistic
+from cohortkit.ml.persistence import is_saved, save_stage
+from cohortkit.plans.catalog import find_queries
+from cohortkit.runtime.files import join_path
 from cohortkit.runtime.session import build_session
+from cohortkit.runtime.workspace import materialize
+from cohortkit.sources.dataset import Dataset, open_dataset
+from cohortkit.sources.deliveries import read_lines
+from cohortkit.sources.schemas import SCHEMAS
+from cohortkit.streaming import ingest, scoring, upserts
+from cohortkit.streaming.replay import read_inbox
+
+Arrivals = Callable[[str], DataFrame]
+"""Given a table's name, the stream of its new rows."""
 
 JOBS = {
     "select-then-logistic": select_then_logistic,
@@ -15,21 +34,120 @@ JOBS = {
 }
 
 
+def _event_log(spark: SparkSession, data: Dataset, arrivals: Arrivals, folder: str) -> DataStreamWriter:
+    """Store each arriving event once, under its day."""
+    return ingest.ingest_events(arrivals("device_events"), folder)
+
+
+def _event_counts(spark: SparkSession, data: Dataset, arrivals: Arrivals, folder: str) -> DataStreamWriter:
+    """Keep each device's event count current."""
+    return upserts.count_device_events(arrivals("device_events"), upserts.device_event_counts_table(spark, folder))
+
+
+def _first_phones(spark: SparkSession, data: Dataset, arrivals: Arrivals, folder: str) -> DataStreamWriter:
+    """Keep each device's first phone row current."""
+    return upserts.keep_first_phones(arrivals("device_brands"), upserts.first_phones_table(spark, folder))
+
+
+def _app_counts(spark: SparkSession, data: Dataset, arrivals: Arrivals, folder: str) -> DataStreamWriter:
+    """Keep each event's app counts current, with the labels of the input tables."""
+    table = upserts.event_app_counts_table(spark, folder)
+    return upserts.count_event_apps(arrivals("app_events"), labels_per_app(data), table)
+
+
+def _event_pairs(spark: SparkSession, data: Dataset, arrivals: Arrivals, folder: str) -> DataStreamWriter:
+    """Match arriving events with arriving app rows, whichever come first."""
+    table = upserts.event_pairs_table(spark, folder)
+    return upserts.pair_events_with_apps(arrivals("device_events"), arrivals("app_events"), table)
+
+
+def _scores(spark: SparkSession, data: Dataset, arrivals: Arrivals, folder: str) -> DataStreamWriter:
+    """Score arriving test devices. The model is trained on the input tables at the first start only."""
+    model_folder, phones = join_path(folder, "_model"), materialize(first_phones(data))
+    if not is_saved(spark, model_folder):
+        save_stage(spark, phone_model.train(labelled_devices(data), phones), model_folder)
+    return scoring.score_stream(arrivals("test_devices"), phones, model_folder, folder)
+
+
+STREAMS = {
+    "event-log": _event_log,
+    "event-counts": _event_counts,
+    "first-phones": _first_phones,
+    "app-counts": _app_counts,
+    "event-pairs": _event_pairs,
+    "scores": _scores,
+}
+
+
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    """Train a classifier, score the test devices and write a submission."""
+    return JOBS[arguments.name].run(spark, arguments.input, arguments.output).submission_path
+
+
+def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    """Write the result of a ready-made query to a new Parquet folder."""
+    find_queries()[arguments.name](spark, arguments.input).write.parquet(arguments.output)
+    return arguments.output
+
+
+def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    """Bring a stored table up to date with the Parquet files in INBOX/<table name>."""
+
+    def arrivals(name: str) -> DataFrame:
+        return read_inbox(spark, join_path(arguments.inbox, name), SCHEMAS[name])
+
+    writer = STREAMS[arguments.name](spark, open_dataset(spark, arguments.input), arrivals, arguments.output)
+    trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+    return arguments.output
+
+
+def _merge_phones(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    """Merge delivered phone CSV files into a stored phone table, which starts from the input's phones."""
+    store = PhoneStore(spark, arguments.output)
+    store.start_from(open_dataset(spark, arguments.input).device_brands)
+    store.merge_delivery(arguments.delivery, read_lines(spark, arguments.files, "brands"))
+    return arguments.output
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortkit", description="Predict each device's demographic group.")
-    commands = parser.add_subparsers(dest="job", required=True)
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.add_argument("--input", required=True, help="the folder with the tables, as Parquet or CSV")
-        command.add_argument("--output", required=True, help="the folder for the submission and the search")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add_command(name: str, run: Callable, choices: dict | None = None) -> argparse.ArgumentParser:
+        command = commands.add_parser(
+            name,
+            help=_summary(run),
+            description=_summary(run),
+            epilog="\n".join(f"{choice:30}{_summary(target)}" for choice, target in (choices or {}).items()),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.set_defaults(run=run)
+        if choices:
+            command.add_argument("name", choices=choices, metavar="NAME", help="one of the names below")
+        command.add_argument("--input", required=True, help="the folder with the input tables, as Parquet or CSV")
+        command.add_argument("--output", required=True, help="the folder to write to")
         command.add_argument("--master", help="the Spark master, if spark-submit does not give one")
+        return command
+
+    add_command("job", _run_job, JOBS)
+    add_command("query", _run_query, find_queries())
+    stream = add_command("stream", _run_stream, STREAMS)
+    stream.add_argument("--inbox", required=True, help="the folder in which new files arrive")
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    merge = add_command("merge-phones", _merge_phones)
+    merge.add_argument("--files", required=True, help="the delivered file or folder")
+    merge.add_argument("--delivery", required=True, help="the delivery's name; a name is merged only once")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the path of its submission."""
+    """Run one command and print the path of what it wrote."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortkit").setLevel(logging.INFO)
-    spark = build_session(f"cohortkit {arguments.job}", arguments.master)
-    print(JOBS[arguments.job].run(spark, arguments.input, arguments.output).submission_path)
+    print(arguments.run(build_session(f"cohortkit {arguments.command}", arguments.master), arguments))

@@ -76,7 +76,7 @@ def brand_conflicts(data: Dataset) -> DataFrame:
 def heaviest_events(data: Dataset, n: int = 100) -> DataFrame:
     """The `n` events that grow most in the label join, with their senders. Ties go to the lower id."""
     top = materialize(head(event_entry_counts(data), [F.desc("appcounts"), F.asc("event_id")], n))
-    their_rows = data.device_events.join(top, "event_id", "left_semi")
+    their_rows = data.device_events.join(F.broadcast(top), "event_id", "left_semi")
     return top.join(event_senders(their_rows), "event_id", "left").select(
         (F.col("pos") + 1).cast("int").alias("place"), "event_id", "device_id", "n_apps", "appcounts"
     )

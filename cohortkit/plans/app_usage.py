@@ -44,7 +44,7 @@ def head_then_count(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     data = open_dataset(spark, folder)
     order = [F.col(name).asc_nulls_last() for name in ("event_id", "app_id", "label_id")]
     first_apps = materialize(head(data.app_events.select("event_id", "app_id"), order[:2], n).drop("pos"))
-    their_labels = data.app_labels.join(first_apps, "app_id", "left_semi")
+    their_labels = data.app_labels.join(F.broadcast(first_apps), "app_id", "left_semi")
     first_entries = head(fanout_join(first_apps, their_labels, "app_id"), order, n)
     return count_by_key(first_entries, "label_id", "app_id", "n_apps")
 

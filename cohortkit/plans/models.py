@@ -1,5 +1,7 @@
 """Classifiers of the demographic group, with the folds, yardsticks and searches that measure them."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ from cohortkit.ml.one_hot_logistic import OneHotLogisticClassifier
 from cohortkit.ml.persistence import load_stage, save_stage
 from cohortkit.ml.search import grid_search
 from cohortkit.ml.shares import ClassShares
-from cohortkit.ml.stage import Stage, describe, get_settings, with_settings
-from cohortkit.ml.steps import FillMissing, KeepColumns
+from cohortkit.ml.stage import Stage, get_settings
+from cohortkit.ml.steps import FillMissing, KeepColumns, TidyText
 from cohortkit.ml.validation import Folds, cross_predict, cross_predict_each
 from cohortkit.operators.columns import fill_null_column, small_table, stack_tables, union_all
 from cohortkit.plans.sql_parts import FOLDS, PHONES
@@ -172,13 +174,15 @@ def grid_search_cv(spark: SparkSession, folder: str, search_folder: str | None =
 
 
 def best_model_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Tune the class-share model, and list every setting of the refitted winner with its score."""
-    classifier = Chain({"fill": FillMissing(), "shares": ClassShares()})
-    grid = {"shares__by": PHONE_COLUMNS, "shares__smoothing": [1.0, 10.0, 100.0]}
+    """Tune the class shares by brand, with the text cleaner before them: all settings, scores and the winner."""
+    classifier = Chain({"tidy": TidyText(columns=["phone_brand"]), "shares": ClassShares(by="phone_brand")})
+    grid = {"tidy__fold_case": [False, True], "shares__smoothing": [1.0, 10.0, 100.0]}
     search = grid_search(classifier, grid, _phone_folds(open_dataset(spark, folder)), new_folder(spark, "search"))
-    settings = get_settings(with_settings(classifier, search.best.settings))
-    rows = [(name, describe(value), name in grid, search.best.cv_log_loss) for name, value in settings.items()]
-    return small_table(spark, rows, "setting string, value string, was_searched boolean, cv_log_loss double")
+    rows = [
+        (json.dumps(get_settings(classifier) | candidate.settings), candidate.cv_log_loss, candidate is search.best)
+        for candidate in search.candidates
+    ]
+    return small_table(spark, rows, "params string, log_loss double, is_best boolean")
 
 
 def feature_family_comparison(spark: SparkSession, folder: str) -> DataFrame:

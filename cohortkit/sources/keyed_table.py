@@ -36,6 +36,7 @@ class _Commit:
     version: int
     batch_id: str
     schema: dict
+    key_span: int | None
     n_buckets: int
     buckets: dict[str, str]
 
@@ -51,7 +52,8 @@ class KeyedTable:
         rules: how each non-key column is combined.
         key_span: for integer keys that grow over time, how many neighbours share a bucket. Recent
             batches then leave the buckets of old keys alone.
-        n_buckets: fixed by the first merge; by default the width of the session's shuffles.
+        n_buckets: by default the width of the session's shuffles. Like `key_span`, it is fixed by
+            the first merge and ignored afterwards.
     """
 
     def __init__(
@@ -64,7 +66,7 @@ class KeyedTable:
         n_buckets: int | None = None,
     ):
         self.spark, self.folder, self.key, self.rules = spark, folder, key, rules
-        self._key_span, self._n_buckets = key_span, n_buckets or shuffle_width(spark)
+        self._first_layout = (key_span, n_buckets or shuffle_width(spark))
         self._files = Files(spark)
         commits = (_COMMIT_NAME.fullmatch(name) for name in self._files.names(join_path(folder, "commits")))
         self._known_version = max((int(match[1]) for match in commits if match), default=0)
@@ -86,13 +88,13 @@ class KeyedTable:
         if self.has_merged(batch_id):
             return False
         previous = self._latest()
-        n_buckets = previous.n_buckets if previous else self._n_buckets
+        layout = (previous.key_span, previous.n_buckets) if previous else self._first_layout
         data_name = unique_name("merge")
         # Reduced to one row per key first, so that a hot key is never shuffled row by row.
         changes = rows.withColumn(_IS_INCOMING, F.lit(True)).groupBy(self.key).agg(*self._aggregates())
         changes.persist()
         try:
-            merged = self._merge_buckets(previous, changes, n_buckets)
+            merged = self._merge_buckets(previous, changes, self._bucket(*layout))
             merged.write.partitionBy(_BUCKET).parquet(join_path(self.folder, "data", data_name))
         finally:
             changes.unpersist()
@@ -100,7 +102,7 @@ class KeyedTable:
         written = self._files.names(join_path(self.folder, "data", data_name))
         buckets = (previous.buckets if previous else {}) | dict.fromkeys(written, data_name)
         version = previous.version + 1 if previous else 1
-        self._publish(previous, _Commit(version, batch_id, changes.schema.jsonValue(), n_buckets, buckets))
+        self._publish(previous, _Commit(version, batch_id, changes.schema.jsonValue(), *layout, buckets))
         return True
 
     def superseded_folders(self) -> list[str]:
@@ -113,10 +115,12 @@ class KeyedTable:
     def _aggregates(self) -> list[Column]:
         return [rule(name).alias(name) for name, rule in self.rules.items()]
 
-    def _merge_buckets(self, previous: _Commit | None, changes: DataFrame, n_buckets: int) -> DataFrame:
+    def _bucket(self, key_span: int | None, n_buckets: int) -> Column:
+        neighbourhood = F.floor(F.col(self.key) / key_span) if key_span else F.col(self.key)
+        return F.pmod(F.xxhash64(neighbourhood), F.lit(n_buckets)).alias(_BUCKET)
+
+    def _merge_buckets(self, previous: _Commit | None, changes: DataFrame, bucket: Column) -> DataFrame:
         """The new content of the buckets that the changes touch."""
-        neighbourhood = F.floor(F.col(self.key) / self._key_span) if self._key_span else F.col(self.key)
-        bucket = F.pmod(F.xxhash64(neighbourhood), F.lit(n_buckets)).alias(_BUCKET)
         rows = changes.withColumn(_IS_INCOMING, F.lit(True))
         if previous:
             touched = [f"{_BUCKET}={number}" for (number,) in changes.select(bucket).distinct().collect()]

@@ -10,15 +10,16 @@ def make_examples(n_rows: int = 240, seed: int = 0) -> tuple[np.ndarray, np.ndar
     random = np.random.default_rng(seed)
     classes = random.choice(3, n_rows, p=[0.5, 0.3, 0.2])
     signal = 4 * classes + random.integers(-4, 5, n_rows)
-    features = np.column_stack([signal, random.integers(-1, 40, n_rows) * 25, np.full(n_rows, 7), random.poisson(3, n_rows)])
+    code = random.integers(-1, 40, n_rows) * 25
+    features = np.column_stack([signal, code, np.full(n_rows, 7), random.poisson(3, n_rows)])
     features[0, 3] = 5_000
     return features.astype(float), np.array(["B", "a", "é"])[classes]
 
 
 def as_table(spark, features: np.ndarray, labels: np.ndarray):
     rows = [(f"{n:05d}", n, label, *row) for n, (label, row) in enumerate(zip(labels.tolist(), features.tolist()))]
-    names = ["signal", "code", "constant", "noise"][: features.shape[1]]
-    return small_table(spark, rows, "device_id string, row_ord bigint, label string, " + " double, ".join(names) + " double")
+    fields = [f"{name} double" for name in ("signal", "code", "constant", "noise")[: features.shape[1]]]
+    return small_table(spark, rows, ", ".join(["device_id string, row_ord bigint, label string", *fields]))
 
 
 def in_row_order(scored, name: str = "probability") -> np.ndarray:

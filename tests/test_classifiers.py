@@ -86,7 +86,8 @@ def test_one_hot_logistic_regression_equals_the_dense_fit(spark, any_partitionin
     table = small_table(spark, rows, "device_id string, label string, value string")
     dense = np.array([[value == known for known in set(values) - {None}] for *_, value in rows], float)
     c_values = [10.0, 0.1]
-    for c, model in zip(c_values, fit_all([OneHotLogisticClassifier(c=c) for c in c_values], table.dropna(subset="label"))):
+    models = fit_all([OneHotLogisticClassifier(c=c) for c in c_values], table.dropna(subset="label"))
+    for c, model in zip(c_values, models):
         expected = brute_force.rescaled_sigmoids(dense, brute_force.one_vs_rest(dense[:-1], LABELS, "logistic", c))
         assert_allclose(in_row_order(model.transform(table)), expected, atol=1e-7)
 
@@ -142,7 +143,7 @@ def test_a_forest_learns_its_training_rows_whatever_their_layout(table):
 
 @pytest.mark.parametrize(
     "classifier",
-    [LogisticClassifier(), OneHotLogisticClassifier(), BoostingClassifier(n_rounds=3), ForestClassifier(), ClassShares()],
+    [LogisticClassifier(), OneHotLogisticClassifier(), BoostingClassifier(), ForestClassifier(), ClassShares()],
     ids=lambda classifier: type(classifier).__name__,
 )
 def test_a_single_training_row_gives_its_class_probability_one(spark, classifier):

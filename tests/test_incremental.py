@@ -86,12 +86,13 @@ def test_a_phone_delivery_can_be_merged_again_after_a_stop(spark, awkward_folder
     assert store.merge_delivery("monday", lines) and not store.merge_delivery("monday", lines)
     merged = rows_of(store.table.read())
     assert {("2", "a", "bc", "table"), ("fresh", None, "first", "feed")} <= set(merged)
-    assert rows_of(spark.read.parquet(store.quarantine_folder("monday")).select("reason")) == [("device_id is missing",)] * 2
+    quarantine = spark.read.parquet(store.quarantine_folder("monday"))
+    assert rows_of(quarantine.select("reason")) == [("device_id is missing",)] * 2
     store.merge_delivery("monday under another name", lines)
     assert rows_of(store.table.read()) == merged
 
 
-def test_a_stream_that_dies_after_a_merge_does_not_count_the_batch_twice(spark, open_sums, batch, tmp_path, monkeypatch):
+def test_a_stream_that_dies_after_a_merge_counts_nothing_twice(spark, open_sums, batch, tmp_path, monkeypatch):
     inbox = str(tmp_path / "inbox")
 
     def catch_up():
@@ -121,7 +122,8 @@ def test_events_and_apps_are_paired_whichever_comes_first(spark, awkward_folder,
 
 def test_an_event_is_stored_once_under_its_day(spark, tmp_path):
     def events(*rows):
-        return spark.createDataFrame([(number, "d", time, None, None) for number, time in rows], SCHEMAS["device_events"])
+        whole_rows = [(number, "d", time, None, None) for number, time in rows]
+        return spark.createDataFrame(whole_rows, SCHEMAS["device_events"])
 
     early, late = datetime(2020, 1, 1, 23, 59), datetime(2024, 3, 7)
     ingest.append_new_events(events((1, early), (1, early), (2, None)), str(tmp_path))

@@ -39,7 +39,7 @@ def assert_valid(submission: pd.DataFrame, folder: str, listed_in: str) -> None:
 
 def test_the_command_line_turns_a_csv_folder_into_a_compressed_submission(spark, small_folder, tmp_path, capsys):
     write_dataset(open_dataset(spark, small_folder), str(tmp_path / "in"), select_then_logistic.TABLES, "csv")
-    cli.main(["select-then-logistic", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")])
+    cli.main(["job", "select-then-logistic", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")])
     path = Path(capsys.readouterr().out.strip())
     assert re.fullmatch(r"submission_\d{4}-\d\d-\d\d_\d\dHr-\d\dMin", path.name)
     submission = pd.concat(pd.read_csv(file, dtype={"device_id": str}) for file in path.glob("*.csv.gz"))
@@ -65,8 +65,8 @@ def test_the_family_ensemble_reports_its_steps_and_skips_labels_outside_the_temp
         submission = submissions.job_feature_family_ensemble(spark, awkward_folder).toPandas()
     assert_valid(submission, awkward_folder, "test_devices")
     assert (submission[["f_27_35", "m_to_26", "m_36_up"]] == 0).all(axis=None)
-    for line in ("block events: 17 rows", "phone branch input: 10 rows x 2", "activity branch output", "best candidate"):
-        assert line in caplog.text
+    logged = ["block events: 17 rows", "phone branch input: 10 rows x 2", "activity branch output", "best candidate"]
+    assert all(line in caplog.text for line in logged)
 
 
 def test_the_component_ensemble_records_every_candidate(spark, small_folder, tmp_path):

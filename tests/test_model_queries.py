@@ -1,5 +1,7 @@
 """The model queries: exact where there is a unique optimum, otherwise by held-out quality."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -84,7 +86,12 @@ def test_grid_search_scores_are_those_of_dense_one_hot_fits(spark, tiny_folder):
 
 @pytest.mark.parametrize(
     ("query", "loss_ratio"),
-    [(models.random_forest, None), (models.gradient_boosting, 1), (models.stacked_ensemble, 1), (models.app_bag_classifier, 0.85)],
+    [
+        (models.random_forest, None),
+        (models.gradient_boosting, 1),
+        (models.stacked_ensemble, 1),
+        (models.app_bag_classifier, 0.85),
+    ],
 )
 def test_held_out_predictions_beat_the_class_shares(spark, small_folder, query, loss_ratio):
     train = known_devices(small_folder).dropna(subset="demo_group")
@@ -115,9 +122,10 @@ def test_each_feature_family_is_worth_something(spark, small_folder):
     assert found.cv_log_loss["phone_events_labels"] < found.cv_log_loss["phone"] < found.cv_log_loss["none"]
 
 
-def test_the_best_model_report_lists_the_winner(spark, small_folder):
-    report = {row.setting: row for row in models.best_model_report(spark, small_folder).collect()}
+def test_the_best_model_report_gives_all_settings_of_the_winner(spark, small_folder):
+    report = models.best_model_report(spark, small_folder).collect()
     baselines = run_sql(small_folder, models.BRAND_MODEL_BASELINES_SQL).to_pandas().set_index("baseline")
-    assert report["shares__by"].value == "'phone_brand'" and report["shares__by"].was_searched
-    assert not report["fill__value"].was_searched
-    assert report["shares__by"].cv_log_loss == pytest.approx(baselines.log_loss["brand"], abs=0.01)
+    [best] = [row for row in report if row.is_best]
+    assert len(report) == 6 and best.log_loss == min(row.log_loss for row in report)
+    assert json.loads(best.params).items() >= {"shares__smoothing": 10.0, "shares__by": "phone_brand"}.items()
+    assert best.log_loss == pytest.approx(baselines.log_loss["brand"], abs=0.01)

@@ -41,14 +41,16 @@ def test_a_text_id_is_never_compared_as_a_number(people):
 
 
 def test_filling_covers_text_and_nan_but_not_words_for_missing(people):
-    assert rows_of(columns.fill_null_all(people)) == [("-1", 3, -1.0, "NaN"), ("007", 1, 1.5, "-1"), ("7", -1, -1.0, "")]
+    filled = columns.fill_null_all(people)
+    assert rows_of(filled) == [("-1", 3, -1.0, "NaN"), ("007", 1, 1.5, "-1"), ("7", -1, -1.0, "")]
     assert rows_of(columns.fill_null_column(people, "a.b").select("id", "`a.b`")) == [(None, 3), ("007", 1), ("7", 0)]
 
 
 def test_lookups_and_projections_reach_the_scan(spark, awkward_folder):
     plan = plan_of(basics.lookup_by_key(spark, awkward_folder))
     assert "EqualTo(event_id,16)" in plan and "EqualTo(device_id,007)" in plan
-    assert "ReadSchema: struct<event_id:bigint,device_id:string>" in plan_of(basics.select_columns(spark, awkward_folder))
+    plan = plan_of(basics.select_columns(spark, awkward_folder))
+    assert "ReadSchema: struct<event_id:bigint,device_id:string>" in plan
 
 
 def test_keeping_first_rows_twice_changes_nothing(spark):
@@ -61,7 +63,8 @@ def test_a_window_count_needs_no_window_and_agrees_with_the_grouped_count(spark)
     table = small_table(spark, [("a", 1), ("a", None), ("a", 2), ("b", None), (None, 5)], "key string, value int")
     windowed = window_count(table, "key", "value", "n")
     assert "Window" not in plan_of(windowed)
-    assert rows_of(windowed.select("key", "n").distinct()) == [(None, None), *rows_of(count_by_key(table, "key", "value"))]
+    grouped = count_by_key(table, "key", "value")
+    assert rows_of(windowed.select("key", "n").distinct()) == [(None, None), *rows_of(grouped)]
 
 
 def test_positions_are_consecutive_across_many_partitions(spark):

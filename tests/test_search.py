@@ -46,9 +46,9 @@ def record_fits(patch, kind, fail_on=None) -> list:
 
 @pytest.mark.parametrize("n_folds", [1, 3, 7, 40])
 def test_folds_equal_ntile_per_class(spark, table, n_folds):
-    in_class = Window.partitionBy("label").orderBy("row_ord", "device_id")
+    tile = F.ntile(n_folds).over(Window.partitionBy("label").orderBy("row_ord", "device_id"))
     with with_many_partitions(spark):
-        assert_same_rows(stratified_folds(table, n_folds), table.withColumn("fold", F.ntile(n_folds).over(in_class) - 1))
+        assert_same_rows(stratified_folds(table, n_folds), table.withColumn("fold", tile - 1))
 
 
 def test_log_loss_is_finite_and_never_negative(spark):

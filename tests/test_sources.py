@@ -18,7 +18,7 @@ from cohortkit.sources.schemas import DEVICE_LISTS, FEED_SCHEMAS, SCHEMAS, SUPPO
 from tests.support import rows_of, session_settings
 
 # Made up for the test: text that trips up CSV writers and readers.
-AWKWARD_TEXT = [" a ", "a,b", '"', '""', "a\\", '\\",', "a\nb", "a\r\nb", "\r", "#", "null", "\ufeffx", "😀", "x" * 9_000]
+HARD_TEXT = [" a ", "a,b", '"', '""', "a\\", '\\",', "a\nb", "a\r\nb", "\r", "#", "null", "\ufeffx", "😀", "x" * 9_000]
 
 
 def write_files(folder: Path, **contents: str) -> str:
@@ -28,12 +28,12 @@ def write_files(folder: Path, **contents: str) -> str:
 
 
 def test_a_standard_reader_gets_awkward_text_back_from_a_single_file(spark, tmp_path):
-    table = small_table(spark, [*enumerate(AWKWARD_TEXT), (99, None)], "n int, text string")
+    table = small_table(spark, [*enumerate(HARD_TEXT), (99, None)], "n int, text string")
     path = write_csv(table, str(tmp_path / "out"), single_file=True)
     [file] = Path(path).glob("*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
         written = {int(row["n"]): row["text"] for row in csv.DictReader(lines, strict=True)}
-    assert written == {**dict(enumerate(AWKWARD_TEXT)), 99: ""}
+    assert written == {**dict(enumerate(HARD_TEXT)), 99: ""}
     assert rows_of(read_csv(spark, path, table.schema)) == rows_of(table)
 
 
@@ -150,7 +150,8 @@ def test_delivered_files_on_disk_are_scanned_by_their_own_headers(spark, tmp_pat
 
 
 def test_a_submission_matches_classes_by_name(spark):
-    template = small_table(spark, [("a", 0.3, 0.3, 0.3), ("b", 0.3, 0.3, 0.3)], "device_id string, z double, `F.1` double, y double")
+    placeholders = [("a", 0.3, 0.3, 0.3), ("b", 0.3, 0.3, 0.3)]
+    template = small_table(spark, placeholders, "device_id string, z double, `F.1` double, y double")
     scored = small_table(spark, [("a", [0.25, 0.75]), ("c", [0.5, 0.5])], "device_id string, probability array<double>")
     filled = submissions.submission_from_template(scored, ["F.1", "z"], template)
     assert filled.columns == template.columns

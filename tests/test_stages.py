@@ -68,7 +68,8 @@ def test_stages_mix_with_those_of_spark(train):
 def test_unions_nest_and_need_no_join(train):
     inner = FeatureUnion({"all": KeepColumns(), "shifted": Shift(by=1)}, weights={"shifted": 2.0})
     counts = train.select("device_id", "counts")
-    joined = FeatureUnion({"inner": inner, "plain": KeepColumns()}, weights={"inner": 10.0}).fit(counts).transform(counts)
+    outer = FeatureUnion({"inner": inner, "plain": KeepColumns()}, weights={"inner": 10.0})
+    joined = outer.fit(counts).transform(counts)
     assert joined.columns == ["device_id", "inner__all__counts", "inner__shifted__counts", "plain__counts"]
     assert rows_of(joined)[0] == ("1", 20.0, 60.0, 2.0)
     assert "Join" not in plan_of(joined)
@@ -101,17 +102,16 @@ def test_numbers_are_ranked_as_numbers(spark):
 
 def test_the_wide_one_hot_table_has_sorted_names_and_zeros_for_unseen_values(train, test):
     wide = OneHotEncoder(columns=["phone_brand", "device_model", "counts"]).fit(train).transform(test)
-    assert wide.columns == ["device_id", "counts", "device_model=bc", "device_model=c", "phone_brand=a", "phone_brand=ab"]
+    assert wide.columns[1:] == ["counts", "device_model=bc", "device_model=c", "phone_brand=a", "phone_brand=ab"]
     assert rows_of(wide) == [("4", 5.0, 0.0, 0.0, 0.0, 1.0), ("5", None, 0.0, 1.0, 0.0, 0.0)]
 
 
 def test_the_wide_queries_name_their_columns_after_the_values(spark, awkward_folder):
     wide = encodings.one_hot_labels(spark, awkward_folder, wide=True)
     assert wide.columns == ["app_id", "label_id=100", "label_id=2", "label_id=30", "label_id=31", "label_id=7"]
-    assert_same_rows(
-        encodings.one_hot(spark, awkward_folder).select("device_id", "age", F.col("gender=F").alias("f")),
-        run_sql(awkward_folder, "SELECT device_id, age::DOUBLE AS age, if(gender = 'F', 1, 0)::DOUBLE AS f FROM train_devices"),
-    )
+    devices = encodings.one_hot(spark, awkward_folder).select("device_id", "age", F.col("gender=F").alias("f"))
+    sql = "SELECT device_id, age::DOUBLE AS age, if(gender = 'F', 1, 0)::DOUBLE AS f FROM train_devices"
+    assert_same_rows(devices, run_sql(awkward_folder, sql))
 
 
 def test_a_layout_that_is_too_wide_is_still_available_in_sparse_form(train, monkeypatch):
