@@ -16,7 +16,8 @@ class PhoneStore:
     """One phone per device. The first row seen wins, and `origin` says where it came from."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, "device_id", dict.fromkeys([*PHONE_COLUMNS, "origin"], keep_stored))
+        schema = "device_id string, phone_brand string, device_model string, origin string"
+        self.table = KeyedTable(spark, folder, schema, dict.fromkeys([*PHONE_COLUMNS, "origin"], keep_stored))
 
     def start_from(self, device_brands: DataFrame) -> bool:
         """Fill the store from a phone table. Returns False if that was done before."""
@@ -51,8 +52,9 @@ class ActivityStore:
     """Per device: its event rows `counts`, their entries `appcounts1` and its `last_event_ts`."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        schema = "device_id string, counts bigint, appcounts1 bigint, last_event_ts timestamp_ntz"
         rules = {"counts": F.sum, "appcounts1": F.sum, "last_event_ts": F.max}
-        self.table = KeyedTable(spark, folder, "device_id", rules)
+        self.table = KeyedTable(spark, folder, schema, rules)
 
     def merge_events(self, batch_id: str, events: DataFrame, entry_counts: DataFrame) -> bool:
         """Add a batch of event rows, in any order. Returns False if the batch was merged before.

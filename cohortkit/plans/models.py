@@ -18,6 +18,7 @@ from cohortkit.features.devices import (
 )
 from cohortkit.features.sparse import device_indicators
 from cohortkit.functions import probabilities
+from cohortkit.functions.arithmetic import total
 from cohortkit.jobs import feature_family_ensemble, phone_model
 from cohortkit.ml import validation
 from cohortkit.ml.boosting import BoostingClassifier
@@ -61,10 +62,11 @@ STRATIFIED_FOLDS_SQL = f"WITH {FOLDS} SELECT * FROM folds"
 def log_loss(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out log loss of each brand's class shares, per fold and over all training devices."""
     held_out = cross_predict(ClassShares(by="phone_brand"), _phone_folds(open_dataset(spark, folder)))
-    losses = held_out.scored.select("fold", probabilities.log_loss(held_out.classes, rescale=True).alias("loss"))
-    scope = F.coalesce(F.concat(F.lit("fold_"), F.col("fold").cast("string")), F.lit("all"))
-    means = losses.rollup("fold").agg(F.count("*").alias("n_devices"), F.avg("loss").alias("log_loss"))
-    return means.select(scope.alias("scope"), "n_devices", "log_loss")
+    loss = probabilities.log_loss(held_out.classes, rescale=True)
+    scope = F.concat(F.lit("fold_"), F.col("fold").cast("string")).alias("scope")
+    folds = held_out.scored.groupBy(scope).agg(F.count("*").alias("n_devices"), F.sum(loss).alias("summed"))
+    overall = folds.agg(F.lit("all"), total("n_devices"), F.sum("summed"))
+    return folds.union(overall).select("scope", "n_devices", F.try_divide("summed", "n_devices").alias("log_loss"))
 
 
 def _in_other_fold(*keys: str) -> str:

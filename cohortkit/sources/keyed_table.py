@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.operators.columns import small_table
 from cohortkit.runtime.files import Files, join_path, unique_name
 from cohortkit.runtime.session import shuffle_width
 
@@ -35,7 +36,6 @@ class _Commit:
 
     version: int
     batch_id: str
-    schema: dict
     key_span: int | None
     n_buckets: int
     buckets: dict[str, str]
@@ -49,7 +49,8 @@ class KeyedTable:
     nothing has changed, so a stop at any point loses and doubles nothing.
 
     Args:
-        rules: how each non-key column is combined.
+        schema: the columns as DDL text; the first one is the key.
+        rules: how each other column is combined.
         key_span: for integer keys that grow over time, how many neighbours share a bucket. Recent
             batches then leave the buckets of old keys alone.
         n_buckets: by default the width of the session's shuffles. Like `key_span`, it is fixed by
@@ -60,12 +61,13 @@ class KeyedTable:
         self,
         spark: SparkSession,
         folder: str,
-        key: str,
+        schema: str,
         rules: Mapping[str, MergeRule],
         key_span: int | None = None,
         n_buckets: int | None = None,
     ):
-        self.spark, self.folder, self.key, self.rules = spark, folder, key, rules
+        self.spark, self.folder, self.schema = spark, folder, T.DataType.fromDDL(schema)
+        self._key, self._rules = self.schema.names[0], rules
         self._first_layout = (key_span, n_buckets or shuffle_width(spark))
         self._files = Files(spark)
         commits = (_COMMIT_NAME.fullmatch(name) for name in self._files.names(join_path(folder, "commits")))
@@ -74,9 +76,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. Later merges do not change the returned table."""
         commit = self._latest()
-        if commit is None:
-            raise FileNotFoundError(f"nothing has been merged into {self.folder} yet")
-        return self._read_buckets(commit, list(commit.buckets))
+        return self._read_buckets(commit.buckets if commit else {})
 
     def has_merged(self, batch_id: str) -> bool:
         """Whether the batch is part of the table."""
@@ -91,8 +91,8 @@ class KeyedTable:
         layout = (previous.key_span, previous.n_buckets) if previous else self._first_layout
         data_name = unique_name("merge")
         # Reduced to one row per key first, so that a hot key is never shuffled row by row.
-        changes = rows.withColumn(_IS_INCOMING, F.lit(True)).groupBy(self.key).agg(*self._aggregates())
-        changes.persist()
+        key = F.col(self._key).cast(self.schema[0].dataType).alias(self._key)
+        changes = rows.withColumn(_IS_INCOMING, F.lit(True)).groupBy(key).agg(*self._aggregates()).persist()
         try:
             merged = self._merge_buckets(previous, changes, self._bucket(*layout))
             merged.write.partitionBy(_BUCKET).parquet(join_path(self.folder, "data", data_name))
@@ -102,7 +102,7 @@ class KeyedTable:
         written = self._files.names(join_path(self.folder, "data", data_name))
         buckets = (previous.buckets if previous else {}) | dict.fromkeys(written, data_name)
         version = previous.version + 1 if previous else 1
-        self._publish(previous, _Commit(version, batch_id, changes.schema.jsonValue(), *layout, buckets))
+        self._publish(previous, _Commit(version, batch_id, *layout, buckets))
         return True
 
     def superseded_folders(self) -> list[str]:
@@ -113,25 +113,26 @@ class KeyedTable:
         return [join_path(data, name) for name in self._files.names(data) if name not in in_use]
 
     def _aggregates(self) -> list[Column]:
-        return [rule(name).alias(name) for name, rule in self.rules.items()]
+        return [self._rules[field.name](field.name).cast(field.dataType).alias(field.name) for field in self.schema[1:]]
 
     def _bucket(self, key_span: int | None, n_buckets: int) -> Column:
-        neighbourhood = F.floor(F.col(self.key) / key_span) if key_span else F.col(self.key)
+        neighbourhood = F.floor(F.col(self._key) / key_span) if key_span else F.col(self._key)
         return F.pmod(F.xxhash64(neighbourhood), F.lit(n_buckets)).alias(_BUCKET)
 
     def _merge_buckets(self, previous: _Commit | None, changes: DataFrame, bucket: Column) -> DataFrame:
         """The new content of the buckets that the changes touch."""
         rows = changes.withColumn(_IS_INCOMING, F.lit(True))
         if previous:
-            touched = [f"{_BUCKET}={number}" for (number,) in changes.select(bucket).distinct().collect()]
-            stored = self._read_buckets(previous, [name for name in touched if name in previous.buckets])
+            touched = {f"{_BUCKET}={number}" for (number,) in changes.select(bucket).distinct().collect()}
+            stored = self._read_buckets({name: data for name, data in previous.buckets.items() if name in touched})
             rows = rows.unionByName(stored.withColumn(_IS_INCOMING, F.lit(False)))
-        return rows.select("*", bucket).repartition(_BUCKET).groupBy(_BUCKET, self.key).agg(*self._aggregates())
+        return rows.select("*", bucket).repartition(_BUCKET).groupBy(_BUCKET, self._key).agg(*self._aggregates())
 
-    def _read_buckets(self, commit: _Commit, buckets: list[str]) -> DataFrame:
-        schema = T.StructType.fromJson(commit.schema)
-        paths = [join_path(self.folder, "data", commit.buckets[bucket], bucket) for bucket in buckets]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+    def _read_buckets(self, buckets: dict[str, str]) -> DataFrame:
+        if not buckets:
+            return small_table(self.spark, [], self.schema.toDDL())
+        paths = (join_path(self.folder, "data", data, bucket) for bucket, data in buckets.items())
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _latest(self) -> _Commit | None:
         while self._files.exists(self._commit_path(self._known_version + 1)):

@@ -43,7 +43,8 @@ def merge_stream(
 
 def device_event_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Per device: its event rows, and the times of its first and last event."""
-    return KeyedTable(spark, folder, "device_id", {"counts": F.sum, "first_event_ts": F.min, "last_event_ts": F.max})
+    schema = "device_id string, counts bigint, first_event_ts timestamp_ntz, last_event_ts timestamp_ntz"
+    return KeyedTable(spark, folder, schema, {"counts": F.sum, "first_event_ts": F.min, "last_event_ts": F.max})
 
 
 def count_device_events(events: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -59,8 +60,9 @@ def count_device_events(events: DataFrame, table: KeyedTable) -> DataStreamWrite
 
 def first_phones_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Per device: its phone row with the lowest `row_ord` so far, and the number of rows seen."""
+    schema = "device_id string, row_ord bigint, phone_brand string, device_model string, n_rows bigint"
     rules = {"row_ord": F.min, **dict.fromkeys(PHONE_COLUMNS, from_lowest("row_ord")), "n_rows": F.sum}
-    return KeyedTable(spark, folder, "device_id", rules)
+    return KeyedTable(spark, folder, schema, rules)
 
 
 def keep_first_phones(phones: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -71,7 +73,8 @@ def keep_first_phones(phones: DataFrame, table: KeyedTable) -> DataStreamWriter:
 def event_app_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Per event: all, installed, active and game entries."""
     rules = dict.fromkeys(["appcounts", *FLAGGED_COUNTS], F.sum)
-    return KeyedTable(spark, folder, "event_id", rules, key_span=EVENT_ID_SPAN)
+    schema = ", ".join(f"{name} bigint" for name in ["event_id", *rules])
+    return KeyedTable(spark, folder, schema, rules, key_span=EVENT_ID_SPAN)
 
 
 def count_event_apps(app_events: DataFrame, per_app: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -81,8 +84,9 @@ def count_event_apps(app_events: DataFrame, per_app: DataFrame, table: KeyedTabl
 
 def event_pairs_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Per event, what each of the two streams has said so far: its sender and copies, and its app rows."""
+    schema = "event_id bigint, device_id string, copies bigint, n_apps bigint, n_installed bigint, n_active bigint"
     rules = {"device_id": F.max, "copies": F.sum, **dict.fromkeys(_PAIR_COUNTS, F.sum)}
-    return KeyedTable(spark, folder, "event_id", rules, key_span=EVENT_ID_SPAN)
+    return KeyedTable(spark, folder, schema, rules, key_span=EVENT_ID_SPAN)
 
 
 def pair_events_with_apps(events: DataFrame, app_events: DataFrame, table: KeyedTable) -> DataStreamWriter:

@@ -1,5 +1,6 @@
 """Stored tables and streams lose and double nothing, whenever they are stopped."""
 
+import functools
 from datetime import datetime
 from pathlib import Path
 
@@ -36,7 +37,7 @@ def stop_at_commit(patch, after_writing: bool) -> None:
 @pytest.fixture
 def open_sums(spark, tmp_path):
     """Opens the same stored table anew at every call, as a restarted application would."""
-    return lambda **options: KeyedTable(spark, str(tmp_path / "sums"), "key", {"n": F.sum}, **options)
+    return functools.partial(KeyedTable, spark, str(tmp_path / "sums"), "key bigint, n bigint", {"n": F.sum})
 
 
 @pytest.fixture
@@ -45,6 +46,7 @@ def batch(spark):
 
 
 def test_a_batch_that_comes_again_changes_nothing(open_sums, batch):
+    assert open_sums().read().isEmpty()
     assert open_sums().merge("first", batch(1, 1, 2))
     assert open_sums().merge("empty", batch())
     assert open_sums().merge("last", batch(2, 3))
