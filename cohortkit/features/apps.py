@@ -25,10 +25,10 @@ def categorised_labels(data: Dataset) -> DataFrame:
     return lookup_join(data.app_labels, data.label_categories, "label_id")
 
 
-def app_entries(data: Dataset, label_columns: tuple[str, ...] = ("label_id", "category", "game")) -> DataFrame:
-    """Every `app_events` row, once for each label row of its app, with the chosen label columns."""
-    labels = materialize(categorised_labels(data).select("app_id", *label_columns))
-    return fanout_join(data.app_events, labels, "app_id").select(*data.app_events.columns, *label_columns)
+def app_entries(data: Dataset) -> DataFrame:
+    """Every `app_events` row, once for each label row of its app, with the label's category and game flag."""
+    entries = fanout_join(data.app_events, materialize(categorised_labels(data)), "app_id")
+    return entries.select(*data.app_events.columns, *data.label_categories.columns)
 
 
 def labels_per_app(data: Dataset) -> DataFrame:
@@ -59,6 +59,19 @@ def event_app_counts(app_events: DataFrame, per_app: DataFrame) -> DataFrame:
     )
 
 
+def entries_with_event_counts(data: Dataset) -> DataFrame:
+    """Every entry with its event's `FLAGGED_COUNTS`, each null unless the entry has that flag set.
+
+    This equals `windows.window_count_masked` on the entries, but counts and attaches the totals before
+    the labels multiply the rows.
+    """
+    totals = event_app_counts(data.app_events, labels_per_app(data)).select("event_id", *FLAGGED_COUNTS)
+    counted = lookup_join(data.app_events, totals, "event_id")
+    labels = materialize(categorised_labels(data).drop("category"))
+    entries = fanout_join(counted, labels, "app_id", skew_from=data.app_events)
+    return entries.withColumns({name: F.when(is_set(flag), F.col(name)) for name, flag in FLAGGED_COUNTS.items()})
+
+
 def listed_apps(data: Dataset) -> DataFrame:
     """The `event_id` and `app_id` of the `app_events` rows that name an app."""
     return data.app_events.select("event_id", "app_id").where(F.col("app_id").isNotNull())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.features.apps import categorised_labels
-from cohortkit.operators.columns import drop_columns, stack_tables
+from cohortkit.operators.columns import drop_columns, stack_tables, union_all
 from cohortkit.operators.joins import fanout_join, lookup_join
 from cohortkit.operators.sampling import sample_rows
 from cohortkit.runtime.concurrency import map_concurrently
@@ -24,9 +24,13 @@ def denormalize(data: Dataset) -> DataFrame:
     devices = stack_tables({"train": data.train_devices, "test": data.test_devices}, "split").drop("row_ord")
     flat = fanout_join(devices, data.device_brands.drop("row_ord"), "device_id")
     flat = fanout_join(flat, data.device_events, "device_id", skew_from=data.device_brands)
-    flat = fanout_join(flat.drop("device_id"), data.app_events, "event_id", skew_from=data.device_events)
-    labels = materialize(categorised_labels(data).drop("label_id"))
-    flat = fanout_join(flat, labels, "app_id", skew_from=data.app_events)
+    with_events = materialize(flat.drop("device_id"))
+    flat = fanout_join(with_events, data.app_events, "event_id")
+
+    # Measuring the app ids of `flat` would run its join twice. They are those of the app rows, and a null
+    # for each event without apps, of which there are at most as many as events.
+    app_ids = union_all([data.app_events.select("app_id"), with_events.select()])
+    flat = fanout_join(flat, materialize(categorised_labels(data).drop("label_id")), "app_id", skew_from=app_ids)
     return drop_columns(flat, ["event_id", "app_id"])
 
 

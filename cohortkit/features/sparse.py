@@ -1,5 +1,7 @@
 """Wide, sparse device features, held in long form: one row per cell that is not zero."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,11 @@ def device_app_matrix(data: Dataset) -> DataFrame:
     )
 
 
-def device_indicators(data: Dataset, devices: DataFrame) -> DataFrame:
+def device_indicators(data: Dataset, devices: DataFrame, families: Sequence[str]) -> DataFrame:
     """The indicators that each of the devices has set, as stored rows of `family`, `device_id` and `item`.
 
-    The families are 'brand', 'model', 'app', 'label', and 'activity' for the event count, whose items
-    are the doubling ranges 0, 1-2, 3-6, 7-14 and so on.
+    The families to choose from are 'brand', 'model', 'app', 'label', and 'activity' for the event count,
+    whose items are the doubling ranges 0, 1-2, 3-6, 7-14 and so on.
     """
     ids = devices.select("device_id")
     facts = with_blocks(ids, first_phones(data), event_counts(data))
@@ -54,4 +56,5 @@ def device_indicators(data: Dataset, devices: DataFrame) -> DataFrame:
         "app": apps.select("device_id", as_category(F.col("app_id")).alias("item")),
         "label": device_labels(data, apps).select("device_id", as_category(F.col("label_id")).alias("item")),
     }
-    return materialize(stack_tables(bags, "family").unionByName(own.where(F.col("item").isNotNull())))
+    indicators = stack_tables(bags, "family").unionByName(own.where(F.col("item").isNotNull()))
+    return materialize(indicators.where(F.col("family").isin(list(families))))

@@ -18,11 +18,15 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.runtime.workspace import enable_checkpoints
+from cohortkit.runtime.session import shuffle_width
+from cohortkit.runtime.workspace import enable_checkpoints, materialize
 
 # Task functions travel with their code, so this package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
+# With fewer rows, starting a task would take longer than its share of a pass.
+ROWS_PER_TASK = 20_000
+
 # The most summaries that are added up in one place; more are added in several levels.
 _FAN_IN = 32
 # A lost block is recomputed through at most this many updates.
@@ -66,9 +70,8 @@ def run_solver(
 ) -> Result:
     """Turn each Arrow batch of a non-empty table into a block, and let the solver pass over the blocks.
 
-    The rows stay in the partitions in which Spark left them, and each pass is a Spark job. If there is
-    only one partition, no summaries have to be exchanged between passes, so the solver is sent to it
-    and all passes are one job. The result is the same.
+    The rows are spread evenly over one task per `ROWS_PER_TASK`, and each pass is a Spark job. A table
+    within that size needs no exchange between passes, so its passes are one job. The result is the same.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,8 +79,11 @@ def run_solver(
             if batch.num_rows:
                 yield pa.record_batch({"block": [pickle.dumps(to_block(batch))]})
 
-    blocks = table.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
-    if blocks.getNumPartitions() == 1:
+    # Adaptive execution sizes partitions by their bytes, which says little about the work of many passes.
+    rows = materialize(table)
+    n_tasks = min(math.ceil(rows.count() / ROWS_PER_TASK), shuffle_width(table.sparkSession))
+    blocks = rows.repartition(n_tasks).mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
+    if n_tasks == 1:
         return blocks.mapPartitions(lambda own: [solver(_PartitionBlocks(list(own)))]).collect()[0]
     with contextlib.closing(_ClusterBlocks(table.sparkSession, blocks)) as cached:
         return solver(cached)

@@ -86,7 +86,7 @@ class Evidence(Fitted):
 class IndicatorClassifier(JointLearner):
     """Classifies devices by their indicators alone; the feature columns of the table are ignored."""
 
-    indicators = Setting("a table with one row of `device_id`, `family` and `item` per indicator that is set")
+    indicators = Setting("one row of `device_id`, `family` and `item` per indicator of the devices to fit or score")
     families = Setting("the families to use")
     smoothing = Setting("the number of imagined devices with the overall class shares per indicator", 10.0)
     c = Setting("the inverse regularisation of the logistic regression", 1.0)

@@ -1,8 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large part of the rows.
 
 A side that is known to be small is broadcast by Spark, and then nothing is shuffled. Otherwise the
-hot keys are measured and only those are salted. The rows are the same either way, and null keys
-never match.
+hot keys are measured and only those are salted; without any, the join is a plain one and keeps its
+partitioning for later steps. The rows are the same in every case, and null keys never match.
 """
 
 import math
@@ -31,7 +31,8 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(lookup, key, how)
-    return _salted_join(rows, lookup, key, how, hot_keys(rows if skew_from is None else skew_from, key), {})
+    hot = hot_keys(rows if skew_from is None else skew_from, key)
+    return _salted_join(rows, lookup.where(column(key).isNotNull()), key, how, hot, {})
 
 
 def fanout_join(
@@ -40,6 +41,7 @@ def fanout_join(
     """Join one-to-many or many-to-many, with hot keys on either side. `skew_from` stands in for `left`."""
     if fits_broadcast(right):
         return left.join(right, key, how)
+    right = right.where(column(key).isNotNull())
     left_hot, right_hot = hot_keys(left if skew_from is None else skew_from, key), hot_keys(right, key)
     # A key that is hot on both sides is cut into a grid, whose cells multiply.
     for value in left_hot.keys() & right_hot.keys():
@@ -58,6 +60,8 @@ def _salted_join(
 ) -> DataFrame:
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
+    if not left_hot and not right_hot:
+        return left.join(right, key, how)
     left = scatter(left, key, left_hot, _LEFT_SALT)
     if not right_hot:
         return left.join(replicate(right, key, left_hot, _LEFT_SALT), [key, _LEFT_SALT], how).drop(_LEFT_SALT)

@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cohortkit.functions.names import column, quoted
+from cohortkit.functions.arithmetic import total
+from cohortkit.functions.names import column
 
 # Distinct-count sketches of 2^14 entries have a standard error of 0.8%, so 5% is six standard errors away.
 SKETCH_BITS = 14
@@ -14,6 +15,8 @@ SKETCH_BITS = 14
 # A frequent-items sketch with m counters is off by less than 3.5 / m of all rows.
 _FREQUENT_ITEMS_ERROR_FACTOR = 3.5
 
+_MERGE_GROUPS = 512
+
 
 def _hashed(name: str) -> Column:
     """Sketches take few types and skip empty text; a hash stands in for any non-null value."""
@@ -25,24 +28,28 @@ def distinct_sketch(name: str) -> Column:
     return F.hll_sketch_agg(_hashed(name), SKETCH_BITS)
 
 
+def _merge_groups(table: DataFrame) -> GroupedData:
+    """The input partitions in groups. A huge scan has too many tasks to merge all their sketches in one."""
+    return table.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("_group"))
+
+
 def approx_distinct_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per named column: its exact `n_filled` and its `approx_distinct` values, from one scan.
 
     The estimate rests on the smallest hashes of the values, so repeats and row order do not move it.
     """
-    figures = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(column(name)).alias("n_filled"),
-            F.theta_sketch_estimate(F.theta_sketch_agg(_hashed(name), SKETCH_BITS)).alias("approx_distinct"),
-        )
-        for name in names
-    ]
-    return table.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    partial, figures = [], []
+    for place, name in enumerate(names):
+        filled, sketch = f"filled_{place}", f"sketch_{place}"
+        partial += [F.count(column(name)).alias(filled), F.theta_sketch_agg(_hashed(name), SKETCH_BITS).alias(sketch)]
+        estimate = F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_BITS))
+        figures.append(F.struct(F.lit(name), total(filled), estimate))
+    merged = _merge_groups(table.select(*map(column, names))).agg(*partial).agg(F.array(*figures).alias("figures"))
+    return merged.select(F.inline("figures").alias("column_name", "n_filled", "approx_distinct"))
 
 
-def frequent_values(table: DataFrame, name: str, min_share: float) -> DataFrame:
-    """The values that fill at least `min_share` of a column's non-null rows, from one scan.
+def frequent_values(table: DataFrame, name: str, min_share: float, count_null: bool = False) -> DataFrame:
+    """The values that fill at least `min_share` of a column, from one scan. Null rows are ignored by default.
 
     Returns `value`, `approx_rows` and `share`. An estimate is off by less than a fifth of
     `min_share`. No value that reaches the share is missed and none below half of it is returned,
@@ -50,18 +57,23 @@ def frequent_values(table: DataFrame, name: str, min_share: float) -> DataFrame:
     """
     most_values = math.ceil(2 / min_share)
     counters = math.ceil(5 * _FREQUENT_ITEMS_ERROR_FACTOR / min_share)
-    sketch = F.expr(f"approx_top_k({quoted(name)}, {most_values}, {counters})")
+    values = table.select(column(name).alias("value"))
+    sketch = F.expr(f"approx_top_k_accumulate(value, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_values})")
     return (
-        table.where(column(name).isNotNull())
-        .agg(sketch.alias("top"), F.count("*").alias("n_filled"))
-        .select(F.inline("top").alias("value", "approx_rows"), "n_filled")
-        .select("value", "approx_rows", (F.col("approx_rows") / F.col("n_filled")).alias("share"))
+        _merge_groups(values if count_null else values.where(F.col("value").isNotNull()))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        # Combining no sketches at all is an error; with a grouping key, an empty table gives no rows instead.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("n_rows").alias("n_rows"))
+        .select(F.inline("top").alias("value", "approx_rows"), "n_rows")
+        .select("value", "approx_rows", (F.col("approx_rows") / F.col("n_rows")).alias("share"))
         .where(F.col("share") >= 0.75 * min_share)
     )
 
 
 def approx_percentiles(
-    table: DataFrame, key: str, name: str, percents: Sequence[int], rank_error: float = 1e-4
+    table: DataFrame, key: str, name: str, percents: Sequence[int], rank_error: float = 1e-3
 ) -> DataFrame:
     """Per key and `pct`: the group's `n_rows`, and a value of it within `rank_error` of that rank."""
     values = F.percentile_approx(column(name), [percent / 100 for percent in percents], round(1 / rank_error))

@@ -28,10 +28,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 def hot_keys(table: DataFrame, key: str) -> dict[Any, int]:
     """The keys with over half a task's fair share of the rows, each with the number of pieces it needs.
 
-    This scans the key column once and shuffles only sketches. Piece counts are powers of two.
+    This scans the key column once and shuffles only sketches. Null may be one of the keys.
     """
     piece_share = 0.5 / shuffle_width(table.sparkSession)
-    frequent = frequent_values(table, key, max(piece_share, MIN_HOT_SHARE)).collect()
+    frequent = frequent_values(table, key, max(piece_share, MIN_HOT_SHARE), count_null=True).collect()
     return {
         row.value: 2 ** math.ceil(math.log2(row.share / piece_share))
         for row in frequent
@@ -41,21 +41,23 @@ def hot_keys(table: DataFrame, key: str) -> dict[Any, int]:
 
 def _piece_count(key: str, pieces: Mapping[Any, int]) -> Column:
     keys_by_count = defaultdict(list)
-    for value, count in pieces.items():
-        keys_by_count[count].append(value)
-    counts = (F.when(column(key).isin(values), count) for count, values in keys_by_count.items())
-    return F.coalesce(*counts, F.lit(1))
+    for value in pieces.keys() - {None}:
+        keys_by_count[pieces[value]].append(value)
+    # Counts are powers of two, so a row costs a few set lookups however many keys are hot.
+    count = F.when(column(key).isNull(), pieces.get(None, 1))
+    for own_count, values in keys_by_count.items():
+        count = count.when(column(key).isin(values), own_count)
+    return count.otherwise(1)
 
 
 def scatter(table: DataFrame, key: str, pieces: Mapping[Any, int], salt: str) -> DataFrame:
-    """Add a salt column that deals each hot key's rows out over its pieces, and null keys over all tasks.
+    """Add a salt column that deals each hot key's rows out over its pieces.
 
     The salt hashes a row's content and its input partition. Exact copies therefore spread too,
     while a task that is run again after an executor is lost sends every row to the same place.
     """
     content = [column(f.name) for f in table.schema if isinstance(f.dataType, _REPRODUCIBLE_TYPES)]
-    width = F.when(column(key).isNull(), shuffle_width(table.sparkSession)).otherwise(_piece_count(key, pieces))
-    return table.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *content), width))
+    return table.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *content), _piece_count(key, pieces)))
 
 
 def replicate(table: DataFrame, key: str, pieces: Mapping[Any, int], salt: str) -> DataFrame:

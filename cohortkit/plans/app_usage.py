@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.features import apps, sparse
-from cohortkit.functions.arithmetic import is_set
 from cohortkit.operators import columns, windows
 from cohortkit.operators.aggregates import count_by_key
 from cohortkit.operators.joins import fanout_join, lookup_join
@@ -87,11 +86,8 @@ WHERE label_id IS NOT NULL GROUP BY ALL"""
 
 def window_count_masked(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry with its event's installed, active and game counts, each only if the entry is such."""
-    data = open_dataset(spark, folder)
-    masks = {name: is_set(flag) for name, flag in apps.FLAGGED_COUNTS.items()}
-    entries = apps.app_entries(data, ("label_id", "game"))
-    counted = windows.window_count_masked(entries, "event_id", "app_id", masks, skew_from=data.app_events)
-    return counted.select("event_id", "app_id", "label_id", *masks)
+    entries = apps.entries_with_event_counts(open_dataset(spark, folder))
+    return entries.select("event_id", "app_id", "label_id", *apps.FLAGGED_COUNTS)
 
 
 WINDOW_COUNT_MASKED_SQL = f"""WITH {ENTRIES}

@@ -196,7 +196,7 @@ def feature_family_comparison(spark: SparkSession, folder: str) -> DataFrame:
         "phone_events": ["brand", "model", "activity"],
         "phone_events_labels": ["brand", "model", "activity", "label"],
     }
-    indicators = device_indicators(data, data.train_devices)
+    indicators = device_indicators(data, data.train_devices, feature_sets["phone_events_labels"])
     models = {name: IndicatorClassifier(indicators=indicators, families=used) for name, used in feature_sets.items()}
     losses = _compare({"none": ClassShares(), **models}, folds, "feature_set")
     return losses.withColumnRenamed("log_loss", "cv_log_loss")
@@ -205,6 +205,7 @@ def feature_family_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def app_bag_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out class probabilities from the full sparse features: brand, model, every app and every label."""
     data = open_dataset(spark, folder)
-    indicators = device_indicators(data, data.train_devices)
-    classifier = IndicatorClassifier(indicators=indicators, families=["brand", "model", "app", "label"])
+    families = ["brand", "model", "app", "label"]
+    indicators = device_indicators(data, data.train_devices, families)
+    classifier = IndicatorClassifier(indicators=indicators, families=families)
     return cross_predict(classifier, Folds.stratified(labelled_devices(data))).per_class()

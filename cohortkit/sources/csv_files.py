@@ -8,7 +8,7 @@ import itertools
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,12 +29,15 @@ _DIALECT = {
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def csv_reader(spark: SparkSession, line_breaks: bool = True) -> DataFrameReader:
-    """A reader for this dialect that fails on a malformed record, or a file whose header differs.
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read files whose header lists the schema's columns in order. Other headers and malformed records fail.
 
-    Allowing `line_breaks` inside fields means that one file is read by one task.
+    Spark cannot split a file if its fields may hold line breaks. So the lines are first checked, in
+    parallel, for a quote that is left open, and only then is each file read by a single task.
     """
-    return spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False)
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    options = {**_DIALECT, "multiLine": not open_quotes.isEmpty(), "mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.options(**options).schema(schema).csv(path)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -49,7 +52,6 @@ def read_csv(
     *,
     aliases: Mapping[str, str] | None = None,
     order_column: str | None = None,
-    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder with declared types, binding the columns by their header names.
 
@@ -58,22 +60,15 @@ def read_csv(
     Args:
         aliases: for a declared column, another header name under which it may appear.
         order_column: a declared column that is filled with each row's place in the files if they lack it.
-        line_breaks: whether fields may hold line breaks. By default only tables with text columns
-            may, which leaves the large all-numeric files splittable.
     """
     header = read_header(spark, path)
     sources = {name: name if name in header else (aliases or {}).get(name) for name in schema.names}
     missing = [name for name, source in sources.items() if source not in header]
-    if set(missing) - {order_column}:
-        lacking = [name for name in missing if name != order_column]
+    lacking = [name for name in missing if name != order_column]
+    if lacking:
         raise ValueError(f"{path} lacks the declared columns {lacking}; its header is {header}")
 
-    if line_breaks is None:
-        line_breaks = bool(set(header) - set(sources.values())) or any(
-            isinstance(field.dataType, T.StringType) for field in schema
-        )
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    rows = csv_reader(spark, line_breaks).schema(as_text).csv(path)
+    rows = scan_csv(spark, path, _all_text(header))
     typed = [_typed(column(sources[field.name]), field, path) for field in schema if field.name not in missing]
     if not missing:
         return rows.select(*typed)
@@ -83,6 +78,10 @@ def read_csv(
     return numbered.select(*map(column, schema.names))
 
 
+def _all_text(names: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
 def _typed(text: Column, field: T.StructField, path: str) -> Column:
     text = missing_as_null(text)
     if isinstance(field.dataType, T.StringType):
@@ -92,19 +91,16 @@ def _typed(text: Column, field: T.StructField, path: str) -> Column:
     return value.alias(field.name)
 
 
-def read_csv_inferred(
-    spark: SparkSession, path: str, forced: Mapping[str, T.DataType] | None = None, line_breaks: bool = True
-) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, forced: Mapping[str, T.DataType] | None = None) -> DataFrame:
     """Read CSV without a schema. A column is bigint, double or string, whichever all its values fit first.
 
     `forced` overrides the types of some columns; names that the files lack are ignored.
     """
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in read_header(spark, path)])
-    rows = read_csv(spark, path, as_text, line_breaks=line_breaks)
+    rows = read_csv(spark, path, _all_text(read_header(spark, path)))
     inferred = rows.agg(*(narrowest_type(column(name)) for name in rows.columns)).first()
     types = {name: T.DataType.fromDDL(found) for name, found in zip(rows.columns, inferred)} | dict(forced or {})
     schema = T.StructType([T.StructField(name, types[name]) for name in rows.columns])
-    return read_csv(spark, path, schema, line_breaks=line_breaks)
+    return read_csv(spark, path, schema)
 
 
 def write_csv(table: DataFrame, path: str, *, compression: str = "none", single_file: bool = False) -> str:

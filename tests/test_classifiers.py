@@ -1,7 +1,5 @@
 """The classifiers against brute-force versions, on one partition and on many."""
 
-import contextlib
-
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
@@ -20,7 +18,6 @@ from cohortkit.ml.stage import fit_variants
 from cohortkit.operators.columns import small_table
 from tests import brute_force
 from tests.brute_force import as_table, in_row_order
-from tests.support import with_many_partitions
 
 FEATURES, LABELS = brute_force.make_examples()
 
@@ -31,9 +28,9 @@ def table(spark):
 
 
 @pytest.fixture(params=["one partition", "many partitions"])
-def any_partitioning(spark, request):
-    with with_many_partitions(spark) if request.param == "many partitions" else contextlib.nullcontext():
-        yield
+def any_partitioning(request, monkeypatch):
+    if request.param == "many partitions":
+        monkeypatch.setattr(blocks, "ROWS_PER_TASK", 5)
 
 
 def fit_all(variants, table) -> list:
@@ -110,8 +107,8 @@ def test_boosting_through_checkpoints_and_several_levels_of_sums_changes_nothing
     expected = in_row_order(classifier.fit(table).transform(table))
     monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 1)
     monkeypatch.setattr(blocks, "_FAN_IN", 4)
-    with with_many_partitions(spark):
-        assert_allclose(in_row_order(classifier.fit(table).transform(table)), expected, atol=1e-9)
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 5)
+    assert_allclose(in_row_order(classifier.fit(table).transform(table)), expected, atol=1e-9)
 
 
 @pytest.mark.parametrize(

@@ -7,13 +7,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cohortkit import open_dataset
+from cohortkit.features import apps
+from cohortkit.functions.arithmetic import is_set
 from cohortkit.operators import columns, sketches
 from cohortkit.operators.aggregates import count_by_key, first_per_key
 from cohortkit.operators.columns import small_table
 from cohortkit.operators.ordering import number_rows, sorted_vocabulary
 from cohortkit.operators.probes import Probes
 from cohortkit.operators.sampling import sample_rows
-from cohortkit.operators.windows import window_count
+from cohortkit.operators.windows import window_count, window_count_masked
 from cohortkit.plans import basics
 from tests.support import plan_of, rows_of, with_many_partitions
 
@@ -67,6 +70,14 @@ def test_a_window_count_needs_no_window_and_agrees_with_the_grouped_count(spark)
     assert rows_of(windowed.select("key", "n").distinct()) == [(None, None), *rows_of(grouped)]
 
 
+def test_masked_window_counts_agree_with_their_shortcut_for_app_entries(spark, awkward_folder):
+    data = open_dataset(spark, awkward_folder)
+    masks = {name: is_set(flag) for name, flag in apps.FLAGGED_COUNTS.items()}
+    shortcut = apps.entries_with_event_counts(data)
+    general = window_count_masked(apps.app_entries(data), "event_id", "app_id", masks)
+    assert rows_of(general.select(shortcut.columns)) == rows_of(shortcut)
+
+
 def test_positions_are_consecutive_across_many_partitions(spark):
     with with_many_partitions(spark):
         numbered = number_rows(spark.range(5_000, numPartitions=7), [F.desc("id")])

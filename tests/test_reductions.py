@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from cohortkit.ml import pca
+from cohortkit.ml import blocks, pca
 from cohortkit.ml.boosting import BoostingClassifier
 from cohortkit.ml.forest import ForestClassifier
 from cohortkit.ml.linear import SupportVectorClassifier
@@ -15,7 +15,7 @@ from cohortkit.plans import reductions
 from cohortkit.plans.app_usage import DEVICE_LABEL_BAG_SQL
 from cohortkit.plans.device_tables import DEVICE_FEATURES_APPS_SQL
 from tests import brute_force
-from tests.support import run_sql, with_many_partitions
+from tests.support import run_sql
 
 FEATURES, LABELS = brute_force.make_examples()
 DEVICE_FEATURES = ["phone_brand", "device_model", "counts", "appcounts1"]
@@ -54,8 +54,8 @@ def test_a_matrix_wider_than_the_trial_axes_is_solved_by_iteration(spark, monkey
     matrix = random.random((1_500, 80)) < tastes[random.choice(4, 1_500, p=[0.5, 0.3, 0.15, 0.05])]
     ones = small_table(spark, np.argwhere(matrix).tolist() * 2, "row bigint, column bigint")
     monkeypatch.setattr(pca, "_MAX_SUBSPACE_WIDTH", 8)
-    with with_many_partitions(spark):
-        components = pca.indicator_components(ones, "row", "column", k=3)
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 600)
+    components = pca.indicator_components(ones, "row", "column", k=3)
     assert_leading_components(components, matrix.astype(float), k=3, tolerance=1e-3)
 
 

@@ -1,9 +1,11 @@
 """Shared storage and concurrent jobs."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from cohortkit.ml import blocks
 from cohortkit.runtime.concurrency import map_concurrently
 from cohortkit.runtime.files import Files
 from cohortkit.runtime.workspace import materialize, shared_root
@@ -35,3 +37,21 @@ def test_concurrent_work_keeps_its_order_and_the_callers_properties(spark):
     context.setLocalProperty("team", "audience")
     results = map_concurrently(spark, lambda number: (number, context.getLocalProperty("team")), range(20))
     assert results == [(number, "audience") for number in range(20)]
+
+
+def test_a_solver_survives_losing_every_cached_block(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 25)
+    monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 2)
+
+    def double_five_times(numbers: blocks.Blocks) -> list[int]:
+        totals = []
+        for _ in range(5):
+            numbers.update(lambda block: 2 * block)
+            totals.append(numbers.total(lambda block: block.sum()))
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        assert any(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*/part-*"))
+        return totals
+
+    totals = blocks.run_solver(spark.range(100), lambda batch: batch["id"].to_numpy(), double_five_times)
+    assert totals == [4_950 * 2**times for times in range(1, 6)]

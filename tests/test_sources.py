@@ -100,7 +100,8 @@ def test_the_row_order_of_a_file_is_kept_when_it_is_read_in_pieces(spark, tmp_pa
     ids = [str(7_919 * place % 1_000) for place in range(1_000)]
     folder = write_files(tmp_path, ids="\n".join(["device_id", *ids]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        rows = read_csv(spark, folder, SCHEMAS["test_devices"], order_column="row_ord", line_breaks=False)
+        rows = read_csv(spark, folder, SCHEMAS["test_devices"], order_column="row_ord")
+        assert read_csv_inferred(spark, folder).rdd.getNumPartitions() > 10
     assert rows_of(rows.select("row_ord", "device_id")) == list(enumerate(ids))
 
 
