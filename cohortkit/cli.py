@@ -20,6 +20,7 @@ from cohortkit.runtime.workspace import materialize
 from cohortkit.sources.dataset import Dataset, open_dataset
 from cohortkit.sources.deliveries import read_lines
 from cohortkit.sources.schemas import SCHEMAS
+from cohortkit.sources.submissions import read_submission, write_submission
 from cohortkit.streaming import ingest, scoring, upserts
 from cohortkit.streaming.replay import read_inbox
 
@@ -81,7 +82,10 @@ STREAMS = {
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> str:
     """Train a classifier, score the test devices and write a submission."""
-    return JOBS[arguments.name].run(spark, arguments.input, arguments.output).submission_path
+    path = JOBS[arguments.name].run(spark, arguments.input, arguments.output).submission_path
+    if not arguments.single_file:
+        return path
+    return write_submission(read_submission(spark, path), join_path(arguments.output, "single"), single_file=True)
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> str:
@@ -134,7 +138,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, if spark-submit does not give one")
         return command
 
-    add_command("job", _run_job, JOBS)
+    job = add_command("job", _run_job, JOBS)
+    job.add_argument("--single-file", action="store_true", help="also copy the submission into one plain CSV file")
     add_command("query", _run_query, find_queries())
     stream = add_command("stream", _run_stream, STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which new files arrive")

@@ -4,15 +4,15 @@
 is one row of that join: an app counts once per label row, and once if it has no label. Counts of
 entries never need the join, because the labels can be reduced to one row per app first.
 
-The per-app tables are stored before they are joined, which lets Spark broadcast them when their
-measured size allows it. Repeated rows count every time unless a function says otherwise.
+The per-app tables are broadcast when their measured size allows it, and joined with salting when
+it does not. Repeated rows count every time unless a function says otherwise.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.arithmetic import is_set, total
-from cohortkit.operators.joins import fanout_join, lookup_join
+from cohortkit.operators.joins import fanout_join, lookup_join, measured
 from cohortkit.runtime.workspace import materialize
 from cohortkit.sources.dataset import Dataset
 
@@ -27,7 +27,7 @@ def categorised_labels(data: Dataset) -> DataFrame:
 
 def app_entries(data: Dataset) -> DataFrame:
     """Every `app_events` row, once for each label row of its app, with the label's category and game flag."""
-    entries = fanout_join(data.app_events, materialize(categorised_labels(data)), "app_id")
+    entries = fanout_join(data.app_events, measured(categorised_labels(data)), "app_id")
     return entries.select(*data.app_events.columns, *data.label_categories.columns)
 
 
@@ -37,7 +37,7 @@ def labels_per_app(data: Dataset) -> DataFrame:
     counts = labels.groupBy("app_id").agg(
         F.count("*").alias("n_labels"), F.count_if(is_set("game")).alias("n_games")
     )
-    return materialize(counts)
+    return measured(counts)
 
 
 def event_app_counts(app_events: DataFrame, per_app: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def entries_with_event_counts(data: Dataset) -> DataFrame:
     """
     totals = event_app_counts(data.app_events, labels_per_app(data)).select("event_id", *FLAGGED_COUNTS)
     counted = lookup_join(data.app_events, totals, "event_id")
-    labels = materialize(categorised_labels(data).drop("category"))
+    labels = measured(categorised_labels(data).drop("category"))
     entries = fanout_join(counted, labels, "app_id", skew_from=data.app_events)
     return entries.withColumns({name: F.when(is_set(flag), F.col(name)) for name, flag in FLAGGED_COUNTS.items()})
 
@@ -79,7 +79,7 @@ def listed_apps(data: Dataset) -> DataFrame:
 
 def event_entry_counts(data: Dataset) -> DataFrame:
     """Per event that lists an app, its entries `appcounts` and its apps `n_apps`. Needs no categories."""
-    per_app = materialize(data.app_labels.groupBy("app_id").agg(F.count("*").alias("n_labels")))
+    per_app = measured(data.app_labels.groupBy("app_id").agg(F.count("*").alias("n_labels")))
     return (
         lookup_join(listed_apps(data), per_app, "app_id")
         .groupBy("event_id")
@@ -127,7 +127,7 @@ def device_activity(data: Dataset) -> DataFrame:
 def distinct_app_labels(data: Dataset) -> DataFrame:
     """Each pair of app and non-null label once, with its number of `label_rows`."""
     labelled = data.app_labels.where(F.col("label_id").isNotNull())
-    return materialize(labelled.groupBy("app_id", "label_id").agg(F.count("*").alias("label_rows")))
+    return measured(labelled.groupBy("app_id", "label_id").agg(F.count("*").alias("label_rows")))
 
 
 def event_label_bag(data: Dataset) -> DataFrame:

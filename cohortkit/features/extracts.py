@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.features.apps import categorised_labels
 from cohortkit.operators.columns import drop_columns, stack_tables, union_all
-from cohortkit.operators.joins import fanout_join, lookup_join
+from cohortkit.operators.joins import fanout_join, lookup_join, measured
 from cohortkit.operators.sampling import sample_rows
 from cohortkit.runtime.concurrency import map_concurrently
 from cohortkit.runtime.workspace import materialize
@@ -30,7 +30,7 @@ def denormalize(data: Dataset) -> DataFrame:
     # Measuring the app ids of `flat` would run its join twice. They are those of the app rows, and a null
     # for each event without apps, of which there are at most as many as events.
     app_ids = union_all([data.app_events.select("app_id"), with_events.select()])
-    flat = fanout_join(flat, materialize(categorised_labels(data).drop("label_id")), "app_id", skew_from=app_ids)
+    flat = fanout_join(flat, measured(categorised_labels(data).drop("label_id")), "app_id", skew_from=app_ids)
     return drop_columns(flat, ["event_id", "app_id"])
 
 

@@ -15,7 +15,7 @@ from cohortkit.features.apps import (
 from cohortkit.features.devices import PHONE_COLUMNS
 from cohortkit.operators.aggregates import distinct_values
 from cohortkit.operators.columns import union_all
-from cohortkit.operators.joins import fanout_join, lookup_join
+from cohortkit.operators.joins import fanout_join, lookup_join, measured
 from cohortkit.operators.ordering import head
 from cohortkit.operators.sketches import distinct_sketch
 from cohortkit.runtime.workspace import materialize
@@ -89,8 +89,8 @@ def category_reach_by_group(data: Dataset) -> DataFrame:
     """
     senders = distinct_values(data.device_events, "device_id")
     active = materialize(data.train_devices.join(senders, "device_id").select("device_id", "demo_group"))
-    group_sizes = materialize(active.groupBy("demo_group").agg(F.count("*").alias("group_size")))
-    app_categories = materialize(categorised_labels(data).select("app_id", "category").dropna().distinct())
+    group_sizes = measured(active.groupBy("demo_group").agg(F.count("*").alias("group_size")))
+    app_categories = measured(categorised_labels(data).select("app_id", "category").dropna().distinct())
     reached = (
         fanout_join(device_apps(data, active).drop("n"), app_categories, "app_id", "inner")
         .groupBy("category", "demo_group")

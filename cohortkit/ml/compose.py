@@ -47,7 +47,7 @@ class Chain(Composite, JointLearner):
     """Named steps, each fitted on what the steps before it return.
 
     It adds two things to `pyspark.ml.Pipeline`: settings can be addressed by step name, and variants
-    that differ only in later steps share the fits of the earlier ones.
+    share the fit of every step that they set alike and feed with the same table.
     """
 
     def sharing_key(self) -> Hashable:
@@ -56,17 +56,35 @@ class Chain(Composite, JointLearner):
     @classmethod
     def fit_jointly(cls, variants: Sequence[Self], table: DataFrame) -> Iterator[tuple[int, ChainModel]]:
         names = list(variants[0].settings.parts)
+        fitted = [{} for _ in variants]
 
-        def fit_rest(indexes: list[int], fitted: dict, rows: DataFrame) -> Iterator[tuple[int, ChainModel]]:
-            name = names[len(fitted)]
+        def fit_from(place: int, indexes: list[int], rows: DataFrame) -> Iterator[tuple[int, ChainModel]]:
+            name, outputs = names[place], []
             for positions, model in fit_variants([variants[i].settings.parts[name] for i in indexes], rows):
-                served, extended = [indexes[position] for position in positions], fitted | {name: model}
+                served = [indexes[position] for position in positions]
+                for index in served:
+                    fitted[index][name] = model
                 if name == names[-1]:
-                    yield from ((index, ChainModel(extended)) for index in served)
+                    yield from ((index, ChainModel(fitted[index])) for index in served)
                 else:
-                    yield from fit_rest(served, extended, model.transform(rows))
-
-        return fit_rest(list(range(len(variants))), {}, table)
+                    outputs.append((served, model.transform(rows)))
+            for served, output in _merge_equal_tables(outputs):
+                yield from fit_from(place + 1, served, output)
+
+        return fit_from(0, list(range(len(variants))), table)
+
+
+def _merge_equal_tables(outputs: list[tuple[list[int], DataFrame]]) -> list[tuple[list[int], DataFrame]]:
+    """Pool the variants whose tables have the same plan, as when two selectors keep the same features."""
+    merged = []
+    for indexes, table in outputs:
+        for pooled, known in merged:
+            if table.columns == known.columns and table.sameSemantics(known):
+                pooled.extend(indexes)
+                break
+        else:
+            merged.append((list(indexes), table))
+    return merged
 
 
 @dataclass(eq=False, repr=False)

@@ -16,12 +16,22 @@ from cohortkit.functions.names import column
 from cohortkit.operators.aggregates import first_per_key
 from cohortkit.operators.ordering import number_rows
 from cohortkit.operators.skew import fits_broadcast, hot_keys, replicate, scatter
+from cohortkit.runtime.workspace import materialize
 
 JoinKind = Literal["left", "inner"]
 
 _LEFT_SALT, _RIGHT_SALT, _MATCHED = "_left_salt", "_right_salt", "_matched"
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Prepare a derived table that is likely to be small for a join with a much larger one.
+
+    The optimizer overestimates aggregates and joins. Unless even the estimate is small, the table is
+    stored, so that its real size decides on a broadcast before the larger side is shuffled in vain.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: JoinKind = "left", skew_from: DataFrame | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortkit.features import apps, sparse
 from cohortkit.operators import columns, windows
 from cohortkit.operators.aggregates import count_by_key
-from cohortkit.operators.joins import fanout_join, lookup_join
+from cohortkit.operators.joins import fanout_join, lookup_join, measured
 from cohortkit.operators.ordering import head
 from cohortkit.plans.sql_parts import ACTIVITY, ENTRIES, EVENT_ENTRIES, LISTED
 from cohortkit.runtime.workspace import materialize
@@ -26,7 +26,7 @@ def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of installed games in active use. Each side is filtered before the join."""
     data = open_dataset(spark, folder)
     in_use = columns.filter_equals(data.app_events, {"is_installed": 1, "is_active": 1})
-    games = materialize(columns.filter_equals(apps.categorised_labels(data), {"game": 1}).select("app_id", "label_id"))
+    games = measured(columns.filter_equals(apps.categorised_labels(data), {"game": 1}).select("app_id", "label_id"))
     entries = fanout_join(in_use.select("event_id", "app_id"), games, "app_id", "inner")
     return entries.select("event_id", "app_id", "label_id")
 

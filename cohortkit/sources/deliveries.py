@@ -19,9 +19,8 @@ from cohortkit.functions.csv_text import (
     whole_number,
     without_byte_order_mark,
 )
-from cohortkit.operators.joins import lookup_join
+from cohortkit.operators.joins import lookup_join, measured
 from cohortkit.operators.ordering import number_rows
-from cohortkit.runtime.workspace import materialize
 from cohortkit.sources.schemas import FEED_SCHEMAS, SCHEMAS
 
 
@@ -58,7 +57,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     headers = lines.groupBy("file").agg(
         F.min("row_ord").alias("header_ord"), F.min_by("line_text", "row_ord").alias("header")
     )
-    headers = materialize(headers.withColumn("header", record_fields(without_byte_order_mark(F.col("header")))))
+    headers = measured(headers.withColumn("header", record_fields(without_byte_order_mark(F.col("header")))))
     flaw = (
         F.when(F.col("header").isNull(), "broken header")
         .when(F.col("fields").isNull(), "broken quoting")

@@ -27,13 +27,14 @@ def write_files(folder: Path, **contents: str) -> str:
     return str(folder)
 
 
-def test_a_standard_reader_gets_awkward_text_back_from_a_single_file(spark, tmp_path):
-    table = small_table(spark, [*enumerate(HARD_TEXT), (99, None)], "n int, text string")
+@pytest.mark.parametrize("texts", [HARD_TEXT, [text for text in HARD_TEXT if not {"\r", "\n"} & set(text)]])
+def test_a_standard_reader_gets_awkward_text_back_from_a_single_file(spark, tmp_path, texts):
+    table = small_table(spark, [*enumerate(texts), (99, None)], "n int, text string").select("text", "n")
     path = write_csv(table, str(tmp_path / "out"), single_file=True)
     [file] = Path(path).glob("*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
         written = {int(row["n"]): row["text"] for row in csv.DictReader(lines, strict=True)}
-    assert written == {**dict(enumerate(HARD_TEXT)), 99: ""}
+    assert written == {**dict(enumerate(texts)), 99: ""}
     assert rows_of(read_csv(spark, path, table.schema)) == rows_of(table)
 
 
