@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.operators.columns import small_table
+from cohortkit.operators.columns import small_table, stack_tables
 from cohortkit.runtime.files import Files, join_path, unique_name
-from cohortkit.runtime.session import shuffle_width
 
 MergeRule = Callable[[str], Column]
 """Given a column name, the aggregate that combines its stored and incoming values, such as `F.sum`."""
 
 _BUCKET, _IS_INCOMING = "key_bucket", "_is_incoming"
+_MIN_BUCKETS = 8
 _COMMIT_NAME = re.compile(r"(\d+)\.json")
 
 
@@ -35,7 +35,7 @@ class _Commit:
     """One version of the table: the batch that made it, and which data folder holds each bucket."""
 
     version: int
-    batch_id: str
+    batch_id: str | None
     key_span: int | None
     n_buckets: int
     buckets: dict[str, str]
@@ -53,8 +53,7 @@ class KeyedTable:
         rules: how each other column is combined.
         key_span: for integer keys that grow over time, how many neighbours share a bucket. Recent
             batches then leave the buckets of old keys alone.
-        n_buckets: by default the width of the session's shuffles. Like `key_span`, it is fixed by
-            the first merge and ignored afterwards.
+        rows_per_bucket: when the table outgrows this, it is rewritten with twice as many buckets.
     """
 
     def __init__(
@@ -64,69 +63,71 @@ class KeyedTable:
         schema: str,
         rules: Mapping[str, MergeRule],
         key_span: int | None = None,
-        n_buckets: int | None = None,
+        rows_per_bucket: int = 500_000,
     ):
         self.spark, self.folder, self.schema = spark, folder, T.DataType.fromDDL(schema)
         self._key, self._rules = self.schema.names[0], rules
-        self._first_layout = (key_span, n_buckets or shuffle_width(spark))
+        self._key_span, self._rows_per_bucket = key_span, rows_per_bucket
         self._files = Files(spark)
         commits = (_COMMIT_NAME.fullmatch(name) for name in self._files.names(join_path(folder, "commits")))
         self._known_version = max((int(match[1]) for match in commits if match), default=0)
 
     def read(self) -> DataFrame:
         """The current rows. Later merges do not change the returned table."""
-        commit = self._latest()
-        return self._read_buckets(commit.buckets if commit else {})
+        return self._read_buckets(self._latest().buckets)
 
     def has_merged(self, batch_id: str) -> bool:
         """Whether the batch is part of the table."""
-        commit = self._latest()
-        return commit is not None and (commit.batch_id == batch_id or self._files.exists(self._receipt(batch_id)))
+        return self._latest().batch_id == batch_id or self._files.exists(self._receipt(batch_id))
 
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
         """Insert new keys and update known ones. Returns False, and does nothing, for a known `batch_id`."""
         if self.has_merged(batch_id):
             return False
         previous = self._latest()
-        layout = (previous.key_span, previous.n_buckets) if previous else self._first_layout
-        data_name = unique_name("merge")
         # Reduced to one row per key first, so that a hot key is never shuffled row by row.
         key = F.col(self._key).cast(self.schema[0].dataType).alias(self._key)
         changes = rows.withColumn(_IS_INCOMING, F.lit(True)).groupBy(key).agg(*self._aggregates()).persist()
         try:
-            merged = self._merge_buckets(previous, changes, self._bucket(*layout))
-            merged.write.partitionBy(_BUCKET).parquet(join_path(self.folder, "data", data_name))
+            n_buckets, outdated = self._plan(previous, changes)
+            written = self._write_buckets(self._read_buckets(outdated), changes, n_buckets)
         finally:
             changes.unpersist()
-
-        written = self._files.names(join_path(self.folder, "data", data_name))
-        buckets = (previous.buckets if previous else {}) | dict.fromkeys(written, data_name)
-        version = previous.version + 1 if previous else 1
-        self._publish(previous, _Commit(version, batch_id, *layout, buckets))
+        kept = {bucket: data for bucket, data in previous.buckets.items() if bucket not in outdated}
+        self._publish(previous, _Commit(previous.version + 1, batch_id, self._key_span, n_buckets, kept | written))
         return True
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention job to clear between merges."""
-        commit = self._latest()
-        in_use = set(commit.buckets.values()) if commit else set()
+        in_use = set(self._latest().buckets.values())
         data = join_path(self.folder, "data")
         return [join_path(data, name) for name in self._files.names(data) if name not in in_use]
 
     def _aggregates(self) -> list[Column]:
         return [self._rules[field.name](field.name).cast(field.dataType).alias(field.name) for field in self.schema[1:]]
 
-    def _bucket(self, key_span: int | None, n_buckets: int) -> Column:
-        neighbourhood = F.floor(F.col(self._key) / key_span) if key_span else F.col(self._key)
+    def _bucket(self, n_buckets: int) -> Column:
+        neighbourhood = F.floor(F.col(self._key) / self._key_span) if self._key_span else F.col(self._key)
         return F.pmod(F.xxhash64(neighbourhood), F.lit(n_buckets)).alias(_BUCKET)
 
-    def _merge_buckets(self, previous: _Commit | None, changes: DataFrame, bucket: Column) -> DataFrame:
-        """The new content of the buckets that the changes touch."""
-        rows = changes.withColumn(_IS_INCOMING, F.lit(True))
-        if previous:
-            touched = {f"{_BUCKET}={number}" for (number,) in changes.select(bucket).distinct().collect()}
-            stored = self._read_buckets({name: data for name, data in previous.buckets.items() if name in touched})
-            rows = rows.unionByName(stored.withColumn(_IS_INCOMING, F.lit(False)))
-        return rows.select("*", bucket).repartition(_BUCKET).groupBy(_BUCKET, self._key).agg(*self._aggregates())
+    def _plan(self, previous: _Commit, changes: DataFrame) -> tuple[int, dict[str, str]]:
+        """The number of buckets after the merge, and the stored buckets that have to be rewritten."""
+        most_rows = changes.union(self._read_buckets(previous.buckets)).count()
+        n_buckets = max(previous.n_buckets, _MIN_BUCKETS)
+        while most_rows > n_buckets * self._rows_per_bucket:
+            n_buckets *= 2
+        if (self._key_span, n_buckets) != (previous.key_span, previous.n_buckets):
+            return n_buckets, previous.buckets
+        touched = {f"{_BUCKET}={number}" for (number,) in changes.select(self._bucket(n_buckets)).distinct().collect()}
+        return n_buckets, {bucket: data for bucket, data in previous.buckets.items() if bucket in touched}
+
+    def _write_buckets(self, stored: DataFrame, changes: DataFrame, n_buckets: int) -> dict[str, str]:
+        """Write the combined rows to a new data folder, and return the buckets that it holds."""
+        rows = stack_tables({False: stored, True: changes}, _IS_INCOMING).select("*", self._bucket(n_buckets))
+        merged = rows.repartition(_BUCKET).groupBy(_BUCKET, self._key).agg(*self._aggregates())
+        data = unique_name("merge")
+        merged.write.partitionBy(_BUCKET).parquet(join_path(self.folder, "data", data))
+        return dict.fromkeys(self._files.names(join_path(self.folder, "data", data)), data)
 
     def _read_buckets(self, buckets: dict[str, str]) -> DataFrame:
         if not buckets:
@@ -134,16 +135,16 @@ class KeyedTable:
         paths = (join_path(self.folder, "data", data, bucket) for bucket, data in buckets.items())
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _latest(self) -> _Commit | None:
+    def _latest(self) -> _Commit:
         while self._files.exists(self._commit_path(self._known_version + 1)):
             self._known_version += 1
         if self._known_version == 0:
-            return None
+            return _Commit(version=0, batch_id=None, key_span=None, n_buckets=0, buckets={})
         return _Commit(**self._files.read_json(self._commit_path(self._known_version)))
 
-    def _publish(self, previous: _Commit | None, commit: _Commit) -> None:
+    def _publish(self, previous: _Commit, commit: _Commit) -> None:
         # The newest commit vouches for its own batch; a receipt takes over before it is superseded.
-        if previous and not self._files.exists(self._receipt(previous.batch_id)):
+        if previous.version and not self._files.exists(self._receipt(previous.batch_id)):
             self._files.publish_json(self._receipt(previous.batch_id), {"batch_id": previous.batch_id})
         self._files.publish_json(self._commit_path(commit.version), asdict(commit))
 

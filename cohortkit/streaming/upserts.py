@@ -20,7 +20,7 @@ from cohortkit.runtime.files import join_path
 from cohortkit.sources.keyed_table import KeyedTable, from_lowest
 
 # Event ids grow with time. Keeping this many neighbours together lets a batch leave old buckets alone.
-EVENT_ID_SPAN = 20_000
+EVENT_ID_SPAN = 100_000
 
 _PAIR_COUNTS = ("n_apps", "n_installed", "n_active")
 

@@ -67,7 +67,7 @@ def test_a_merge_can_be_stopped_on_either_side_of_its_commit(open_sums, batch, m
 
 
 def test_a_merge_rewrites_only_the_buckets_it_touches(open_sums, batch):
-    table = open_sums(key_span=100, n_buckets=16)
+    table = open_sums(key_span=100)
     table.merge("history", batch(*range(1_000)))
     before = table.read()
     table.merge("recent", batch(*range(950, 1_000)))
@@ -78,6 +78,16 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(open_sums, batch):
     assert len(table.superseded_folders()) == 1
 
 
+def test_a_growing_table_gets_more_buckets_and_keeps_its_rows(open_sums, batch):
+    table = open_sums(rows_per_bucket=20)
+    table.merge("small", batch(*range(100)))
+    assert len(table.read().inputFiles()) == 8
+    table.merge("large", batch(*range(50, 500)))
+    assert len(table.read().inputFiles()) == 32
+    open_sums(key_span=10).merge("in another layout", batch(0))
+    assert rows_of(table.read()) == [(key, 2 if key == 0 or 50 <= key < 100 else 1) for key in range(500)]
+
+
 def test_a_phone_delivery_can_be_merged_again_after_a_stop(spark, awkward_folder, tmp_path, monkeypatch):
     data, store = open_dataset(spark, awkward_folder), PhoneStore(spark, str(tmp_path))
     lines = data.csv_lines.where("feed = 'brands'")
