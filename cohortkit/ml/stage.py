@@ -5,6 +5,7 @@ whose name starts with an underscore, are not features: every stage hands them o
 labels therefore stay on their rows, and nothing is ever matched up by position.
 """
 
+from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -81,9 +82,9 @@ class JointLearner(Learner):
     """A learner whose differently set variants can share work, such as their passes over the data."""
 
     @classmethod
+    @abstractmethod
     def fit_jointly(cls, variants: Sequence[Self], table: DataFrame) -> Iterator[tuple[int, Transformer]]:
         """Yield each variant's index and model, in any order."""
-        raise NotImplementedError
 
     def sharing_key(self) -> Hashable:
         """Only variants with equal keys are fitted jointly."""
@@ -106,6 +107,20 @@ class Composite(Tunable):
         super().__init__(parts=dict(parts), **values)
 
 
+class Wrapper(Composite):
+    """A stage around one other stage, whose settings are reached as `model__setting`."""
+
+    @classmethod
+    def of(cls, model: Stage) -> Self:
+        """Wrap this stage."""
+        return cls({"model": model})
+
+    @property
+    def wrapped(self) -> Stage:
+        """The stage inside."""
+        return self.settings.parts["model"]
+
+
 @dataclass(eq=False, repr=False)
 class Fitted(Model):
     """What a learner has learned. Subclasses are dataclasses, and their fields are what gets saved."""

@@ -38,8 +38,9 @@ def lookup_join(
     """Attach a table with one row, or a few rows, per key to rows whose keys may be hot.
 
     If `rows` is costly to compute, name a cheaper table with the same mix of keys in `skew_from`.
+    A stream cannot be measured beforehand and is joined as it is.
     """
-    if fits_broadcast(lookup):
+    if rows.isStreaming or fits_broadcast(lookup):
         return rows.join(lookup, key, how)
     hot = hot_keys(rows if skew_from is None else skew_from, key)
     return _salted_join(rows, lookup.where(column(key).isNotNull()), key, how, hot, {})

@@ -12,16 +12,24 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
+# This makes short Python tasks much faster, but a cluster's working paths can be too long for a socket name.
+SINGLE_MACHINE_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
+
+def is_single_machine(master: str | None) -> bool:
+    """Whether all executors of this master run on the machine of the application."""
+    return master is not None and master.startswith("local")
+
 
 def build_session(
     app_name: str = "cohortkit", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     conf = SparkConf().setAppName(app_name)
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    defaults = RECOMMENDED_SETTINGS | (SINGLE_MACHINE_SETTINGS if is_single_machine(master) else {})
+    conf.setAll(list((defaults | dict(settings or {})).items()))
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()

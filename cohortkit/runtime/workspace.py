@@ -5,15 +5,14 @@ recomputing, or worse, recomputing differently.
 """
 
 import functools
-import re
 import tempfile
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.runtime.files import Files, join_path, unique_name
+from cohortkit.runtime.session import is_single_machine
 
-_SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _lock = threading.RLock()
 
 
@@ -23,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     with _lock:
         root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not root:
-            if not _SINGLE_MACHINE_MASTER.fullmatch(context.master):
+            if not is_single_machine(context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
     return root or context.getCheckpointDir()

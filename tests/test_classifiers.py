@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from cohortkit.ml import blocks
@@ -10,11 +11,12 @@ from cohortkit.ml.boosting import BoostingClassifier, bin_edges
 from cohortkit.ml.forest import ForestClassifier
 from cohortkit.ml.indicators import IndicatorClassifier
 from cohortkit.ml.linear import LogisticClassifier, LogisticModel, SupportVectorClassifier
+from cohortkit.ml.mllib import MllibClassifier
 from cohortkit.ml.one_hot_logistic import OneHotLogisticClassifier
 from cohortkit.ml.persistence import load_stage, save_stage
 from cohortkit.ml.shares import ClassShares
 from cohortkit.ml.stacking import StackedClassifier
-from cohortkit.ml.stage import fit_variants
+from cohortkit.ml.stage import fit_variants, with_settings
 from cohortkit.operators.columns import small_table
 from tests import brute_force
 from tests.brute_force import as_table, in_row_order
@@ -148,6 +150,14 @@ def test_a_single_training_row_gives_its_class_probability_one(spark, classifier
     assert in_row_order(model.transform(as_table(spark, FEATURES[:3, :1], LABELS[:3]))).tolist() == [[1.0]] * 3
 
 
+def test_an_mllib_classifier_takes_text_labels_and_nested_settings(spark, table):
+    softmax = MllibClassifier.of(LogisticRegression(family="multinomial"))
+    free, stifled = (with_settings(softmax, {"model__regParam": penalty}).fit(table) for penalty in (0.0, 1e6))
+    shares_loss = held_out_loss(spark, ClassShares().fit(table))
+    assert held_out_loss(spark, free) < 0.7 * shares_loss
+    assert held_out_loss(spark, stifled) == pytest.approx(shares_loss, abs=1e-3)
+
+
 def test_stacking_is_not_fooled_by_a_base_that_memorises(spark, table):
     table = table.withColumn("serial", F.col("row_ord"))
     parts = {"memory": ClassShares(by="serial"), "honest": ClassShares(by="signal"), "final": LogisticClassifier()}

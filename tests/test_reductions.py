@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from cohortkit.ml import blocks, pca
 from cohortkit.ml.boosting import BoostingClassifier
@@ -73,6 +74,8 @@ def test_anova_scores_follow_the_definition(spark):
     selection = SelectByAnova(k=1).fit(table)
     assert selection.selected == ["signal"]
     assert (selection.scores["signal"], selection.scores["constant"]) == (pytest.approx(between / within), 0)
+    extremes = table.withColumns({"constant": F.lit(0.1), "perfect": F.ascii("label")})
+    assert SelectByAnova().fit(extremes).scores.items() >= {"constant": 0, "perfect": np.inf}.items()
     assert SelectByAnova(k=10).fit(table).transform(table).columns == table.columns
 
 
