@@ -71,7 +71,7 @@ def run_solver(
     """Turn each Arrow batch of a non-empty table into a block, and let the solver pass over the blocks.
 
     The rows are spread evenly over one task per `ROWS_PER_TASK`, and each pass is a Spark job. A table
-    within that size needs no exchange between passes, so its passes are one job. The result is the same.
+    within that size needs no exchange between passes, so all its passes are one job.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,11 @@ from cohortkit.runtime.workspace import materialize
 _PLACE_BITS = 33
 
 
+def place_in_partition(row_id: Column) -> Column:
+    """From a `monotonically_increasing_id`, the row's place in its partition, counted from 0."""
+    return row_id.bitwiseAND((1 << _PLACE_BITS) - 1)
+
+
 def number_rows(table: DataFrame, order_by: Sequence[Column | str], name: str = "pos") -> DataFrame:
     """Add each row's position in the given order, from 0 and without gaps.
 
@@ -25,7 +30,7 @@ def number_rows(table: DataFrame, order_by: Sequence[Column | str], name: str =
     sizes = dict(ranges.groupBy(range_index).count().collect())
     starts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     range_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[range_index]
-    return ranges.withColumn(name, range_start + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1))
+    return ranges.withColumn(name, range_start + place_in_partition(F.col(name)))
 
 
 def head(table: DataFrame, order_by: Sequence[Column | str], n: int = 5, name: str = "pos") -> DataFrame:

@@ -134,7 +134,18 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark):
     assert [row[2] for row in twice] == [row[2] for row in once]
 
 
-def test_probes_change_nothing_and_report_types(spark):
+def test_probes_stay_exact_when_lost_shuffle_files_are_computed_again(spark):
+    probes = Probes(spark)
+    shuffled = probes.watch("all", spark.range(100)).repartition(2)
+    assert shuffled.rdd.count() == 100
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    shuffled.collect()
+    assert probes.readings().first().n_rows == 100
+
+
+def test_probes_change_nothing_and_need_no_count_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "count", None)
     probes = Probes(spark)
     watched = probes.watch("small", probes.watch("all", spark.range(10)).where("id < 3"))
     assert rows_of(watched) == [(0,), (1,), (2,)]
