@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cohortkit.features.apps import device_totals
 from cohortkit.features.devices import PHONE_COLUMNS
 from cohortkit.operators.aggregates import first_per_key
-from cohortkit.runtime.files import Files, join_path, unique_name
+from cohortkit.operators.joins import narrowed
+from cohortkit.runtime.files import Files, join_path
 from cohortkit.sources.deliveries import scan_typed
 from cohortkit.sources.keyed_table import KeyedTable, keep_stored
 from cohortkit.sources.schemas import FEED_SCHEMAS
@@ -34,9 +35,9 @@ class PhoneStore:
         scan = scan_typed(lines, FEED_SCHEMAS["brands"], required=["device_id"])
         files = Files(self.table.spark)
         if not files.exists(self.quarantine_folder(delivery)):
-            draft = join_path(self.table.folder, "quarantine", unique_name("_draft"))
-            scan.quarantine(draft)
-            files.move(draft, self.quarantine_folder(delivery))
+            with files.staging_folder(self.table.folder) as staging:
+                scan.quarantine(join_path(staging, "rejected"))
+                files.move(join_path(staging, "rejected"), self.quarantine_folder(delivery))
         return self._merge(batch_id, scan.accepted, origin="feed")
 
     def quarantine_folder(self, delivery: str) -> str:
@@ -61,4 +62,5 @@ class ActivityStore:
 
         `entry_counts` is the result of `apps.event_entry_counts` and has to cover the batch's events.
         """
-        return self.table.merge(batch_id, device_totals(events, entry_counts, {"appcounts1": "appcounts"}))
+        totals = device_totals(events, narrowed(entry_counts, events, "event_id"), {"appcounts1": "appcounts"})
+        return self.table.merge(batch_id, totals)

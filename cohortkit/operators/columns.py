@@ -101,5 +101,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed figures as a table. Going through Arrow spares the Python tasks that a list would need."""
-    fields = to_arrow_schema(T.DataType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    declared = T.DataType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

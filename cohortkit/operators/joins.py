@@ -16,6 +16,7 @@ from cohortkit.functions.names import column
 from cohortkit.operators.aggregates import first_per_key
 from cohortkit.operators.ordering import number_rows
 from cohortkit.operators.skew import fits_broadcast, hot_keys, replicate, scatter
+from cohortkit.runtime.concurrency import map_concurrently
 from cohortkit.runtime.workspace import materialize
 
 JoinKind = Literal["left", "inner"]
@@ -86,6 +87,16 @@ def _salted_join(
     return joined.where(~surplus).drop(_LEFT_SALT, _RIGHT_SALT, _MATCHED)
 
 
+def narrowed(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Prepare a large table for being the right side of a left or anti join with a batch.
+
+    Spark cannot broadcast the left side of such a join, and would shuffle all of the large table. If the
+    batch's keys are small enough to broadcast, the rows that cannot match are dropped during the scan.
+    """
+    keys = batch.select(column(key))
+    return large.join(keys, key, "left_semi") if fits_broadcast(keys) else large
+
+
 def join_first_match(rows: DataFrame, candidates: DataFrame, key: str, order_by: str) -> DataFrame:
     """Attach each key's first candidate row. Reducing the candidates first avoids any fan-out."""
     return lookup_join(rows, first_per_key(candidates, key, order_by).drop(order_by), key)
@@ -120,9 +131,12 @@ def zip_columns(
 
     Returns `pos` and the two rows as the structs `left` and `right`, so column names cannot clash.
     """
+    sides = {"left": (left, left_order), "right": (right, right_order)}
 
-    def numbered(table: DataFrame, order: Sequence[str], side: str) -> DataFrame:
+    def numbered(side: str) -> DataFrame:
+        table, order = sides[side]
         row = F.struct(*map(column, table.columns)).alias(side)
         return number_rows(table, order, "_pos").select(F.col("_pos").alias("pos"), row)
 
-    return numbered(left, left_order, "left").join(numbered(right, right_order, "right"), "pos", how)
+    numbered_left, numbered_right = map_concurrently(left.sparkSession, numbered, sides)
+    return numbered_left.join(numbered_right, "pos", how)

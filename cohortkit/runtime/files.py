@@ -1,8 +1,10 @@
 """Small-file operations on any file system that Spark can reach: HDFS, object stores or a local disk."""
 
+import contextlib
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -55,6 +57,17 @@ class Files:
         system.deleteOnExit(location)
         return folder
 
+    @contextlib.contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """A new hidden folder in `parent`, to move finished files out of. It is removed after the block."""
+        folder = join_path(parent, unique_name("_staging"))
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is an error, never replaced."""
         system, location = self._locate(target)

@@ -60,5 +60,5 @@ def materialize(table: DataFrame) -> DataFrame:
     """
     spark = table.sparkSession
     folder = scratch_folder(spark, "table")
-    table.write.parquet(folder)
+    table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)

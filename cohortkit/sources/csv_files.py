@@ -33,7 +33,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files whose header lists the schema's columns in order. Other headers and malformed records fail.
 
     Spark cannot split a file if its fields may hold line breaks. So the lines are first checked, in
-    parallel, for a quote that is left open, and only then is each file read by a single task.
+    parallel, for a quote that is left open, and files are read unsplit only if there is one.
     """
     open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
     options = {**_DIALECT, "multiLine": not open_quotes.isEmpty(), "mode": "FAILFAST", "enforceSchema": False}

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortkit.runtime.files import Files, join_path
+from cohortkit.operators.joins import narrowed
+from cohortkit.runtime.files import Files, join_path, unique_name
 from cohortkit.sources.schemas import SCHEMAS
 from cohortkit.streaming.upserts import progress_folder
 
@@ -17,7 +18,7 @@ _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 def read_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """The stored events with their `event_day`, which is null for events without a time."""
-    return spark.read.schema(_STORED_SCHEMA).parquet(folder)
+    return spark.read.schema(_STORED_SCHEMA).parquet(folder).drop("arrival")
 
 
 def append_new_events(batch: DataFrame, folder: str) -> None:
@@ -26,16 +27,23 @@ def append_new_events(batch: DataFrame, folder: str) -> None:
     Copies of an event share its time, so only the days in the batch have to be checked, however late a
     copy is. Running a batch again, even after a partial write, adds just what is missing.
     """
-    spark = batch.sparkSession
+    spark, files = batch.sparkSession, Files(batch.sparkSession)
     events = batch.withColumn("event_day", F.col("event_ts").cast("date"))
     days = events.select(F.coalesce(F.col("event_day").cast("string"), F.lit(_NO_DAY))).distinct().collect()
-    day_folders = list(filter(Files(spark).exists, (join_path(folder, f"event_day={day}") for (day,) in days)))
+    day_folders = list(filter(files.exists, (join_path(folder, f"event_day={day}") for (day,) in days)))
 
     new = events.dropDuplicates(["event_id"])
     if day_folders:
-        new = new.join(spark.read.schema("event_id bigint").parquet(*day_folders), "event_id", "left_anti")
-    # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-    new.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(folder)
+        stored = spark.read.schema("event_id bigint").parquet(*day_folders, recursiveFileLookup=True)
+        new = new.join(narrowed(stored, batch, "event_id"), "event_id", "left_anti")
+
+    # Appending in place could also commit the task files that a killed run left behind.
+    with files.staging_folder(folder) as staging:
+        staged = join_path(staging, "events")
+        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
+        new.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(staged)
+        for day in files.names(staged):
+            files.move(join_path(staged, day), join_path(folder, day, f"arrival={unique_name('batch')}"))
 
 
 def ingest_events(events: DataFrame, folder: str) -> DataStreamWriter:

@@ -17,6 +17,8 @@ from cohortkit.streaming import ingest, upserts
 from cohortkit.streaming.replay import read_inbox
 from tests.support import rows_of
 
+EARLY, LATE = datetime(2020, 1, 1, 23, 59), datetime(2024, 3, 7)
+
 
 class Stop(Exception):
     """Stands for the application dying."""
@@ -132,14 +134,31 @@ def test_events_and_apps_are_paired_whichever_comes_first(spark, awkward_folder,
     assert rows_of(upserts.device_app_totals(table.read())) == [("007", 4, 2, 2)]
 
 
+def events(spark, *rows: tuple):
+    return spark.createDataFrame([(number, "d", time, None, None) for number, time in rows], SCHEMAS["device_events"])
+
+
+def stored_events(spark, folder: Path) -> list[tuple]:
+    return rows_of(ingest.read_event_log(spark, str(folder)).select("event_id", "event_day"))
+
+
 def test_an_event_is_stored_once_under_its_day(spark, tmp_path):
-    def events(*rows):
-        whole_rows = [(number, "d", time, None, None) for number, time in rows]
-        return spark.createDataFrame(whole_rows, SCHEMAS["device_events"])
-
-    early, late = datetime(2020, 1, 1, 23, 59), datetime(2024, 3, 7)
-    ingest.append_new_events(events((1, early), (1, early), (2, None)), str(tmp_path))
-    ingest.append_new_events(events((3, late), (1, early), (2, None), (4, None)), str(tmp_path))
-    stored = ingest.read_event_log(spark, str(tmp_path)).select("event_id", "event_day")
-    assert rows_of(stored) == [(1, early.date()), (2, None), (3, late.date()), (4, None)]
+    ingest.append_new_events(events(spark, (1, EARLY), (1, EARLY), (2, None)), str(tmp_path))
+    ingest.append_new_events(events(spark, (3, LATE), (1, EARLY), (2, None), (4, None)), str(tmp_path))
+    assert stored_events(spark, tmp_path) == [(1, EARLY.date()), (2, None), (3, LATE.date()), (4, None)]
     assert (tmp_path / "event_day=2020-01-01").is_dir()
+
+
+def test_a_batch_of_events_that_was_half_stored_is_completed(spark, tmp_path, monkeypatch):
+    arrived, move = events(spark, (1, EARLY), (2, LATE)), Files.move
+
+    def move_and_stop(files, source, target):
+        move(files, source, target)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Files, "move", move_and_stop)
+        ingest.append_new_events(arrived, str(tmp_path))
+    assert stored_events(spark, tmp_path) == [(1, EARLY.date())]
+    ingest.append_new_events(arrived, str(tmp_path))
+    assert stored_events(spark, tmp_path) == [(1, EARLY.date()), (2, LATE.date())]
