@@ -36,6 +36,7 @@ class _Commit:
 
     version: int
     batch_id: str | None
+    most_rows: int
     key_span: int | None
     n_buckets: int
     buckets: dict[str, str]
@@ -89,12 +90,13 @@ class KeyedTable:
         key = F.col(self._key).cast(self.schema[0].dataType).alias(self._key)
         changes = rows.withColumn(_IS_INCOMING, F.lit(True)).groupBy(key).agg(*self._aggregates()).persist()
         try:
-            n_buckets, outdated = self._plan(previous, changes)
+            most_rows, n_buckets, outdated = self._plan(previous, changes)
             written = self._write_buckets(self._read_buckets(outdated), changes, n_buckets)
         finally:
             changes.unpersist()
         kept = {bucket: data for bucket, data in previous.buckets.items() if bucket not in outdated}
-        self._publish(previous, _Commit(previous.version + 1, batch_id, self._key_span, n_buckets, kept | written))
+        commit = _Commit(previous.version + 1, batch_id, most_rows, self._key_span, n_buckets, kept | written)
+        self._publish(previous, commit)
         return True
 
     def superseded_folders(self) -> list[str]:
@@ -110,16 +112,22 @@ class KeyedTable:
         neighbourhood = F.floor(F.col(self._key) / self._key_span) if self._key_span else F.col(self._key)
         return F.pmod(F.xxhash64(neighbourhood), F.lit(n_buckets)).alias(_BUCKET)
 
-    def _plan(self, previous: _Commit, changes: DataFrame) -> tuple[int, dict[str, str]]:
-        """The number of buckets after the merge, and the stored buckets that have to be rewritten."""
-        most_rows = changes.union(self._read_buckets(previous.buckets)).count()
+    def _plan(self, previous: _Commit, changes: DataFrame) -> tuple[int, int, dict[str, str]]:
+        """A bound on the rows after the merge, the number of buckets, and the stored buckets to rewrite."""
         n_buckets = max(previous.n_buckets, _MIN_BUCKETS)
+        changes_per_bucket = dict(changes.groupBy(self._bucket(n_buckets)).count().collect())
+        n_changes = sum(changes_per_bucket.values())
+        # The bound takes every change for an insert. The stored rows are counted only when that matters.
+        most_rows = previous.most_rows + n_changes
+        if most_rows > n_buckets * self._rows_per_bucket:
+            most_rows = self._read_buckets(previous.buckets).count() + n_changes
         while most_rows > n_buckets * self._rows_per_bucket:
             n_buckets *= 2
+
         if (self._key_span, n_buckets) != (previous.key_span, previous.n_buckets):
-            return n_buckets, previous.buckets
-        touched = {f"{_BUCKET}={number}" for (number,) in changes.select(self._bucket(n_buckets)).distinct().collect()}
-        return n_buckets, {bucket: data for bucket, data in previous.buckets.items() if bucket in touched}
+            return most_rows, n_buckets, previous.buckets
+        touched = {f"{_BUCKET}={number}" for number in changes_per_bucket}
+        return most_rows, n_buckets, {bucket: data for bucket, data in previous.buckets.items() if bucket in touched}
 
     def _write_buckets(self, stored: DataFrame, changes: DataFrame, n_buckets: int) -> dict[str, str]:
         """Write the combined rows to a new data folder, and return the buckets that it holds."""
@@ -139,7 +147,7 @@ class KeyedTable:
         while self._files.exists(self._commit_path(self._known_version + 1)):
             self._known_version += 1
         if self._known_version == 0:
-            return _Commit(version=0, batch_id=None, key_span=None, n_buckets=0, buckets={})
+            return _Commit(version=0, batch_id=None, most_rows=0, key_span=None, n_buckets=0, buckets={})
         return _Commit(**self._files.read_json(self._commit_path(self._known_version)))
 
     def _publish(self, previous: _Commit, commit: _Commit) -> None:
