@@ -53,8 +53,8 @@ def _piece_count(key: str, pieces: Mapping[Any, int]) -> Column:
 def scatter(table: DataFrame, key: str, pieces: Mapping[Any, int], salt: str) -> DataFrame:
     """Add a salt column that deals each hot key's rows out over its pieces.
 
-    The salt hashes a row's content and its input partition. Exact copies therefore spread too,
-    while a task that is run again after an executor is lost sends every row to the same place.
+    The salt hashes a row's content and its input partition. Even exact copies thus stay as spread out as
+    they came, while a task that is run again after an executor is lost sends every row to the same place.
     """
     content = [column(f.name) for f in table.schema if isinstance(f.dataType, _REPRODUCIBLE_TYPES)]
     return table.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *content), _piece_count(key, pieces)))

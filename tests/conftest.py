@@ -35,3 +35,8 @@ def small_folder():
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["tiny_folder", "awkward_folder"])
+def any_folder(request):
+    return request.getfixturevalue(request.param)

@@ -1,5 +1,6 @@
 """The whole jobs, from an input folder to the files of a submission."""
 
+import functools
 import json
 import re
 from pathlib import Path
@@ -10,14 +11,16 @@ import pytest
 from numpy.testing import assert_allclose
 
 from cohortkit import cli, open_dataset
-from cohortkit.jobs import pca_ensemble, select_then_logistic
+from cohortkit.jobs import brand_boosting, pca_ensemble, select_then_logistic
 from cohortkit.plans import submissions
 from cohortkit.plans.device_tables import DEVICE_FEATURES_APPS_SQL
 from cohortkit.sources.dataset import write_dataset
 from cohortkit.sources.submissions import read_submission
-from tests.awkward_tables import CLASSES, write_tables
+from tests.awkward_tables import BIG_ID, CLASSES, write_tables
 from tests.support import run_sql
 
+SMALL_COMPONENT_GRID = dict(zip(pca_ensemble.GRID, ([5, 20], [5, 20], [10.0, 0.1]), strict=True))
+
 
 def ids_of(folder: str, table: str) -> list[str]:
     return sorted(run_sql(folder, f"SELECT device_id FROM {table}")["device_id"].to_pylist())
@@ -70,8 +73,7 @@ def test_the_family_ensemble_reports_its_steps_and_skips_labels_outside_the_temp
 
 
 def test_the_component_ensemble_records_every_candidate(spark, small_folder, tmp_path):
-    smaller_grid = dict(zip(pca_ensemble.GRID, ([5, 20], [5, 20], [10.0, 0.1]), strict=True))
-    result = pca_ensemble.run(spark, small_folder, str(tmp_path), smaller_grid)
+    result = pca_ensemble.run(spark, small_folder, str(tmp_path), SMALL_COMPONENT_GRID)
     assert_valid(read_submission(spark, result.submission_path).toPandas(), small_folder, "submission_template")
     report = json.loads(Path(result.submission_path, "_search.json").read_text())
     losses = [candidate["cv_log_loss"] for candidate in report["candidates"]]
@@ -79,6 +81,18 @@ def test_the_component_ensemble_records_every_candidate(spark, small_folder, tmp
     assert report["best"]["cv_log_loss"] == min(losses) < class_share_loss(small_folder)
 
 
+@pytest.mark.parametrize(
+    "run",
+    [select_then_logistic.run, brand_boosting.run, functools.partial(pca_ensemble.run, grid=SMALL_COMPONENT_GRID)],
+    ids=["select_then_logistic", "brand_boosting", "pca_ensemble"],
+)
+def test_awkward_ids_survive_a_job_and_untrained_classes_get_zero(spark, awkward_folder, tmp_path, run):
+    scored = read_submission(spark, run(spark, awkward_folder, str(tmp_path)).submission_path).toPandas().dropna()
+    assert set(scored.device_id) - {"5"} == {BIG_ID, "both", "NaN", "no phone", 'q"\n,'}
+    assert_allclose(scored[CLASSES].sum(axis=1), 1)
+    assert (scored[["f_27_35", "m_to_26", "m_36_up"]] == 0).all(axis=None)
+
+
 def test_a_job_without_usable_training_devices_says_so(spark, tmp_path):
     folder = write_tables(tmp_path, train_devices=[("1", "F", 20, "not in the template", 1)])
     with pytest.raises(ValueError, match="no training device"):

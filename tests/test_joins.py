@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.features.devices import with_checked_blocks
 from cohortkit.operators.columns import small_table
-from cohortkit.operators.joins import append_features, fanout_join, lookup_join, zip_columns
+from cohortkit.operators.joins import append_features, fanout_join, lookup_join, narrowed, zip_columns
 from cohortkit.runtime.workspace import materialize
 from tests.support import plan_of, rows_of, with_many_partitions, without_broadcasts
 
@@ -52,6 +52,12 @@ def test_a_lookup_of_measured_small_size_is_broadcast_without_salt(spark):
     assert "BroadcastHashJoin" in plan_of(joined) and "salt" not in plan_of(joined)
 
 
+def test_a_large_table_is_narrowed_only_by_a_batch_that_can_be_broadcast(spark):
+    large = spark.range(10**7)
+    assert rows_of(narrowed(large, spark.range(2).union(spark.range(1)), "id")) == [(0,), (1,)]
+    assert narrowed(large, large, "id") is large
+
+
 def test_a_block_with_clashing_names_needs_suffixes(spark):
     table = small_table(spark, [(1, "a"), (2, "b")], "n int, id string")
     block = small_table(spark, [("a", 10)], "id string, n int")

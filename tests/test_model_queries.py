@@ -36,16 +36,19 @@ def by_device(result: pd.DataFrame, values: str = "probability") -> pd.DataFrame
     return result.pivot(index="device_id", columns="class_name", values=values)
 
 
-def mean_loss(probabilities: np.ndarray, labels: pd.Series) -> float:
-    return -np.log(np.maximum(probabilities[pd.get_dummies(labels).to_numpy()], 1e-15)).mean()
+def mean_loss(probabilities: np.ndarray, classes: list[str], labels: pd.Series) -> float:
+    own = (probabilities * (labels.to_numpy()[:, None] == np.array(classes))).sum(axis=1)
+    return -np.log(np.maximum(own, 1e-15)).mean()
 
 
-def test_each_fold_is_scored_by_the_logistic_optimum_of_the_other(spark, tiny_folder):
-    devices, found = known_devices(tiny_folder), models.logistic_regression(spark, tiny_folder).toPandas()
+def test_each_fold_is_scored_by_the_logistic_optimum_of_the_other(spark, any_folder):
+    devices, found = known_devices(any_folder), models.logistic_regression(spark, any_folder).toPandas()
     for fold in (0, 1):
-        solutions = optimum(devices[devices.fold == 1 - fold], "logistic")
-        expected = brute_force.rescaled_sigmoids(codes(devices[devices.fold == fold]), solutions)
-        assert_allclose(by_device(found[found.fold == fold]), expected, atol=1e-7)
+        training, held_out = devices[devices.fold == 1 - fold], devices[devices.fold == fold]
+        expected = brute_force.rescaled_sigmoids(codes(held_out), optimum(training, "logistic"))
+        probabilities, trained = by_device(found[found.fold == fold]), sorted(set(training.demo_group))
+        assert_allclose(probabilities[trained], expected, atol=1e-7)
+        assert (probabilities.drop(columns=trained) == 0).all(axis=None)
 
 
 def test_support_vector_scores_and_predictions(spark, awkward_folder):
@@ -65,17 +68,18 @@ def test_the_stored_model_scores_alike_in_batch_and_in_a_stream(spark, awkward_f
     assert_allclose(by_device(streamed), expected[devices.is_test], atol=1e-7)
 
 
-def test_grid_search_scores_are_those_of_dense_one_hot_fits(spark, tiny_folder):
-    train = known_devices(tiny_folder).dropna(subset="demo_group")
+def test_grid_search_scores_are_those_of_dense_one_hot_fits(spark, any_folder):
+    train = known_devices(any_folder).dropna(subset="demo_group")
 
     def loss(fitted_on: pd.DataFrame, scored: pd.DataFrame, feature: str, c: float) -> float:
         values = sorted(set(fitted_on[feature]) - {-1})
         inputs, new_inputs = ((rows[[feature]].to_numpy() == values).astype(float) for rows in (fitted_on, scored))
         solutions = brute_force.one_vs_rest(inputs, fitted_on.demo_group.to_numpy(), "logistic", c)
-        return mean_loss(brute_force.rescaled_sigmoids(new_inputs, solutions), scored.demo_group)
+        classes = sorted(set(fitted_on.demo_group))
+        return mean_loss(brute_force.rescaled_sigmoids(new_inputs, solutions), classes, scored.demo_group)
 
     folds = [train[train.fold == number] for number in (0, 1)]
-    found = models.grid_search_cv(spark, tiny_folder).collect()
+    found = models.grid_search_cv(spark, any_folder).collect()
     assert len(found) == 6
     for row in found:
         losses = [loss(*pair, row.feature, row.c) for pair in (folds[::-1], folds)]
@@ -103,7 +107,8 @@ def test_held_out_predictions_beat_the_class_shares(spark, small_folder, query,
     assert_allclose(probabilities.sum(axis=1), 1)
     assert (probabilities.idxmax(axis=1) == train.demo_group).mean() > 1.3 * shares.max()
     if loss_ratio:
-        assert mean_loss(probabilities.to_numpy(), train.demo_group) < loss_ratio * -(shares * np.log(shares)).sum()
+        loss = mean_loss(probabilities.to_numpy(), list(probabilities.columns), train.demo_group)
+        assert loss < loss_ratio * -(shares * np.log(shares)).sum()
 
 
 @pytest.mark.parametrize(
@@ -122,6 +127,13 @@ def test_each_feature_family_is_worth_something(spark, small_folder):
     assert found.cv_log_loss["phone_events_labels"] < found.cv_log_loss["phone"] < found.cv_log_loss["none"]
 
 
+def test_devices_without_phone_or_events_count_in_every_feature_set(spark, awkward_folder):
+    found = models.feature_family_comparison(spark, awkward_folder).toPandas().set_index("feature_set")
+    baselines = run_sql(awkward_folder, models.BRAND_MODEL_BASELINES_SQL).to_pandas().set_index("baseline")
+    assert list(found.n_devices) == [11] * 4 and np.isfinite(found.cv_log_loss).all()
+    assert found.cv_log_loss["none"] == pytest.approx(baselines.log_loss["prior"])
+
+
 def test_the_best_model_report_gives_all_settings_of_the_winner(spark, small_folder):
     report = models.best_model_report(spark, small_folder).collect()
     baselines = run_sql(small_folder, models.BRAND_MODEL_BASELINES_SQL).to_pandas().set_index("baseline")

@@ -35,18 +35,18 @@ def assert_leading_components(components, matrix: np.ndarray, k: int, tolerance:
     assert_allclose(loadings, axes[:k], atol=tolerance)
 
 
-def test_both_splits_are_projected_on_the_training_axes(spark, tiny_folder):
-    devices = device_features(tiny_folder)[DEVICE_FEATURES]
+def test_both_splits_are_projected_on_the_training_axes(spark, any_folder):
+    devices = device_features(any_folder)[DEVICE_FEATURES]
     train = devices.loc["train"].to_numpy()
     expected = (devices.to_numpy() - train.mean(axis=0)) @ brute_force.principal_axes(train)[1].T
-    projected = reductions.pca(spark, tiny_folder).toPandas().set_index(["split", "device_id"]).sort_index()
+    projected = reductions.pca(spark, any_folder).toPandas().set_index(["split", "device_id"]).sort_index()
     assert_allclose(projected, expected, atol=1e-6)
 
 
-def test_label_components_equal_those_of_the_dense_matrix(spark, tiny_folder):
-    ones = run_sql(tiny_folder, DEVICE_LABEL_BAG_SQL).to_pandas()
+def test_label_components_equal_those_of_the_dense_matrix(spark, any_folder):
+    ones = run_sql(any_folder, DEVICE_LABEL_BAG_SQL).to_pandas()
     matrix = pd.crosstab(ones.device_id, ones.label_id).to_numpy(float)
-    assert_leading_components(reductions.label_bag_pca(spark, tiny_folder), matrix, k=10, tolerance=1e-7)
+    assert_leading_components(reductions.label_bag_pca(spark, any_folder), matrix, k=10, tolerance=1e-7)
 
 
 def test_a_matrix_wider_than_the_trial_axes_is_solved_by_iteration(spark, monkeypatch):
@@ -92,17 +92,17 @@ def test_selection_keeps_the_signal_and_drops_the_constant(spark, classifier):
     assert "constant" not in selection.selected
 
 
-def test_tree_importances_are_shares_and_decide_the_selection(spark, tiny_folder):
-    found = reductions.select_by_importance(spark, tiny_folder).toPandas()
+def test_tree_importances_are_shares_and_decide_the_selection(spark, any_folder):
+    found = reductions.select_by_importance(spark, any_folder).toPandas()
     assert list(found.feature) == DEVICE_FEATURES * 2
     assert_allclose(found.groupby("model").importance.sum()[["boosting", "forest"]], 1)
     assert list(found.selected) == list(found.importance >= 0.25)
 
 
-def test_coefficient_importances_are_those_of_the_optimum(spark, tiny_folder):
-    train = device_features(tiny_folder).loc["train"]
+def test_coefficient_importances_are_those_of_the_optimum(spark, any_folder):
+    train = device_features(any_folder).loc["train"]
     solutions = brute_force.one_vs_rest(train[DEVICE_FEATURES].to_numpy(), train.label.to_numpy(), "squared hinge")
     expected = np.abs(solutions[:, :-1]).sum(axis=0)
-    found = reductions.select_by_coefficient(spark, tiny_folder).toPandas()
+    found = reductions.select_by_coefficient(spark, any_folder).toPandas()
     assert_allclose(found.importance, expected, rtol=1e-6)
     assert list(found.selected) == list(expected >= expected.mean())
