@@ -11,7 +11,7 @@ import math
 import pickle
 import sys
 from collections.abc import Callable, Iterator
-from typing import Any, Protocol, TypeVar
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -55,41 +55,7 @@ def _add(left: Any, right: Any) -> Any:
     return left + right
 
 
-class Blocks(Protocol):
-    """What a solver can do with the training data."""
-
-    def total(self, summarize: Callable[[Any], Any]) -> Any:
-        """One pass: the sum of `summarize(block)`, which is an array or nested lists of arrays."""
-
-    def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace every block by `change(block)`."""
-
-
-def run_solver(
-    table: DataFrame, to_block: Callable[[pa.RecordBatch], Any], solver: Callable[[Blocks], Result]
-) -> Result:
-    """Turn each Arrow batch of a non-empty table into a block, and let the solver pass over the blocks.
-
-    The rows are spread evenly over one task per `ROWS_PER_TASK`, and each pass is a Spark job. A table
-    within that size needs no exchange between passes, so all its passes are one job.
-    """
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.record_batch({"block": [pickle.dumps(to_block(batch))]})
-
-    # Adaptive execution sizes partitions by their bytes, which says little about the work of many passes.
-    rows = materialize(table)
-    n_tasks = min(math.ceil(rows.count() / ROWS_PER_TASK), shuffle_width(table.sparkSession))
-    blocks = rows.repartition(n_tasks).mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
-    if n_tasks == 1:
-        return blocks.mapPartitions(lambda own: [solver(_PartitionBlocks(list(own)))]).collect()[0]
-    with contextlib.closing(_ClusterBlocks(table.sparkSession, blocks)) as cached:
-        return solver(cached)
-
-
-class _ClusterBlocks:
+class Blocks:
     """Cached blocks that spill to disk, and are rebuilt from lineage and checkpoints if an executor is lost."""
 
     def __init__(self, spark: SparkSession, blocks: RDD):
@@ -100,12 +66,14 @@ class _ClusterBlocks:
         self._n_updates = 0
 
     def total(self, summarize: Callable[[Any], Any]) -> Any:
+        """One pass: the sum of `summarize(block)`, which is an array or nested lists of arrays."""
         summaries = self._blocks.map(summarize)
-        result = summaries.reduce(_add) if self._levels == 1 else summaries.treeReduce(_add, self._levels)
+        result = summaries.reduce(_add) if self._levels <= 1 else summaries.treeReduce(_add, self._levels)
         self._release_outdated()
         return result
 
     def update(self, change: Callable[[Any], Any]) -> None:
+        """Replace every block by `change(block)`."""
         # The new blocks are computed by the next pass, so the old ones stay cached until then.
         self._outdated.append(self._blocks)
         self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
@@ -115,6 +83,7 @@ class _ClusterBlocks:
             self._blocks.checkpoint()
 
     def close(self) -> None:
+        """Release the cached blocks."""
         self._outdated.append(self._blocks)
         self._release_outdated()
 
@@ -123,14 +92,22 @@ class _ClusterBlocks:
             self._outdated.pop().unpersist()
 
 
-class _PartitionBlocks:
-    """The blocks of one partition, as seen from the task that holds them."""
+def run_solver(
+    table: DataFrame, to_block: Callable[[pa.RecordBatch], Any], solver: Callable[[Blocks], Result]
+) -> Result:
+    """Turn each Arrow batch of a non-empty table into a block, and let the solver pass over the blocks.
 
-    def __init__(self, blocks: list):
-        self._blocks = blocks
+    The rows are spread evenly over one task per `ROWS_PER_TASK`, and each pass is a Spark job.
+    """
 
-    def total(self, summarize: Callable[[Any], Any]) -> Any:
-        return functools.reduce(_add, map(summarize, self._blocks))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.record_batch({"block": [pickle.dumps(to_block(batch))]})
 
-    def update(self, change: Callable[[Any], Any]) -> None:
-        self._blocks = list(map(change, self._blocks))
+    # Adaptive execution sizes partitions by their bytes, which says little about the work of many passes.
+    rows = materialize(table)
+    n_tasks = min(math.ceil(rows.count() / ROWS_PER_TASK), shuffle_width(table.sparkSession))
+    blocks = rows.repartition(n_tasks).mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
+    with contextlib.closing(Blocks(table.sparkSession, blocks)) as cached:
+        return solver(cached)

@@ -25,12 +25,29 @@ def number_rows(table: DataFrame, order_by: Sequence[Column | str], name: str =
     numbered by its own task, and the sizes of the earlier ranges are added. The sorted table is
     stored first, so the positions stay the same however often the result is used.
     """
-    ranges = materialize(table.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
-    range_index = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(ranges.groupBy(range_index).count().collect())
-    starts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    range_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[range_index]
-    return ranges.withColumn(name, range_start + place_in_partition(F.col(name)))
+    ranges = _sorted_ranges(table, order_by, name)
+    return ranges.withColumn(name, _total_of_earlier_ranges(ranges, name, F.lit(1)) + place_in_partition(F.col(name)))
+
+
+def running_total(table: DataFrame, order_by: Sequence[Column | str], summed: str, name: str) -> DataFrame:
+    """Add the sum of an integer column over the rows up to and including each, computed like `number_rows`."""
+    ranges = _sorted_ranges(table, order_by, name)
+    within_range = F.sum(column(summed)).over(Window.partitionBy(_range_index(name)).orderBy(name))
+    return ranges.withColumn(name, _total_of_earlier_ranges(ranges, name, column(summed)) + within_range)
+
+
+def _sorted_ranges(table: DataFrame, order_by: Sequence[Column | str], row_id: str) -> DataFrame:
+    return materialize(table.orderBy(*order_by).withColumn(row_id, F.monotonically_increasing_id()))
+
+
+def _range_index(row_id: str) -> Column:
+    return F.shiftright(row_id, _PLACE_BITS).cast("int")
+
+
+def _total_of_earlier_ranges(ranges: DataFrame, row_id: str, value: Column) -> Column:
+    totals = dict(ranges.groupBy(_range_index(row_id)).agg(F.sum(value)).collect())
+    starts = itertools.accumulate((totals.get(index) or 0 for index in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[_range_index(row_id)]
 
 
 def head(table: DataFrame, order_by: Sequence[Column | str], n: int = 5, name: str = "pos") -> DataFrame:

@@ -6,8 +6,9 @@ from numpy.testing import assert_allclose
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from cohortkit.ml import blocks
-from cohortkit.ml.boosting import BoostingClassifier, bin_edges
+from cohortkit.ml import blocks, forest, gini_trees
+from cohortkit.ml.binning import bin_edges
+from cohortkit.ml.boosting import BoostingClassifier
 from cohortkit.ml.forest import ForestClassifier
 from cohortkit.ml.indicators import IndicatorClassifier
 from cohortkit.ml.linear import LogisticClassifier, LogisticModel, SupportVectorClassifier
@@ -92,16 +93,18 @@ def test_one_hot_logistic_regression_equals_the_dense_fit(spark, any_partitionin
 
 
 def test_boosting_equals_the_textbook_algorithm(table, any_partitioning):
-    classifier = BoostingClassifier(n_rounds=12, learning_rate=0.3, min_leaf=11, overlap_rounds=False)
+    classifier = BoostingClassifier(n_rounds=12, learning_rate=0.3, min_leaf=11)
     expected = brute_force.boosted_probabilities(FEATURES, LABELS, n_rounds=12, rate=0.3, depth=3, min_leaf=11)
     assert_allclose(in_row_order(classifier.fit(table).transform(table)), expected, atol=1e-9)
 
 
-def test_overlapped_boosting_is_as_accurate_as_the_textbook_algorithm(spark, table):
-    variants = [BoostingClassifier(n_rounds=30, min_leaf=10, overlap_rounds=overlap) for overlap in (True, False)]
-    overlapped, textbook = (held_out_loss(spark, model) for model in fit_all(variants, table))
-    assert overlapped == pytest.approx(textbook, rel=0.02)
-    assert overlapped < 0.75 * held_out_loss(spark, ClassShares().fit(table))
+@pytest.mark.parametrize("classifier", [BoostingClassifier(n_rounds=10), ForestClassifier()], ids=["boosting", "forest"])
+def test_trees_tell_two_neighbouring_rare_codes_apart_among_thousands(spark, classifier):
+    code = F.when(F.col("id") < 24_000, F.col("id") % 3_000).otherwise(F.col("id") % 1_000).alias("code")
+    table = spark.range(60_000).select(F.col("id").alias("device_id"), code)
+    table = table.withColumn("label", F.when(F.col("code") == 2_345, "rare").otherwise("usual"))
+    probabilities = in_row_order(classifier.fit(table).transform(table.where("device_id BETWEEN 2344 AND 2346")))
+    assert_allclose(probabilities[:, 0], [0, 1, 0], atol=0.01)
 
 
 def test_boosting_through_checkpoints_and_several_levels_of_sums_changes_nothing(spark, table, monkeypatch):
@@ -127,17 +130,56 @@ def test_variants_fitted_jointly_equal_those_fitted_alone(table, variants):
 
 
 def test_bin_edges_keep_frequent_values_and_ignore_the_layout(spark):
-    table = spark.range(9_000).select(F.when(F.col("id") < 3_000, -1).otherwise(F.col("id")).alias("x"))
-    [edges], [again] = (bin_edges(rows, ["x"], 32) for rows in (table, table.repartition(3)))
-    assert len(edges) == 31 and edges[0] == -1 and list(edges) == list(again)
+    code = F.when(F.col("id") < 3_000, 6_000).otherwise(F.col("id"))
+    table = spark.range(9_000).select((code / 2).alias("x"), code.alias("code"), (F.col("id") / 1).alias("y"))
+    found, again = (bin_edges(rows, table.columns, 6) for rows in (table, table.repartition(3)))
+    assert list(found[0]) == [2_249.5, 2_999.5, np.nextafter(3_000, 0), 3_000, 3_749.5, 4_499.5]
+    assert list(found[1]) == list(range(3_000, 9_000)) and list(found[2]) == list(range(1_499, 9_000, 1_500))
+    assert all(map(np.array_equal, found, again))
+
+
+def test_a_forest_separates_six_devices_among_a_million(spark):
+    is_rare = F.col("id") < 6
+    table = spark.range(1_000_000).select(
+        F.col("id").alias("device_id"),
+        F.when(is_rare, "rare").otherwise(F.concat(F.lit("usual "), F.pmod(F.hash("id"), F.lit(2)))).alias("label"),
+        F.when(is_rare, 501).otherwise(F.col("id") % 500 * 2).alias("code"),
+    )
+    assert in_row_order(ForestClassifier().fit(table).transform(table.where("device_id < 6"))).tolist() == [[1, 0, 0]] * 6
+
+
+def test_a_forest_is_the_same_however_much_of_it_is_split_from_histograms(table, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_BLOCK", 50)
+    in_tasks = ForestClassifier(n_trees=4).fit(table.where("row_ord < 200"))
+    monkeypatch.setattr(forest, "ROWS_PER_BRANCH", 40)
+    from_histograms = ForestClassifier(n_trees=4).fit(table.where("row_ord < 200"))
+    assert all(crown.shape[1] > 3 for crown in from_histograms.crowns)
+    assert_allclose(from_histograms.gains, in_tasks.gains)
+    assert_allclose(in_row_order(from_histograms.transform(table)), in_row_order(in_tasks.transform(table)))
+
+
+def test_a_branch_takes_the_best_gini_split_and_grows_until_its_leaves_are_pure():
+    bins, counts = FEATURES[:, :1].T.astype(int) + 4, (LABELS == np.unique(LABELS)[:, None]).astype(float)
+
+    def impurity(rows: np.ndarray) -> float:
+        return rows.sum() * (1 - (counts[:, rows].mean(axis=1) ** 2).sum())
+
+    left_over = {cut: impurity(bins[0] <= cut) + impurity(bins[0] > cut) for cut in np.unique(bins)[:-1]}
+    stump, _, [gain] = gini_trees.grow(bins, counts, key=0, levels=1)
+    assert stump.cut[0] == min(left_over, key=left_over.get)
+    assert gain == pytest.approx(impurity(bins[0] >= 0) - min(left_over.values()))
+
+    bins = np.vstack([bins, 0 * bins, 0 * bins, np.arange(len(LABELS))])
+    tree, totals, _ = gini_trees.grow(bins, counts, key=0, levels=np.inf)
+    assert ((totals[tree.leaves_of(bins)] > 0) == counts.T).all()
 
 
 def test_a_forest_learns_its_training_rows_whatever_their_layout(table):
-    forest = ForestClassifier()
-    probabilities = in_row_order(forest.fit(table).transform(table))
+    classifier = ForestClassifier()
+    probabilities = in_row_order(classifier.fit(table).transform(table))
     assert_allclose(probabilities.sum(axis=1), 1)
     assert (np.array(["B", "a", "é"])[probabilities.argmax(axis=1)] == LABELS).mean() > 0.85
-    assert_allclose(in_row_order(forest.fit(table.repartition(5)).transform(table)), probabilities)
+    assert_allclose(in_row_order(classifier.fit(table.repartition(5)).transform(table)), probabilities)
 
 
 @pytest.mark.parametrize(

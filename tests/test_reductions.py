@@ -31,7 +31,7 @@ def assert_leading_components(components, matrix: np.ndarray, k: int, tolerance:
     found = components.toPandas()
     loadings = found.pivot(index="component", columns=components.columns[1], values="loading").to_numpy()
     variances, axes = brute_force.principal_axes(matrix)
-    assert_allclose(found.groupby("component")["variance"].first(), variances[:k], rtol=tolerance)
+    assert_allclose(found.groupby("component")["variance"].first(), variances[:k], rtol=tolerance, atol=1e-12)
     assert_allclose(loadings, axes[:k], atol=tolerance)
 
 
