@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.arithmetic import is_set, total
 from cohortkit.operators.joins import fanout_join, lookup_join, measured
+from cohortkit.operators.skew import expect_joins
 from cohortkit.runtime.workspace import materialize
 from cohortkit.sources.dataset import Dataset
 
@@ -65,6 +66,7 @@ def entries_with_event_counts(data: Dataset) -> DataFrame:
     This equals `windows.window_count_masked` on the entries, but counts and attaches the totals before
     the labels multiply the rows.
     """
+    expect_joins(data.app_events, "app_id", "event_id")
     totals = event_app_counts(data.app_events, labels_per_app(data)).select("event_id", *FLAGGED_COUNTS)
     counted = lookup_join(data.app_events, totals, "event_id")
     labels = measured(categorised_labels(data).drop("category"))
@@ -130,9 +132,13 @@ def distinct_app_labels(data: Dataset) -> DataFrame:
     return measured(labelled.groupBy("app_id", "label_id").agg(F.count("*").alias("label_rows")))
 
 
-def event_label_bag(data: Dataset) -> DataFrame:
-    """Per event and label, the number `n` of its apps' label rows: summed one-hot labels in sparse form."""
-    pairs = fanout_join(listed_apps(data), distinct_app_labels(data), "app_id", "inner")
+def event_label_bag(data: Dataset, labels: DataFrame | None = None) -> DataFrame:
+    """Per event and label, the number `n` of its apps' label rows: summed one-hot labels in sparse form.
+
+    `labels` is the result of `distinct_app_labels`, if the caller has it already.
+    """
+    labels = distinct_app_labels(data) if labels is None else labels
+    pairs = fanout_join(listed_apps(data), labels, "app_id", "inner", skew_from=data.app_events)
     return pairs.groupBy("event_id", "label_id").agg(F.sum("label_rows").alias("n"))
 
 
@@ -153,15 +159,15 @@ def device_apps(data: Dataset, devices: DataFrame | None = None) -> DataFrame:
     if devices is not None:
         senders = lookup_join(senders, devices, "device_id", "inner", skew_from=data.device_events)
         kept = devices.columns
-    pairs = lookup_join(listed_apps(data), senders, "event_id", "inner")
+    pairs = lookup_join(listed_apps(data), senders, "event_id", "inner", skew_from=data.app_events)
     return materialize(pairs.groupBy(*kept, "app_id").agg(F.sum("copies").alias("n")))
 
 
-def device_labels(data: Dataset, apps: DataFrame) -> DataFrame:
+def device_labels(data: Dataset, apps: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Turn the result of `device_apps` into one row per device and label, with `n` and its distinct `n_apps`."""
     kept = [name for name in apps.columns if name not in ("app_id", "n")]
     return (
-        fanout_join(apps, distinct_app_labels(data), "app_id", "inner")
+        fanout_join(apps, distinct_app_labels(data) if labels is None else labels, "app_id", "inner")
         .groupBy(*kept, "label_id")
         .agg(F.sum(F.col("n") * F.col("label_rows")).alias("n"), F.count("*").alias("n_apps"))
     )
@@ -173,11 +179,12 @@ def device_label_bag(data: Dataset) -> DataFrame:
     Each distinct count comes from the table that is already distinct in that respect, which avoids
     expanding the three-way join once per count.
     """
-    senders = event_senders(data.device_events).select("event_id", "device_id")
+    expect_joins(data.app_events, "app_id", "event_id")
+    senders, labels = event_senders(data.device_events).select("event_id", "device_id"), distinct_app_labels(data)
     events = (
-        lookup_join(event_label_bag(data).drop("n"), senders, "event_id", "inner", skew_from=data.app_events)
+        lookup_join(event_label_bag(data, labels).drop("n"), senders, "event_id", "inner", skew_from=data.app_events)
         .groupBy("device_id", "label_id")
         .agg(F.count("*").alias("n_events"))
     )
-    bag = device_labels(data, device_apps(data)).join(events, ["device_id", "label_id"])
+    bag = device_labels(data, device_apps(data), labels).join(events, ["device_id", "label_id"])
     return bag.select("device_id", "label_id", "n", "n_events", "n_apps")

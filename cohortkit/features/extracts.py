@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.features.apps import categorised_labels
-from cohortkit.operators.columns import drop_columns, stack_tables, union_all
+from cohortkit.operators.columns import drop_columns, select_columns, stack_tables
 from cohortkit.operators.joins import fanout_join, lookup_join, measured
 from cohortkit.operators.sampling import sample_rows
+from cohortkit.operators.skew import expect_joins
 from cohortkit.runtime.concurrency import map_concurrently
 from cohortkit.runtime.workspace import materialize
 from cohortkit.sources.dataset import Dataset
-from cohortkit.sources.schemas import DEVICE_LISTS
+from cohortkit.sources.schemas import DEVICE_LISTS, TEMPLATE
 
 LINKED_TABLES = (*DEVICE_LISTS, "device_brands", "device_events", "app_events")
 
@@ -22,15 +23,16 @@ def denormalize(data: Dataset) -> DataFrame:
     joins are made first, which leaves three for the growing table.
     """
     devices = stack_tables({"train": data.train_devices, "test": data.test_devices}, "split").drop("row_ord")
-    flat = fanout_join(devices, data.device_brands.drop("row_ord"), "device_id")
-    flat = fanout_join(flat, data.device_events, "device_id", skew_from=data.device_brands)
+    phones = data.device_brands.drop("row_ord")
+    flat = fanout_join(fanout_join(devices, phones, "device_id"), data.device_events, "device_id", skew_from=phones)
     with_events = materialize(flat.drop("device_id"))
+    expect_joins(data.app_events, "event_id", "app_id")
     flat = fanout_join(with_events, data.app_events, "event_id")
 
     # Measuring the app ids of `flat` would run its join twice. They are those of the app rows, and a null
-    # for each event without apps, of which there are at most as many as events.
-    app_ids = union_all([data.app_events.select("app_id"), with_events.select()])
-    flat = fanout_join(flat, measured(categorised_labels(data).drop("label_id")), "app_id", skew_from=app_ids)
+    # for each event without apps.
+    labels = measured(categorised_labels(data).drop("label_id"))
+    flat = fanout_join(flat, labels, "app_id", skew_from=data.app_events, many_nulls=True)
     return drop_columns(flat, ["event_id", "app_id"])
 
 
@@ -45,16 +47,25 @@ def draw_devices(data: Dataset, n: int, seed: int) -> DataFrame:
 
 
 def restrict_to_devices(data: Dataset, drawn: DataFrame) -> Dataset:
-    """The `LINKED_TABLES`, reduced to the drawn devices with all their rows, so that the joins still match."""
-
-    def rows_of(table: DataFrame, source: DataFrame, key: str) -> DataFrame:
-        return lookup_join(table, source.select(key).distinct(), key, "inner").select(*table.columns)
-
-    events = materialize(rows_of(data.device_events, drawn, "device_id"))
-    return Dataset.of(
-        train_devices=rows_of(data.train_devices, drawn.where(F.col("split") == "train"), "device_id"),
-        test_devices=rows_of(data.test_devices, drawn.where(F.col("split") == "test"), "device_id"),
-        device_brands=rows_of(data.device_brands, drawn, "device_id"),
-        device_events=events,
-        app_events=rows_of(data.app_events, events, "event_id"),
-    )
+    """The data set reduced to the drawn devices with all their rows, so that the joins still match.
+
+    Besides the `LINKED_TABLES` it has the labels of their apps, all categories and their template rows, which is
+    all that a job needs. A table is read only when it is asked for.
+    """
+
+    def keys_for(name: str) -> DataFrame:
+        if name == "app_events":
+            return sample.device_events.select("event_id")
+        if name == "app_labels":
+            return sample.app_events.select("app_id")
+        splits = {"train_devices": ["train"], "test_devices": ["test"], TEMPLATE: ["test"]}.get(name, ["train", "test"])
+        return drawn.where(F.col("split").isin(splits)).select("device_id")
+
+    def reduced(name: str) -> DataFrame:
+        if name == "label_categories":
+            return data[name]
+        keys = keys_for(name).distinct()
+        return materialize(select_columns(lookup_join(data[name], keys, *keys.columns, "inner"), data[name].columns))
+
+    sample = Dataset(reduced)
+    return sample

@@ -17,6 +17,7 @@ from cohortkit.operators.aggregates import first_per_key
 from cohortkit.operators.ordering import number_rows
 from cohortkit.operators.skew import fits_broadcast, hot_keys, replicate, scatter
 from cohortkit.runtime.concurrency import map_concurrently
+from cohortkit.runtime.session import shuffle_width
 from cohortkit.runtime.workspace import materialize
 
 JoinKind = Literal["left", "inner"]
@@ -48,13 +49,24 @@ def lookup_join(
 
 
 def fanout_join(
-    left: DataFrame, right: DataFrame, key: str, how: JoinKind = "left", skew_from: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: JoinKind = "left",
+    skew_from: DataFrame | None = None,
+    many_nulls: bool = False,
 ) -> DataFrame:
-    """Join one-to-many or many-to-many, with hot keys on either side. `skew_from` stands in for `left`."""
+    """Join one-to-many or many-to-many, with hot keys on either side.
+
+    `skew_from` stands in for `left`. With `many_nulls`, the null keys of `left` are spread whatever it shows.
+    """
     if fits_broadcast(right):
         return left.join(right, key, how)
-    right = right.where(column(key).isNotNull())
     left_hot, right_hot = hot_keys(left if skew_from is None else skew_from, key), hot_keys(right, key)
+    right = right.where(column(key).isNotNull())
+    right_hot.pop(None, None)
+    if many_nulls:
+        left_hot[None] = 2 * shuffle_width(left.sparkSession)
     # A key that is hot on both sides is cut into a grid, whose cells multiply.
     for value in left_hot.keys() & right_hot.keys():
         left_hot[value] = math.ceil(math.sqrt(left_hot[value]))

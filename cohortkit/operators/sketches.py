@@ -55,20 +55,36 @@ def frequent_values(table: DataFrame, name: str, min_share: float, count_null: b
     `min_share`. No value that reaches the share is missed and none below half of it is returned,
     so there are at most 2 / `min_share` rows.
     """
+    values = table.select(column(name))
+    counted = values if count_null else values.where(column(name).isNotNull())
+    return frequent_values_of_each(counted, [name], min_share).select(F.inline(column(name)))
+
+
+def frequent_values_of_each(table: DataFrame, names: Sequence[str], min_share: float) -> DataFrame:
+    """One row with the `frequent_values` of each named column as an array, nulls counted; none for an empty table."""
     most_values = math.ceil(2 / min_share)
     counters = math.ceil(5 * _FREQUENT_ITEMS_ERROR_FACTOR / min_share)
-    values = table.select(column(name).alias("value"))
-    sketch = F.expr(f"approx_top_k_accumulate(value, {counters})")
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_values})")
+    aliases = [f"value_{place}" for place in range(len(names))]
+    sketches = (F.expr(f"approx_top_k_accumulate({alias}, {counters}) AS {alias}") for alias in aliases)
+    tops = (
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({alias}, {counters}), {most_values}) AS {alias}")
+        for alias in aliases
+    )
+
+    def frequent(top: str) -> Column:
+        def described(item: Column) -> Column:
+            share = item["count"] / F.col("n_rows")
+            return F.struct(item["item"].alias("value"), item["count"].alias("approx_rows"), share.alias("share"))
+
+        return F.filter(F.transform(top, described), lambda item: item["share"] >= 0.75 * min_share)
+
     return (
-        _merge_groups(values if count_null else values.where(F.col("value").isNotNull()))
-        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        _merge_groups(table.select(*map(column, names)).toDF(*aliases))
+        .agg(*sketches, F.count("*").alias("n_rows"))
         # Combining no sketches at all is an error; with a grouping key, an empty table gives no rows instead.
         .groupBy(F.lit("all"))
-        .agg(top.alias("top"), F.sum("n_rows").alias("n_rows"))
-        .select(F.inline("top").alias("value", "approx_rows"), "n_rows")
-        .select("value", "approx_rows", (F.col("approx_rows") / F.col("n_rows")).alias("share"))
-        .where(F.col("share") >= 0.75 * min_share)
+        .agg(*tops, F.sum("n_rows").alias("n_rows"))
+        .select(*(frequent(alias).alias(name) for alias, name in zip(aliases, names)))
     )
 
 

@@ -4,20 +4,28 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions.names import column
-from cohortkit.operators.sketches import frequent_values
+from cohortkit.operators.ordering import place_in_partition
+from cohortkit.operators.sketches import frequent_values_of_each
 from cohortkit.runtime.session import shuffle_width
 
 # Keys rarer than this are left to adaptive execution, which bounds the hot list at 2 / share entries.
 MIN_HOT_SHARE = 0.0005
 
+# Pieces land on tasks at random. Cutting this much finer than needed evens out those that land together.
+_FINENESS = 8
+
 _REPRODUCIBLE_TYPES = (T.IntegralType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
+# The hot keys of each table by column, for as long as the table is in use. None marks a column yet to be measured.
+_measurements: WeakKeyDictionary[DataFrame, dict[str, dict | None]] = WeakKeyDictionary()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -28,15 +36,23 @@ def fits_broadcast(table: DataFrame) -> bool:
 def hot_keys(table: DataFrame, key: str) -> dict[Any, int]:
     """The keys with over half a task's fair share of the rows, each with the number of pieces it needs.
 
-    This scans the key column once and shuffles only sketches. Null may be one of the keys.
+    The first call for a table scans its key columns and shuffles only sketches. Null may be one of the keys.
     """
-    piece_share = 0.5 / shuffle_width(table.sparkSession)
-    frequent = frequent_values(table, key, max(piece_share, MIN_HOT_SHARE), count_null=True).collect()
-    return {
-        row.value: 2 ** math.ceil(math.log2(row.share / piece_share))
-        for row in frequent
-        if row.share > piece_share
-    }
+    known = _measurements.setdefault(table, {})
+    if known.get(key) is None:
+        names = list(dict.fromkeys([key, *(name for name, pieces in list(known.items()) if pieces is None)]))
+        piece_share = 0.5 / shuffle_width(table.sparkSession)
+        found = frequent_values_of_each(table, names, max(piece_share, MIN_HOT_SHARE)).collect()
+        for name in names:
+            needs = {item.value: item.share / piece_share for row in found for item in row[name]}
+            known[name] = {value: _FINENESS << math.ceil(math.log2(n)) for value, n in needs.items() if n > 1}
+    return dict(known[key])
+
+
+def expect_joins(table: DataFrame, *keys: str) -> None:
+    """Announce joins on several keys of a table, so that one scan measures them all if any of them needs it."""
+    for key in keys:
+        _measurements.setdefault(table, {}).setdefault(key, None)
 
 
 def _piece_count(key: str, pieces: Mapping[Any, int]) -> Column:
@@ -53,11 +69,25 @@ def _piece_count(key: str, pieces: Mapping[Any, int]) -> Column:
 def scatter(table: DataFrame, key: str, pieces: Mapping[Any, int], salt: str) -> DataFrame:
     """Add a salt column that deals each hot key's rows out over its pieces.
 
-    The salt hashes a row's content and its input partition. Even exact copies thus stay as spread out as
-    they came, while a task that is run again after an executor is lost sends every row to the same place.
+    Within each partition the hot rows are put in the order of their content, and then dealt out in turn. This
+    splits even exact copies. And a task that is run again after an executor is lost sends the same rows to
+    each piece, in whatever order they reach it.
     """
-    content = [column(f.name) for f in table.schema if isinstance(f.dataType, _REPRODUCIBLE_TYPES)]
-    return table.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *content), _piece_count(key, pieces)))
+    if not pieces:
+        return table.withColumn(salt, F.lit(0))
+    hashable = [field for field in table.schema if "map<" not in field.dataType.simpleString()]
+    exact = [field.name for field in hashable if isinstance(field.dataType, _REPRODUCIBLE_TYPES)]
+    # Other values, such as sums of doubles, may come out differently in a second run. They only break ties.
+    groups = filter(None, [exact, [field.name for field in hashable if field.name not in exact]])
+    n_pieces = _piece_count(key, pieces)
+    order = [F.when(n_pieces > 1, F.xxhash64(*_with_null_flags(names))) for names in groups]
+    turn = F.spark_partition_id() + place_in_partition(F.monotonically_increasing_id())
+    return table.sortWithinPartitions(*order).withColumn(salt, (turn % n_pieces).cast("int"))
+
+
+def _with_null_flags(names: list[str]) -> list[Column]:
+    """A hash skips nulls, and would not tell (1, null) from (null, 1)."""
+    return [part for name in names for part in (column(name), column(name).isNull())]
 
 
 def replicate(table: DataFrame, key: str, pieces: Mapping[Any, int], salt: str) -> DataFrame:

@@ -5,7 +5,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cohortkit import open_dataset
+from cohortkit.features import apps, extracts
 from cohortkit.features.devices import with_checked_blocks
+from cohortkit.operators import skew
 from cohortkit.operators.columns import small_table
 from cohortkit.operators.joins import append_features, fanout_join, lookup_join, narrowed, zip_columns
 from cohortkit.runtime.workspace import materialize
@@ -29,15 +32,45 @@ def test_a_salted_join_equals_a_plain_join(spark, left_keys, right_keys, how):
         assert rows_of(fanout_join(left, right, "key", how)) == rows_of(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("n_partitions", [1, 32])
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_a_third_of_the_rows_as_exact_copies_is_spread_over_tasks(spark, hot_key):
-    rows = spark.range(60_000, numPartitions=32).select(F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")))
+def test_a_third_of_the_rows_as_exact_copies_is_spread_over_tasks(spark, hot_key, n_partitions):
+    rows = spark.range(0, 60_000, 1, n_partitions).select(F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")))
     rows, lookup = rows.toDF("id"), spark.range(60_000).withColumn("found", F.col("id") + 1)
     with without_broadcasts(spark), with_many_partitions(spark):
         assert largest_task_share(rows.join(lookup, "id", "left")) > 0.4
         assert largest_task_share(lookup_join(rows, lookup, "id")) < 0.25
 
 
+def test_copies_in_one_partition_that_fan_out_are_spread_over_tasks(spark):
+    left = spark.range(0, 6_000, 1, 1).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id"))
+    right = spark.range(-40, 6_000).select(F.greatest("id", F.lit(0)).alias("id"), F.col("id").alias("payload"))
+    with without_broadcasts(spark), with_many_partitions(spark):
+        assert largest_task_share(left.join(right, "id", "left")) > 0.9
+        assert largest_task_share(fanout_join(left, right, "id")) < 0.25
+
+
+def test_a_repeated_task_deals_out_the_same_salts_in_whatever_order_its_rows_come(spark):
+    rows = spark.range(0, 900, 1, 1).selectExpr("id % 2 AS key", "nullif(id % 5, 0) AS a", "id % 7 / 2 AS b")
+    first, again = (rows_of(skew.scatter(own, "key", {0: 8}, "salt")) for own in (rows, materialize(rows.orderBy("b"))))
+    assert first == again and {salt for *_, salt in first} == set(range(8))
+
+
+@pytest.mark.parametrize("build", [extracts.denormalize, apps.entries_with_event_counts, apps.device_label_bag])
+def test_the_largest_table_is_sketched_once_for_all_its_keys(spark, tiny_folder, monkeypatch, build):
+    data, sketched, sketch = open_dataset(spark, tiny_folder), [], skew.frequent_values_of_each
+
+    def recording(table, names, min_share):
+        sketched.append((tuple(table.inputFiles()), *sorted(names)))
+        return sketch(table, names, min_share)
+
+    monkeypatch.setattr(skew, "frequent_values_of_each", recording)
+    with without_broadcasts(spark):
+        build(data)
+    assert len(sketched) == len(set(sketched))
+    assert [names for files, *names in sketched if "app_events" in str(files)] == [["app_id", "event_id"]]
+
+
 def test_a_hot_key_on_the_right_of_a_left_join_is_spread_over_tasks(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     right = spark.range(60_000).select(key.alias("id"), F.col("id").alias("payload"))
