@@ -5,18 +5,20 @@ survives a round trip, including outer white space, quotes, backslashes and line
 """
 
 import itertools
-from collections.abc import Mapping
+import posixpath
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.functions.csv_text import missing_as_null, narrowest_type
+from cohortkit.functions.csv_text import missing_as_null, narrowest_type, record_fields, without_byte_order_mark
 from cohortkit.functions.names import column
 from cohortkit.functions.text import clock_stamp
-from cohortkit.operators.ordering import number_rows
+from cohortkit.operators.ordering import number_rows, running_total
 from cohortkit.runtime.files import Files, join_path
+from cohortkit.runtime.workspace import materialize
 
 _DIALECT = {
     "header": True,
@@ -27,17 +29,71 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_PLACE = "_place"
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read files whose header lists the schema's columns in order. Other headers and malformed records fail.
+def scan_csv(
+    spark: SparkSession, path: str, header: list[str], line_breaks: bool = True, order_column: str | None = None
+) -> DataFrame:
+    """The fields, as text, of files that all have this header. Other headers and malformed records fail.
 
-    Spark cannot split a file if its fields may hold line breaks. So the lines are first checked, in
-    parallel, for a quote that is left open, and files are read unsplit only if there is one.
+    Spark cannot split a file whose fields may hold `line_breaks`. That costs nothing while each file is one
+    task's share anyway. Larger files are read as lines, in parallel, and put together again by their quotes.
+    With `order_column`, a first column numbers the records from 0, by file name and place.
     """
-    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    options = {**_DIALECT, "multiLine": not open_quotes.isEmpty(), "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.options(**options).schema(schema).csv(path)
+    if line_breaks and _has_large_files(spark, path):
+        rows = _records_of_lines(spark, path, header)
+    else:
+        options = {**_DIALECT, "multiLine": line_breaks, "mode": "FAILFAST", "enforceSchema": False}
+        rows = spark.read.options(**options).schema(_all_text(header)).csv(path).withColumn(_PLACE, place_in_files())
+    if order_column:
+        rows = number_rows(rows, [_PLACE], order_column)
+    return rows.select(*map(column, [order_column, *header] if order_column else header))
+
+
+def place_in_files() -> Column:
+    """For rows that come straight from a scan, a value that sorts them by file name and place in the file."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
+
+
+def _has_large_files(spark: SparkSession, path: str) -> bool:
+    """Whether a file that can be split exceeds a task's share. Only the sizes of the files are looked at."""
+    share = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    return not files.where((F.col("length") > share) & ~F.col("path").endswith(".gz")).isEmpty()
+
+
+def _records_of_lines(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """Parse CSV files from their lines. A record of several lines begins and ends with an odd number of quotes."""
+    lines = materialize(spark.read.text(path, lineSep="\n").withColumn(_PLACE, place_in_files()))
+    file, split, line_id = (F.col(_PLACE)[name] for name in ("file_path", "file_block_start", "id"))
+    # Lines are numbered where they lie: only one row per split and the few odd lines are ever sorted.
+    splits = lines.groupBy(file.alias("file"), split.alias("split")).agg(F.count("*").alias("n"), F.max(line_id).alias("id"))
+    splits = running_total(splits, ["file", "split"], "n", "last_line")
+    splits = splits.withColumn("header_line", F.min(F.col("last_line") - F.col("n") + 1).over(Window.partitionBy("file")))
+    lines = lines.join(materialize(splits), (file == F.col("file")) & (split == F.col("split"))).select(
+        "value", "header_line", (F.col("last_line") - F.col("id") + line_id).alias(_PLACE)
+    )
+
+    odd_lines = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).select(_PLACE, "header_line")
+    ends = number_rows(materialize(odd_lines), [_PLACE], "n").groupBy("header_line", F.floor(F.col("n") / 2))
+    span = F.when(F.count("*") == 2, F.sequence(F.min(_PLACE), F.max(_PLACE)))
+    spans = ends.agg(span.otherwise(F.raise_error(f"{path}: a quote is never closed")).alias("span"))
+    continued = materialize(spans.select(F.col("span")[0].alias("first"), F.explode("span").alias(_PLACE)))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct(_PLACE, "value")))["value"], "\n")
+    long_records = lines.join(continued, _PLACE).groupBy("header_line", "first").agg(joined.alias("value"))
+    records = lines.join(continued, _PLACE, "left_anti").unionByName(long_records.withColumnRenamed("first", _PLACE))
+
+    is_header, text, fields = F.col(_PLACE) == F.col("header_line"), F.regexp_replace("value", r"\r\z", ""), F.col("fields")
+    parsed = record_fields(F.when(is_header, without_byte_order_mark(text)).otherwise(text))
+    is_valid = F.when(is_header, fields == F.lit(header)).otherwise(F.size(fields) == len(header))
+    complaint = F.concat(F.lit(f"{path}: this does not fit the header {header}: "), "value")
+    return (
+        records.where(text != "")
+        .withColumn("fields", F.explode(F.array(parsed)))
+        .where(F.when(is_valid, ~is_header).otherwise(F.raise_error(complaint)))
+        .select(_PLACE, *(F.nullif(fields[place], F.lit("")).alias(name) for place, name in enumerate(header)))
+    )
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -50,7 +106,9 @@ def read_csv(
     path: str,
     schema: T.StructType,
     *,
+    header: list[str] | None = None,
     aliases: Mapping[str, str] | None = None,
+    optional: Collection[str] = (),
     order_column: str | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder with declared types, binding the columns by their header names.
@@ -58,24 +116,27 @@ def read_csv(
     Undeclared columns are ignored. A missing column, or a value that does not fit its type, is an error.
 
     Args:
+        header: the result of `read_header`, if the caller has it already.
         aliases: for a declared column, another header name under which it may appear.
+        optional: declared columns that are null if the files lack them.
         order_column: a declared column that is filled with each row's place in the files if they lack it.
     """
-    header = read_header(spark, path)
+    header = header or read_header(spark, path)
     sources = {name: name if name in header else (aliases or {}).get(name) for name in schema.names}
     missing = [name for name, source in sources.items() if source not in header]
-    lacking = [name for name in missing if name != order_column]
+    lacking = [name for name in missing if name != order_column and name not in optional]
     if lacking:
         raise ValueError(f"{path} lacks the declared columns {lacking}; its header is {header}")
 
-    rows = scan_csv(spark, path, _all_text(header))
-    typed = [_typed(column(sources[field.name]), field, path) for field in schema if field.name not in missing]
-    if not missing:
-        return rows.select(*typed)
+    not_text = {sources[field.name] for field in schema if not isinstance(field.dataType, T.StringType)}
+    rows = scan_csv(spark, path, header, bool(set(header) - not_text), order_column if order_column in missing else None)
+
+    def value(field: T.StructField) -> Column:
+        if field.name not in missing:
+            return _typed(column(sources[field.name]), field, path)
+        return column(field.name) if field.name == order_column else F.lit(None).cast(field.dataType).alias(field.name)
 
-    file_order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    numbered = number_rows(rows.select(*typed, file_order.alias("_file_order")), ["_file_order"], order_column)
-    return numbered.select(*map(column, schema.names))
+    return rows.select(*map(value, schema))
 
 
 def _all_text(names: list[str]) -> T.StructType:
@@ -113,12 +174,23 @@ def write_csv(table: DataFrame, path: str, *, compression: str = "none", single_
     return path
 
 
-def stamped_path(spark: SparkSession, folder: str, name: str, now: datetime | None = None) -> str:
+def write_csv_file(table: DataFrame, path: str, order_by: str) -> str:
+    """Write one new CSV file, not a folder, in the order of a column that is left out. One task writes all rows."""
+    files = Files(table.sparkSession)
+    with files.staging_folder(posixpath.dirname(path)) as staging:
+        ordered = table.repartition(1).sortWithinPartitions(column(order_by)).drop(order_by)
+        draft = write_csv(ordered, join_path(staging, "draft"))
+        [name] = files.names(draft)
+        files.move(join_path(draft, name), path)
+    return path
+
+
+def stamped_path(spark: SparkSession, folder: str, name: str, now: datetime | None = None, suffix: str = "") -> str:
     """An unused path like `folder/name_2024-03-07_08Hr-48Min`.
 
     A second export within the same minute becomes `name_2_2024-...`; nothing is ever overwritten.
     """
     files, stamp = Files(spark), clock_stamp(now)
     names = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
-    paths = (join_path(folder, f"{candidate}_{stamp}") for candidate in names)
+    paths = (join_path(folder, f"{candidate}_{stamp}{suffix}") for candidate in names)
     return next(path for path in paths if not files.exists(path))

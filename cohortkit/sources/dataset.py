@@ -4,10 +4,12 @@ import functools
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from cohortkit.operators.ordering import number_rows
 from cohortkit.runtime.concurrency import map_concurrently
 from cohortkit.runtime.files import Files, join_path
-from cohortkit.sources.csv_files import read_csv, read_header, write_csv
+from cohortkit.sources.csv_files import place_in_files, read_csv, read_header, write_csv
 from cohortkit.sources.schemas import (
     INPUT_TABLES,
     RAW_COLUMN_NAMES,
@@ -53,44 +55,58 @@ class Dataset:
         return cls(read)
 
 
-def open_dataset(spark: SparkSession, folder: str) -> Dataset:
+def open_dataset(spark: SparkSession, folder: str, category_file: str | None = None) -> Dataset:
     """The tables of a folder, each opened with its declared schema when it is first used."""
-    return Dataset(functools.partial(read_table, spark, folder))
+    return Dataset(functools.partial(read_table, spark, folder, category_file=category_file))
 
 
-def load_dataset(spark: SparkSession, folder: str, names: Iterable[str] = INPUT_TABLES) -> Dataset:
+def load_dataset(
+    spark: SparkSession, folder: str, names: Iterable[str] = INPUT_TABLES, category_file: str | None = None
+) -> Dataset:
     """Open the named tables now, so that a missing file or column fails before any work is done.
 
     `schemas.DEVICE_LISTS` and `schemas.SUPPORT_TABLES` name the two usual subsets.
     """
-    names = list(names)
-    tables = map_concurrently(spark, lambda name: read_table(spark, folder, name, verify=True), names)
-    return Dataset.of(**dict(zip(names, tables)))
+    names, read = list(names), functools.partial(read_table, spark, folder, verify=True, category_file=category_file)
+    return Dataset.of(**dict(zip(names, map_concurrently(spark, read, names))))
 
 
-def read_table(spark: SparkSession, folder: str, name: str, verify: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, verify: bool = False, category_file: str | None = None
+) -> DataFrame:
     """Read `name.parquet`, or else the table's CSV file or folder.
 
-    CSV headers are always checked for the declared columns; Parquet footers only on `verify`.
+    CSV headers are always checked for the declared columns; Parquet footers only on `verify`. `category_file`
+    names the file of `label_categories` in the folder. It need not have the column `game`, which is null then.
     """
-    path = _find_table(spark, folder, name)
-    if path.endswith(".csv"):
-        schema = template_schema(read_header(spark, path)) if name == TEMPLATE else SCHEMAS[name]
-        return read_csv(spark, path, schema, aliases=RAW_COLUMN_NAMES, order_column="row_ord")
-    if name != TEMPLATE and not verify:
+    is_named = name == "label_categories" and category_file is not None
+    path, optional = _find_table(spark, folder, name, category_file if is_named else None), ["game"] * is_named
+    is_csv = not path.endswith(".parquet")
+    if not (is_csv or verify or name == TEMPLATE):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
 
-    stored = spark.read.parquet(path).columns
+    stored = read_header(spark, path) if is_csv else spark.read.parquet(path).columns
     schema = template_schema(stored) if name == TEMPLATE else SCHEMAS[name]
-    lacking = [declared for declared in schema.names if declared not in stored]
+    if is_csv:
+        options = {"header": stored, "aliases": RAW_COLUMN_NAMES, "optional": optional, "order_column": "row_ord"}
+        return read_csv(spark, path, schema, **options)
+    lacking = [declared for declared in schema.names if declared not in stored + optional]
     if lacking:
         raise ValueError(f"{path} lacks the declared columns {lacking}; it has {stored}")
     return spark.read.schema(schema).parquet(path)
 
 
-def _find_table(spark: SparkSession, folder: str, name: str) -> str:
+def template_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The template's `device_id`s, with their place in its files as the column `name`."""
+    path = _find_table(spark, folder, TEMPLATE)
+    if path.endswith(".parquet"):
+        return number_rows(spark.read.parquet(path).select("device_id", place_in_files().alias(name)), [name], name)
+    return read_csv(spark, path, T.DataType.fromDDL(f"device_id string, {name} bigint"), order_column=name)
+
+
+def _find_table(spark: SparkSession, folder: str, name: str, file_name: str | None = None) -> str:
     files = Files(spark)
-    candidates = (f"{name}.parquet", *RAW_FILE_NAMES.get(name, ()), f"{name}.csv")
+    candidates = [file_name] if file_name else [f"{name}.parquet", *RAW_FILE_NAMES.get(name, ()), f"{name}.csv"]
     for candidate in candidates:
         if files.exists(join_path(folder, candidate)):
             return join_path(folder, candidate)

@@ -106,6 +106,43 @@ def test_the_row_order_of_a_file_is_kept_when_it_is_read_in_pieces(spark, tmp_pa
     assert rows_of(rows.select("row_ord", "device_id")) == list(enumerate(ids))
 
 
+def test_a_large_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    texts = [*HARD_TEXT[:-1], "\n\n", 'x\n"y"\n' * 200, "plain"]
+    rows = [(n, str(n), texts[n % len(texts)], texts[n % 7]) for n in range(300)]
+    for name, some, ending in (("a", rows[:200], "\r\n"), ("b", rows[200:], "\n")):
+        with (tmp_path / f"{name}.csv").open("w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.writer(file, lineterminator=ending)
+            writer.writerows([("device_id", "phone_brand", "device_model"), *(row[1:] for row in some), ()])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert read_csv(spark, str(tmp_path), SCHEMAS["device_brands"][1:]).rdd.getNumPartitions() > 10
+        assert rows_of(read_csv(spark, str(tmp_path), SCHEMAS["device_brands"], order_column="row_ord")) == rows
+
+
+@pytest.mark.parametrize(
+    ("ending", "complaint"),
+    [({"b": 'device_id\n"open'}, "never closed"), ({"b": "other\n1"}, "header"), ({"b": "device_id\n1,2"}, "header")],
+)
+def test_damage_is_an_error_also_in_files_that_are_split(spark, tmp_path, ending, complaint):
+    folder = write_files(tmp_path, a="device_id\n" + "1\n" * 200, **ending)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}), pytest.raises(Exception, match=complaint):
+        read_csv(spark, folder, SCHEMAS["test_devices"][:1]).collect()
+
+
+def test_opening_a_clean_table_reads_no_more_than_its_header(spark, tmp_path):
+    # The second file is no gzip data, so any pass over the contents would fail.
+    (tmp_path / "a.csv").write_text("device_id,row_ord\n" + "x,1\n" * 100)
+    (tmp_path / "b.csv.gz").write_text("damaged")
+    assert read_csv(spark, str(tmp_path), SCHEMAS["test_devices"]).schema == SCHEMAS["test_devices"]
+
+
+def test_a_category_file_without_the_game_flag_loads_when_it_is_named(spark, tmp_path):
+    folder = write_files(tmp_path, label_categories="label_id,category\n1,news\n", flagged="game,label_id,category\n1,2,x")
+    with pytest.raises(ValueError, match="game"):
+        load_dataset(spark, folder, ["label_categories"])
+    assert rows_of(open_dataset(spark, folder, "label_categories.csv").label_categories) == [(1, "news", None)]
+    assert rows_of(open_dataset(spark, folder, "flagged.csv").label_categories) == [(2, "x", 1)]
+
+
 def test_types_are_inferred_from_all_values_unless_forced(spark, tmp_path):
     folder = write_files(tmp_path, mixed="id,whole,real,text\n007,1,1,1\n8,NaN,2.5,x\n")
     table = read_csv_inferred(spark, folder, forced={"id": T.StringType(), "absent": T.ByteType()})
