@@ -1,54 +1,103 @@
 """Stored per-device tables that are kept up to date as deliveries arrive."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.features.apps import device_totals
 from cohortkit.features.devices import PHONE_COLUMNS
-from cohortkit.operators.aggregates import first_per_key
+from cohortkit.operators.aggregates import count_by_key, first_per_key
 from cohortkit.operators.joins import narrowed
 from cohortkit.runtime.files import Files, join_path
-from cohortkit.sources.deliveries import scan_typed
+from cohortkit.runtime.workspace import materialize
+from cohortkit.sources.deliveries import Scan, scan_typed
 from cohortkit.sources.keyed_table import KeyedTable, keep_stored
 from cohortkit.sources.schemas import FEED_SCHEMAS
 
+STARTING_BATCH = "starting table"
+
+
+def delivery_batch(delivery: str) -> str:
+    """The batch id under which a named delivery is merged."""
+    return f"delivery {delivery}"
+
+
+class _DeliveryStore(ABC):
+    """A store that takes in deliveries of CSV lines, and keeps the rejected ones."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files, self._folder = Files(spark), folder
+
+    @abstractmethod
+    def scan(self, lines: DataFrame) -> Scan:
+        """Sort delivered lines into the rows that this store accepts and the rest."""
+
+    def quarantine_folder(self, delivery: str) -> str:
+        """Where the rejected lines of a delivery are kept."""
+        return join_path(self._folder, "quarantine", delivery)
 
-class PhoneStore:
+    def _accept(self, delivery: str, lines: DataFrame) -> DataFrame:
+        scan = self.scan(lines)
+        self._files.publish_once(self.quarantine_folder(delivery), scan.quarantine)
+        return scan.accepted
+
+
+class PhoneStore(_DeliveryStore):
     """One phone per device. The first row seen wins, and `origin` says where it came from."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         schema = "device_id string, phone_brand string, device_model string, origin string"
         self.table = KeyedTable(spark, folder, schema, dict.fromkeys([*PHONE_COLUMNS, "origin"], keep_stored))
 
     def start_from(self, device_brands: DataFrame) -> bool:
         """Fill the store from a phone table. Returns False if that was done before."""
-        return self._merge("starting table", device_brands, origin="table")
+        return self._merge(STARTING_BATCH, device_brands, origin="table")
 
-    def merge_delivery(self, delivery: str, lines: DataFrame) -> bool:
-        """Add the new devices of a named delivery of CSV lines. Returns False if it was merged before.
+    def scan(self, lines: DataFrame) -> Scan:
+        """Lines that are malformed or have no device id are rejected."""
+        return scan_typed(lines, FEED_SCHEMAS["brands"], required=["device_id"])
 
-        Lines that are malformed or have no device id go to `quarantine_folder(delivery)`.
-        """
-        batch_id = f"delivery {delivery}"
-        if self.table.has_merged(batch_id):
+    def merge_delivery(self, delivery: str, lines: DataFrame) -> bool:
+        """Add the new devices of a named delivery of CSV lines. Returns False if it was merged before."""
+        if self.table.has_merged(delivery_batch(delivery)):
             return False
-        scan = scan_typed(lines, FEED_SCHEMAS["brands"], required=["device_id"])
-        files = Files(self.table.spark)
-        if not files.exists(self.quarantine_folder(delivery)):
-            with files.staging_folder(self.table.folder) as staging:
-                scan.quarantine(join_path(staging, "rejected"))
-                files.move(join_path(staging, "rejected"), self.quarantine_folder(delivery))
-        return self._merge(batch_id, scan.accepted, origin="feed")
-
-    def quarantine_folder(self, delivery: str) -> str:
-        """Where the rejected lines of a delivery are kept."""
-        return join_path(self.table.folder, "quarantine", delivery)
+        return self._merge(delivery_batch(delivery), self._accept(delivery, lines), origin="feed")
 
     def _merge(self, batch_id: str, rows: DataFrame, origin: str) -> bool:
         first_rows = first_per_key(rows, "device_id", "row_ord")
         return self.table.merge(batch_id, first_rows.withColumn("origin", F.lit(origin)))
 
 
+class EventCountStore(_DeliveryStore):
+    """Each device's event `counts`, and the ids `seen` so far, so that no delivery counts an event a second time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.seen = KeyedTable(spark, join_path(folder, "seen"), "event_id bigint, batch string", {"batch": keep_stored})
+        self.counts = KeyedTable(spark, join_path(folder, "counts"), "device_id string, counts bigint", {"counts": F.sum})
+
+    def start_from(self, device_events: DataFrame) -> bool:
+        """Fill the store from an event table, whose repeated rows all count. Returns False if that was done before."""
+        self.seen.merge(STARTING_BATCH, device_events.withColumn("batch", F.lit(STARTING_BATCH)))
+        return self.counts.merge(STARTING_BATCH, count_by_key(device_events, "device_id", "event_id", "counts"))
+
+    def scan(self, lines: DataFrame) -> Scan:
+        """Lines that are malformed or lack one of the two ids are rejected. Their other fields do not matter."""
+        return scan_typed(lines, FEED_SCHEMAS["events"][:2], required=["event_id", "device_id"])
+
+    def merge_delivery(self, delivery: str, lines: DataFrame) -> bool:
+        """Count each unseen event once, for the device of its first line. Returns False if that was done before."""
+        batch_id = delivery_batch(delivery)
+        if self.counts.has_merged(batch_id):
+            return False
+        events = materialize(first_per_key(self._accept(delivery, lines), "event_id", "row_ord"))
+        self.seen.merge(batch_id, events.withColumn("batch", F.lit(batch_id)))
+        new = events.join(self.seen.read(needed_by=events).where(F.col("batch") == batch_id), "event_id", "left_semi")
+        return self.counts.merge(batch_id, count_by_key(new, "device_id", "event_id", "counts"))
+
+
 class ActivityStore:
     """Per device: its event rows `counts`, their entries `appcounts1` and its `last_event_ts`."""
 

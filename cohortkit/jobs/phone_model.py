@@ -10,18 +10,19 @@ from cohortkit.ml.steps import FillMissing
 from cohortkit.runtime.workspace import materialize
 
 
-def train(labelled: DataFrame, phones: DataFrame) -> ChainModel:
-    """Learn the codes from all `phones`, one row per device, and the classifier from the labelled devices."""
+def train(labelled: DataFrame, phones: DataFrame, *blocks: DataFrame) -> ChainModel:
+    """Learn the codes from all `phones`, one row per device, and the classifier from the labelled devices.
+
+    `blocks` add numeric features. Without labelled devices the model has no classes, and scoring gives no rows.
+    """
     codes = phone_encoder().fit(phones)
     classifier = Chain({"fill": FillMissing(), "logistic": LogisticClassifier(c=1.0)})
-    training = materialize(with_blocks(labelled, codes.transform(phones)))
+    training = materialize(with_blocks(labelled, codes.transform(phones), *blocks))
     return ChainModel({"codes": codes, "classifier": classifier.fit(training)})
 
 
 def score_devices(model: ChainModel, devices: DataFrame, phones: DataFrame) -> DataFrame:
-    """One row per device and class, in sorted class order. Nothing is fitted, and `devices` may be a stream."""
+    """One row per device and class, in sorted class order. Nothing is fitted."""
     coded = model["codes"].transform(phones)
-    if devices.isStreaming:
-        coded = materialize(coded)
     scored = model["classifier"].transform(with_blocks(devices.select("device_id"), coded))
     return per_class_rows(scored, model.classes).select("device_id", "class_name", "class_index", "probability")

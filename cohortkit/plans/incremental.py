@@ -11,6 +11,7 @@ from cohortkit.features.apps import event_entry_counts, labels_per_app
 from cohortkit.features.devices import first_phones, labelled_devices
 from cohortkit.features.stores import ActivityStore
 from cohortkit.jobs import phone_model
+from cohortkit.jobs.rescoring import ScoreStore
 from cohortkit.ml.persistence import save_stage
 from cohortkit.plans.sql_parts import ACTIVITY, EVENT_ENTRIES
 from cohortkit.runtime.workspace import materialize, new_folder
@@ -19,13 +20,19 @@ from cohortkit.streaming import ingest, scoring, upserts
 from cohortkit.streaming.replay import cut_into_batches, replay
 
 
-def feature_table_upsert(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
-    """The stored activity of every device after all events are merged into it, one batch at a time."""
-    data, store = open_dataset(spark, folder), ActivityStore(spark, new_folder(spark, "activity"))
+def feature_table_upsert(
+    spark: SparkSession, folder: str, store_folder: str | None = None, n_batches: int = 3
+) -> DataFrame:
+    """The stored activity of every device after all events are merged into it, one batch at a time.
+
+    The batches depend on the event ids alone. Running again with the same `store_folder` and `n_batches` merges
+    only those that are missing.
+    """
+    data, store = open_dataset(spark, folder), ActivityStore(spark, store_folder or new_folder(spark, "activity"))
     entry_counts = materialize(event_entry_counts(data))
-    reader = spark.read.schema(data.device_events.schema)
-    for batch in cut_into_batches(data.device_events, n_batches):
-        store.merge_events(batch, reader.parquet(batch), entry_counts)
+    for number in range(n_batches):
+        is_due = F.pmod(F.xxhash64("event_id"), F.lit(n_batches)) == number
+        store.merge_events(f"{number + 1} of {n_batches}", data.device_events.where(is_due), entry_counts.where(is_due))
     return store.table.read()
 
 
@@ -104,3 +111,11 @@ def stream_score_devices(spark: SparkSession, folder: str) -> DataFrame:
     save_stage(spark, phone_model.train(labelled_devices(data), phones), model_folder)
     replay(lambda stream: scoring.score_stream(stream, phones, model_folder, scores), [data.test_devices])
     return scoring.read_scores(spark, scores)
+
+
+def job_rescore_deliveries(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
+    """The stored scores of all known devices after the delivered phone and event files are taken in."""
+    data, store = open_dataset(spark, folder), ScoreStore(spark, store_folder or new_folder(spark, "scores"))
+    store.start_from(data)
+    store.apply_delivery("csv_lines", data.csv_lines)
+    return store.read()

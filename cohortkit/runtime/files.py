@@ -1,10 +1,14 @@
-"""Small-file operations on any file system that Spark can reach: HDFS, object stores or a local disk."""
+"""Small-file operations on any file system that Spark can reach.
+
+Whatever is said to appear complete or not at all relies on an atomic rename, as HDFS and POSIX file systems
+have it. Object stores that rename by copying are fine for inputs and scratch space, but not for stored tables.
+"""
 
 import contextlib
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -77,6 +81,13 @@ class Files:
         if not system.rename(self._new_path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
+    def publish_once(self, folder: str, write: Callable[[str], object]) -> None:
+        """Unless the folder exists, let `write` create it elsewhere and move it into place when it is complete."""
+        if not self.exists(folder):
+            with self.staging_folder(posixpath.dirname(folder.rstrip("/"))) as staging:
+                write(join_path(staging, "draft"))
+                self.move(join_path(staging, "draft"), folder)
+
     def read_json(self, path: str) -> Any:
         """The content of a JSON file."""
         system, location = self._locate(path)

@@ -9,20 +9,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.operators.columns import small_table, stack_tables
+from cohortkit.operators.columns import small_table
+from cohortkit.operators.joins import narrowed
 from cohortkit.runtime.files import Files, join_path, unique_name
 
 MergeRule = Callable[[str], Column]
-"""Given a column name, the aggregate that combines its stored and incoming values, such as `F.sum`."""
+"""Given a column name, the aggregate that combines its values, such as `F.sum`. It has to be associative."""
 
-_BUCKET, _IS_INCOMING = "key_bucket", "_is_incoming"
-_MIN_BUCKETS = 8
+_VERSION = "_version"
 _COMMIT_NAME = re.compile(r"(\d+)\.json")
 
 
 def keep_stored(name: str) -> Column:
     """Merge rule: a stored key never changes. The batch itself must have one row per key."""
-    return F.min_by(name, _IS_INCOMING)
+    return F.min_by(name, _VERSION)
+
+
+def keep_latest(name: str) -> Column:
+    """Merge rule: the batch replaces the stored value. The batch itself must have one row per key."""
+    return F.max_by(name, _VERSION)
 
 
 def from_lowest(order: str) -> MergeRule:
@@ -32,122 +37,111 @@ def from_lowest(order: str) -> MergeRule:
 
 @dataclass(frozen=True)
 class _Commit:
-    """One version of the table: the batch that made it, and which data folder holds each bucket."""
+    """One version of the table: the last batch in it, and its parts with their row counts, oldest first."""
 
     version: int
     batch_id: str | None
-    most_rows: int
-    key_span: int | None
-    n_buckets: int
-    buckets: dict[str, str]
+    parts: dict[str, int]
 
 
 class KeyedTable:
     """Upserts into plain Parquet, for one writer at a time and any number of readers.
 
-    Keys are hashed into buckets. A merge writes the buckets that its batch touches to a new folder
-    and then publishes a small commit file that lists where every bucket is. Until that file appears
-    nothing has changed, so a stop at any point loses and doubles nothing.
+    A merge reduces its batch to one row per key, writes only those rows as a new part, and then publishes a
+    small commit file that lists the parts. Until that file appears nothing has changed, so a stop at any point
+    loses and doubles nothing. Reading folds the parts with the same rules.
 
     Args:
         schema: the columns as DDL text; the first one is the key.
         rules: how each other column is combined.
-        key_span: for integer keys that grow over time, how many neighbours share a bucket. Recent
-            batches then leave the buckets of old keys alone.
-        rows_per_bucket: when the table outgrows this, it is rewritten with twice as many buckets.
+        max_parts: beyond so many parts, a merge also folds the newest ones together. An older part is
+            rewritten only once the newer ones have half its rows, so a row is rewritten a logarithmic
+            number of times.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        rules: Mapping[str, MergeRule],
-        key_span: int | None = None,
-        rows_per_bucket: int = 500_000,
+        self, spark: SparkSession, folder: str, schema: str, rules: Mapping[str, MergeRule], max_parts: int = 16
     ):
         self.spark, self.folder, self.schema = spark, folder, T.DataType.fromDDL(schema)
-        self._key, self._rules = self.schema.names[0], rules
-        self._key_span, self._rows_per_bucket = key_span, rows_per_bucket
+        self._key, self._rules, self._max_parts = self.schema.names[0], rules, max_parts
         self._files = Files(spark)
         commits = (_COMMIT_NAME.fullmatch(name) for name in self._files.names(join_path(folder, "commits")))
         self._known_version = max((int(match[1]) for match in commits if match), default=0)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later merges do not change the returned table."""
-        return self._read_buckets(self._latest().buckets)
+    def read(self, needed_by: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later merges do not change the returned table.
+
+        With `needed_by`, keys that this table lacks may be left out, which spares folding them.
+        """
+        parts = list(self._latest().parts)
+        rows = self._read_parts(parts)
+        if needed_by is not None:
+            rows = narrowed(rows, needed_by, self._key)
+        return self._folded(rows) if len(parts) > 1 else rows.drop(_VERSION)
+
+    def last_batch(self) -> str | None:
+        """The id of the batch that was merged last."""
+        return self._latest().batch_id
 
     def has_merged(self, batch_id: str) -> bool:
         """Whether the batch is part of the table."""
-        return self._latest().batch_id == batch_id or self._files.exists(self._receipt(batch_id))
+        return self.last_batch() == batch_id or self._files.exists(self._receipt(batch_id))
 
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
         """Insert new keys and update known ones. Returns False, and does nothing, for a known `batch_id`."""
         if self.has_merged(batch_id):
             return False
         previous = self._latest()
-        # Reduced to one row per key first, so that a hot key is never shuffled row by row.
-        key = F.col(self._key).cast(self.schema[0].dataType).alias(self._key)
-        changes = rows.withColumn(_IS_INCOMING, F.lit(True)).groupBy(key).agg(*self._aggregates()).persist()
-        try:
-            most_rows, n_buckets, outdated = self._plan(previous, changes)
-            written = self._write_buckets(self._read_buckets(outdated), changes, n_buckets)
-        finally:
-            changes.unpersist()
-        kept = {bucket: data for bucket, data in previous.buckets.items() if bucket not in outdated}
-        commit = _Commit(previous.version + 1, batch_id, most_rows, self._key_span, n_buckets, kept | written)
-        self._publish(previous, commit)
+        version = previous.version + 1
+        parts = previous.parts | self._write_part(rows.withColumn(_VERSION, F.lit(version)), version)
+        if len(parts) > self._max_parts:
+            sizes = list(parts.values())
+            outgrown = (place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :]))
+            parts = self._compacted(parts, next(outgrown, len(parts)), version)
+        self._publish(previous, _Commit(version, batch_id, parts))
         return True
 
+    def compact(self) -> None:
+        """Fold all parts into one, after which reading needs no shuffle."""
+        previous = self._latest()
+        if len(previous.parts) > 1:
+            version = previous.version + 1
+            self._publish(previous, _Commit(version, previous.batch_id, self._compacted(previous.parts, 0, version)))
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention job to clear between merges."""
-        in_use = set(self._latest().buckets.values())
-        data = join_path(self.folder, "data")
+        in_use, data = self._latest().parts, join_path(self.folder, "data")
         return [join_path(data, name) for name in self._files.names(data) if name not in in_use]
 
-    def _aggregates(self) -> list[Column]:
-        return [self._rules[field.name](field.name).cast(field.dataType).alias(field.name) for field in self.schema[1:]]
-
-    def _bucket(self, n_buckets: int) -> Column:
-        neighbourhood = F.floor(F.col(self._key) / self._key_span) if self._key_span else F.col(self._key)
-        return F.pmod(F.xxhash64(neighbourhood), F.lit(n_buckets)).alias(_BUCKET)
-
-    def _plan(self, previous: _Commit, changes: DataFrame) -> tuple[int, int, dict[str, str]]:
-        """A bound on the rows after the merge, the number of buckets, and the stored buckets to rewrite."""
-        n_buckets = max(previous.n_buckets, _MIN_BUCKETS)
-        changes_per_bucket = dict(changes.groupBy(self._bucket(n_buckets)).count().collect())
-        n_changes = sum(changes_per_bucket.values())
-        # The bound takes every change for an insert. The stored rows are counted only when that matters.
-        most_rows = previous.most_rows + n_changes
-        if most_rows > n_buckets * self._rows_per_bucket:
-            most_rows = self._read_buckets(previous.buckets).count() + n_changes
-        while most_rows > n_buckets * self._rows_per_bucket:
-            n_buckets *= 2
-
-        if (self._key_span, n_buckets) != (previous.key_span, previous.n_buckets):
-            return most_rows, n_buckets, previous.buckets
-        touched = {f"{_BUCKET}={number}" for number in changes_per_bucket}
-        return most_rows, n_buckets, {bucket: data for bucket, data in previous.buckets.items() if bucket in touched}
-
-    def _write_buckets(self, stored: DataFrame, changes: DataFrame, n_buckets: int) -> dict[str, str]:
-        """Write the combined rows to a new data folder, and return the buckets that it holds."""
-        rows = stack_tables({False: stored, True: changes}, _IS_INCOMING).select("*", self._bucket(n_buckets))
-        merged = rows.repartition(_BUCKET).groupBy(_BUCKET, self._key).agg(*self._aggregates())
-        data = unique_name("merge")
-        merged.write.partitionBy(_BUCKET).parquet(join_path(self.folder, "data", data))
-        return dict.fromkeys(self._files.names(join_path(self.folder, "data", data)), data)
-
-    def _read_buckets(self, buckets: dict[str, str]) -> DataFrame:
-        if not buckets:
-            return small_table(self.spark, [], self.schema.toDDL())
-        paths = (join_path(self.folder, "data", data, bucket) for bucket, data in buckets.items())
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        key = F.col(self._key).cast(self.schema[0].dataType).alias(self._key)
+        values = (self._rules[field.name](field.name).cast(field.dataType).alias(field.name) for field in self.schema[1:])
+        return rows.groupBy(key).agg(*values)
+
+    def _compacted(self, parts: dict[str, int], first: int, version: int) -> dict[str, int]:
+        """The parts with those from place `first` on folded into one."""
+        kept, folded = list(parts)[:first], list(parts)[first:]
+        if len(folded) < 2:
+            return parts
+        return {name: parts[name] for name in kept} | self._write_part(self._read_parts(folded), version)
+
+    def _write_part(self, rows: DataFrame, version: int) -> dict[str, int]:
+        name = unique_name("part")
+        part = self._folded(rows).withColumn(_VERSION, F.lit(version).cast("long"))
+        part.write.parquet(join_path(self.folder, "data", name))
+        return {name: self._read_parts([name]).count()}
+
+    def _read_parts(self, names: list[str]) -> DataFrame:
+        schema = f"{self.schema.toDDL()}, {_VERSION} long"
+        if not names:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(join_path(self.folder, "data", name) for name in names))
 
     def _latest(self) -> _Commit:
         while self._files.exists(self._commit_path(self._known_version + 1)):
             self._known_version += 1
         if self._known_version == 0:
-            return _Commit(version=0, batch_id=None, most_rows=0, key_span=None, n_buckets=0, buckets={})
+            return _Commit(version=0, batch_id=None, parts={})
         return _Commit(**self._files.read_json(self._commit_path(self._known_version)))
 
     def _publish(self, previous: _Commit, commit: _Commit) -> None:

@@ -5,7 +5,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortkit.jobs.phone_model import score_devices
 from cohortkit.ml.persistence import load_stage
-from cohortkit.streaming.upserts import progress_folder
+from cohortkit.operators.joins import measured, narrowed
+from cohortkit.runtime.files import Files, join_path
+from cohortkit.streaming.upserts import for_each_named_batch
 
 _SCORE_SCHEMA = "device_id string, class_name string, probability double"
 
@@ -14,13 +16,18 @@ def score_stream(devices: DataFrame, phones: DataFrame, model_folder: str, folde
     """A writer that appends each streamed device's class probabilities to `folder`, exactly once.
 
     The model and its codes are loaded from `model_folder` at every start, so a restart scores alike.
-    `phones` is a standing table with one row per device.
+    `phones` is a standing table with one row per device. Only a batch's own phones are encoded and joined.
     """
-    scores = score_devices(load_stage(devices.sparkSession, model_folder), devices, phones)
-    writer = scores.select("device_id", "class_name", "probability").writeStream.format("parquet")
-    return writer.options(path=folder, checkpointLocation=progress_folder(folder))
+    model, files = load_stage(devices.sparkSession, model_folder), Files(devices.sparkSession)
+
+    def append(name: str, batch: DataFrame) -> None:
+        arrived = measured(batch.select("device_id"))
+        scores = score_devices(model, arrived, narrowed(phones, arrived, "device_id")).drop("class_index")
+        files.publish_once(join_path(folder, name), scores.write.parquet)
+
+    return for_each_named_batch(devices, folder, append)
 
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The scores of all committed micro-batches."""
-    return spark.read.schema(_SCORE_SCHEMA).parquet(folder)
+    return spark.read.schema(_SCORE_SCHEMA).parquet(folder, recursiveFileLookup=True)

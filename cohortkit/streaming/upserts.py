@@ -19,9 +19,6 @@ from cohortkit.operators.columns import union_all
 from cohortkit.runtime.files import join_path
 from cohortkit.sources.keyed_table import KeyedTable, from_lowest
 
-# Event ids grow with time. Keeping this many neighbours together lets a batch leave old buckets alone.
-EVENT_ID_SPAN = 100_000
-
 _PAIR_COUNTS = ("n_apps", "n_installed", "n_active")
 
 
@@ -30,15 +27,27 @@ def progress_folder(table_folder: str) -> str:
     return join_path(table_folder, "_progress")
 
 
+def for_each_named_batch(stream: DataFrame, folder: str, work: Callable[[str, DataFrame], object]) -> DataStreamWriter:
+    """Call `work` with each micro-batch and a name that stays the same if the batch is run again after a stop.
+
+    Spark numbers the batches anew whenever the saved progress is replaced, so the name includes the id of that
+    progress. A job without its old progress therefore adds all rows in its inbox, and skips none.
+    """
+
+    def named(batch: DataFrame, number: int) -> None:
+        progress_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not progress_id:
+            raise RuntimeError("Spark did not tell which streaming query this micro-batch belongs to")
+        work(f"batch-{progress_id}-{number}", batch)
+
+    return stream.writeStream.option("checkpointLocation", progress_folder(folder)).foreachBatch(named)
+
+
 def merge_stream(
     stream: DataFrame, table: KeyedTable, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
 ) -> DataStreamWriter:
     """Merge every micro-batch into the table exactly once, even if it is run again after a stop."""
-
-    def merge(batch: DataFrame, number: int) -> None:
-        table.merge(f"micro-batch {number}", prepare(batch))
-
-    return stream.writeStream.option("checkpointLocation", progress_folder(table.folder)).foreachBatch(merge)
+    return for_each_named_batch(stream, table.folder, lambda name, batch: table.merge(name, prepare(batch)))
 
 
 def device_event_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -74,7 +83,7 @@ def event_app_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Per event: all, installed, active and game entries."""
     rules = dict.fromkeys(["appcounts", *FLAGGED_COUNTS], F.sum)
     schema = ", ".join(f"{name} bigint" for name in ["event_id", *rules])
-    return KeyedTable(spark, folder, schema, rules, key_span=EVENT_ID_SPAN)
+    return KeyedTable(spark, folder, schema, rules)
 
 
 def count_event_apps(app_events: DataFrame, per_app: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -86,7 +95,7 @@ def event_pairs_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Per event, what each of the two streams has said so far: its sender and copies, and its app rows."""
     schema = "event_id bigint, device_id string, copies bigint, n_apps bigint, n_installed bigint, n_active bigint"
     rules = {"device_id": F.max, "copies": F.sum, **dict.fromkeys(_PAIR_COUNTS, F.sum)}
-    return KeyedTable(spark, folder, schema, rules, key_span=EVENT_ID_SPAN)
+    return KeyedTable(spark, folder, schema, rules)
 
 
 def pair_events_with_apps(events: DataFrame, app_events: DataFrame, table: KeyedTable) -> DataStreamWriter:

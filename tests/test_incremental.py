@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit import open_dataset
-from cohortkit.features.stores import PhoneStore
+from cohortkit.features.stores import ActivityStore, PhoneStore
+from cohortkit.jobs.rescoring import ScoreStore
 from cohortkit.operators.columns import small_table
+from cohortkit.plans.incremental import FEATURE_TABLE_UPSERT_SQL, feature_table_upsert
 from cohortkit.runtime.files import Files
-from cohortkit.sources.keyed_table import KeyedTable
+from cohortkit.sources.keyed_table import KeyedTable, keep_latest, keep_stored
 from cohortkit.sources.schemas import SCHEMAS
 from cohortkit.streaming import ingest, upserts
 from cohortkit.streaming.replay import read_inbox
-from tests.support import rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
 EARLY, LATE = datetime(2020, 1, 1, 23, 59), datetime(2024, 3, 7)
 
@@ -68,26 +70,97 @@ def test_a_merge_can_be_stopped_on_either_side_of_its_commit(open_sums, batch, m
     assert rows_of(open_sums().read()) == [(1, 1), (2, 2), (3, 1)]
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(open_sums, batch):
-    table = open_sums(key_span=100)
+def test_a_merge_writes_only_the_rows_of_its_batch(spark, open_sums, batch):
+    table = open_sums()
     table.merge("history", batch(*range(1_000)))
     before = table.read()
-    table.merge("recent", batch(*range(950, 1_000)))
-    assert len(set(before.inputFiles()) - set(table.read().inputFiles())) == 1
-    assert before.agg(F.sum("n")).first()[0] == 1_000
-    assert table.superseded_folders() == []
-    table.merge("again", batch(999))
-    assert len(table.superseded_folders()) == 1
-
-
-def test_a_growing_table_gets_more_buckets_and_keeps_its_rows(open_sums, batch):
-    table = open_sums(rows_per_bucket=20)
-    table.merge("small", batch(*range(100)))
-    assert len(table.read().inputFiles()) == 8
-    table.merge("large", batch(*range(50, 500)))
-    assert len(table.read().inputFiles()) == 32
-    open_sums(key_span=10).merge("in another layout", batch(0))
-    assert rows_of(table.read()) == [(key, 2 if key == 0 or 50 <= key < 100 else 1) for key in range(500)]
+    table.merge("recent", batch(*range(950, 1_000), *range(950, 1_000)))
+    assert spark.read.parquet(*set(table.read().inputFiles()) - set(before.inputFiles())).count() == 50
+    assert [rows.agg(F.sum("n")).first()[0] for rows in (before, table.read())] == [1_000, 1_100]
+    assert rows_of(table.read(needed_by=batch(1, 999))) == [(1, 1), (999, 3)]
+
+
+def test_small_parts_are_folded_without_rewriting_a_large_one(open_sums, batch):
+    table = open_sums(max_parts=3)
+    table.merge("history", batch(*range(100)))
+    history = set(table.read().inputFiles())
+    for key in range(3):
+        table.merge(f"key {key}", batch(key))
+    assert history < set(table.read().inputFiles()) and len(table.superseded_folders()) == 3
+
+    table.compact()
+    assert len(table.superseded_folders()) == 5 and "Exchange" not in plan_of(table.read())
+    assert not table.merge("key 2", batch(2)) and not table.merge("history", batch(0))
+    assert rows_of(open_sums().read()) == [(key, 2 if key < 3 else 1) for key in range(100)]
+
+
+def test_the_first_and_the_latest_value_outlast_folding(spark, tmp_path):
+    rules = {"first": keep_stored, "latest": keep_latest}
+    table = KeyedTable(spark, str(tmp_path), "key int, first int, latest int", rules, max_parts=2)
+    for value in (None, 5, 9, 7):
+        table.merge(f"value {value}", small_table(spark, [(1, value, value)], table.schema.toDDL()))
+    assert rows_of(table.read()) == [(1, None, 7)]
+
+
+def test_stored_activity_survives_a_stop_and_a_second_delivery(spark, awkward_folder, tmp_path, monkeypatch):
+    for after_writing in (True, False):
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            stop_at_commit(patch, after_writing)
+            feature_table_upsert(spark, awkward_folder, str(tmp_path))
+    store, expected = ActivityStore(spark, str(tmp_path)), run_sql(awkward_folder, FEATURE_TABLE_UPSERT_SQL)
+    assert store.table.has_merged("1 of 3") and not store.table.has_merged("2 of 3")
+    for _ in range(2):
+        assert_same_rows(feature_table_upsert(spark, awkward_folder, str(tmp_path)), expected)
+
+
+def test_a_stream_that_starts_without_its_old_progress_skips_no_batch(spark, open_sums, batch, tmp_path, monkeypatch):
+    for start in ("first", "second"):
+        monkeypatch.setattr(upserts, "progress_folder", lambda _: str(tmp_path / start / "progress"))
+        batch(*range(10)).write.parquet(inbox := str(tmp_path / start / "inbox"))
+        writer = upserts.merge_stream(read_inbox(spark, inbox, batch().schema), open_sums())
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert rows_of(open_sums().read()) == [(key, 2) for key in range(10)]
+
+
+def delivered_lines(spark, **feeds: list[str]):
+    lines = [(feed, f"{feed}.csv", line) for feed, own in feeds.items() for line in own]
+    return small_table(spark, [(n, *line) for n, line in enumerate(lines)], SCHEMAS["csv_lines"].toDDL())
+
+
+def test_deliveries_rescore_only_new_and_changed_devices(spark, awkward_folder, tmp_path, monkeypatch):
+    store = ScoreStore(spark, str(tmp_path))
+    assert store.start_from(open_dataset(spark, awkward_folder))
+    before = {row[:2]: row.probability for row in store.read().collect()}
+    # Made up for the test, with broken lines on purpose. "twin" gets the phone of device 13.
+    monday = delivered_lines(
+        spark,
+        brands=["device_id,phone_brand,device_model", "twin,ab,c", "2,other,phone", "no phone,unseen,unseen", ",a,b"],
+        events=["device_id,event_id,event_ts", "2,900,soon", "5,0900,", "5,16,", "5,1e3,", ",901,", "later,902,"],
+    )
+    merge = KeyedTable.merge
+    for last_words in ("counts", "scores"):
+
+        def merge_or_stop(table, *batch):
+            if table.folder.endswith(last_words):
+                raise Stop
+            return merge(table, *batch)
+
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(KeyedTable, "merge", merge_or_stop)
+            store.apply_delivery("monday", monday)
+    assert store.apply_delivery("monday", monday) and not store.apply_delivery("monday", monday)
+
+    def touched() -> list[tuple]:
+        return rows_of(store.read().where("status != 'same'").select("device_id", "status", "counts").distinct())
+
+    after = {row[:2]: row.probability for row in store.read().collect()}
+    assert touched() == [("2", "changed", 2), ("twin", "new", -1)]
+    assert {key[0] for key, value in after.items() if value != before.get(key)} == {"2", "twin"}
+    assert after["twin", "f_to_26"] == before["13", "f_to_26"]
+    assert rows_of(spark.read.parquet(store.events.quarantine_folder("monday")).select("row_ord")) == [(9,), (10,)]
+
+    tuesday = delivered_lines(spark, brands=["device_id", "later"], events=["event_id,device_id", "900,2"])
+    assert store.apply_delivery("tuesday", tuesday) and touched() == [("later", "new", 1)]
 
 
 def test_a_phone_delivery_can_be_merged_again_after_a_stop(spark, awkward_folder, tmp_path, monkeypatch):
