@@ -10,17 +10,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortkit.features.apps import labels_per_app
 from cohortkit.features.devices import first_phones, labelled_devices
+from cohortkit.features.extracts import draw_devices, restrict_to_devices
 from cohortkit.features.stores import PhoneStore
-from cohortkit.jobs import brand_boosting, feature_family_ensemble, pca_ensemble, phone_model, select_then_logistic
+from cohortkit.jobs import (
+    brand_boosting,
+    category_submission,
+    feature_family_ensemble,
+    pca_ensemble,
+    phone_model,
+    select_then_logistic,
+)
+from cohortkit.jobs.rescoring import ScoreStore
 from cohortkit.ml.persistence import is_saved, save_stage
+from cohortkit.operators.columns import union_all
 from cohortkit.plans.catalog import find_queries
 from cohortkit.runtime.files import join_path
 from cohortkit.runtime.session import build_session
-from cohortkit.runtime.workspace import materialize
-from cohortkit.sources.dataset import Dataset, open_dataset
+from cohortkit.runtime.workspace import materialize, scratch_folder
+from cohortkit.sources.dataset import Dataset, load_dataset, open_dataset, write_dataset
 from cohortkit.sources.deliveries import read_lines
 from cohortkit.sources.schemas import SCHEMAS
-from cohortkit.sources.submissions import read_submission, write_submission
+from cohortkit.sources.submissions import read_submission, write_submission_file
 from cohortkit.streaming import ingest, scoring, upserts
 from cohortkit.streaming.replay import read_inbox
 
@@ -32,6 +42,7 @@ JOBS = {
     "brand-boosting": brand_boosting,
     "feature-family-ensemble": feature_family_ensemble,
     "pca-ensemble": pca_ensemble,
+    "category-submission": category_submission,
 }
 
 
@@ -82,10 +93,15 @@ STREAMS = {
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> str:
     """Train a classifier, score the test devices and write a submission."""
-    path = JOBS[arguments.name].run(spark, arguments.input, arguments.output).submission_path
-    if not arguments.single_file:
-        return path
-    return write_submission(read_submission(spark, path), join_path(arguments.output, "single"), single_file=True)
+    job, folder, category_file = JOBS[arguments.name], arguments.input, arguments.category_file
+    if arguments.trial:
+        data, folder = load_dataset(spark, folder, job.TABLES, category_file), scratch_folder(spark, "trial")
+        write_dataset(restrict_to_devices(data, draw_devices(data, arguments.trial, seed=0)), folder, job.TABLES)
+    options = {"category_file": category_file} if "label_categories" in job.TABLES and not arguments.trial else {}
+    path = job.run(spark, folder, arguments.output, **options).submission_path
+    if arguments.single_file:
+        return write_submission_file(read_submission(spark, path), folder, arguments.output)
+    return path
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> str:
@@ -114,6 +130,16 @@ def _merge_phones(spark: SparkSession, arguments: argparse.Namespace) -> str:
     return arguments.output
 
 
+def _rescore(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    """Refresh stored scores with delivered CSV files. The model is trained on the input at the first call only."""
+    store = ScoreStore(spark, arguments.output)
+    store.start_from(open_dataset(spark, arguments.input))
+    paths = {"brands": arguments.phone_files, "events": arguments.event_files}
+    if lines := [read_lines(spark, path, feed) for feed, path in paths.items() if path]:
+        store.apply_delivery(arguments.delivery, union_all(lines))
+    return arguments.output
+
+
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
@@ -139,7 +165,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     job = add_command("job", _run_job, JOBS)
-    job.add_argument("--single-file", action="store_true", help="also copy the submission into one plain CSV file")
+    job.add_argument("--single-file", action="store_true", help="also write one CSV file in the template's order")
+    job.add_argument("--trial", type=int, metavar="N", help="run on N training and N test devices with all their rows")
+    job.add_argument("--category-file", help="the file of categories in the input folder; it need not have 'game'")
     add_command("query", _run_query, find_queries())
     stream = add_command("stream", _run_stream, STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which new files arrive")
@@ -147,6 +175,10 @@ def _parser() -> argparse.ArgumentParser:
     merge = add_command("merge-phones", _merge_phones)
     merge.add_argument("--files", required=True, help="the delivered file or folder")
     merge.add_argument("--delivery", required=True, help="the delivery's name; a name is merged only once")
+    rescore = add_command("rescore", _rescore)
+    rescore.add_argument("--phone-files", help="the delivered phone file or folder")
+    rescore.add_argument("--event-files", help="the delivered event file or folder")
+    rescore.add_argument("--delivery", required=True, help="the delivery's name; a name is applied only once")
     return parser
 
 

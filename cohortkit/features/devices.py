@@ -4,6 +4,7 @@ Training and test devices are built together and told apart by `split`, so they
 codes. Age and gender determine the label and therefore never enter these tables.
 """
 
+import itertools
 import logging
 from collections.abc import Mapping
 
@@ -15,6 +16,7 @@ from cohortkit.ml.encoders import OrdinalEncoder
 from cohortkit.operators.aggregates import count_by_key, first_per_key
 from cohortkit.operators.columns import fill_null_all, fill_null_column, split_label, stack_tables
 from cohortkit.operators.joins import append_features
+from cohortkit.operators.probes import Probes
 from cohortkit.runtime.workspace import materialize
 from cohortkit.sources.dataset import Dataset
 
@@ -68,19 +70,20 @@ def with_blocks(devices: DataFrame, *blocks: DataFrame) -> DataFrame:
 
 
 def with_checked_blocks(devices: DataFrame, blocks: Mapping[str, DataFrame]) -> DataFrame:
-    """Append named blocks one at a time, storing each step and logging its size before and after.
+    """Append named blocks one at a time and store the result. Probes on that one write log each step's size.
 
     A block that changes the number of rows is an error, because it must have repeated a device.
     """
-    n_rows = devices.count()
+    probes, sizes = Probes(devices.sparkSession), [(devices.count(), len(devices.columns))]
     for name, block in blocks.items():
-        extended = materialize(append_features(devices, block, "device_id"))
-        before, after = (n_rows, len(devices.columns)), (extended.count(), len(extended.columns))
+        devices = probes.watch(name, append_features(devices, block, "device_id"))
+    stored = materialize(devices)
+    sizes += map(probes.size, blocks)
+    for name, (before, after) in zip(blocks, itertools.pairwise(sizes)):
         log.info("block %s: %d rows x %d columns before, %d rows x %d columns after", name, *before, *after)
-        if after[0] != n_rows:
-            raise ValueError(f"block {name} turned {n_rows} rows into {after[0]}; it repeats a device")
-        devices = extended
-    return devices
+        if after[0] != before[0]:
+            raise ValueError(f"block {name} turned {before[0]} rows into {after[0]}; it repeats a device")
+    return stored
 
 
 def device_features(data: Dataset) -> DataFrame:

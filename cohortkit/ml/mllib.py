@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.names import column
@@ -26,6 +26,13 @@ def labelled_vectors(table: DataFrame, classes: Sequence[str]) -> DataFrame:
     return table.select(feature_vector(feature_columns(table)), number.alias("label", metadata=described))
 
 
+def without_summary(model: ProbabilisticClassificationModel) -> ProbabilisticClassificationModel:
+    """Drop a model's training summary. It holds the session, which cannot go to a task once it has had probes."""
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return model
+
+
 @dataclass(eq=False, repr=False)
 class MllibModel(ClassifierModel):
     """A fitted MLlib classifier with the names of its classes and features."""
@@ -47,4 +54,5 @@ class MllibClassifier(Wrapper, Learner):
 
     def _fit(self, dataset: DataFrame) -> MllibModel:
         classes = list(training_sizes(dataset))
-        return MllibModel(classes, feature_columns(dataset), self.wrapped.fit(labelled_vectors(dataset, classes)))
+        model = self.wrapped.fit(labelled_vectors(dataset, classes))
+        return MllibModel(classes, feature_columns(dataset), without_summary(model))

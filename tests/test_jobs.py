@@ -11,11 +11,13 @@ import pytest
 from numpy.testing import assert_allclose
 
 from cohortkit import cli, open_dataset
-from cohortkit.jobs import brand_boosting, pca_ensemble, select_then_logistic
+from cohortkit.jobs import brand_boosting, category_submission, pca_ensemble, select_then_logistic
 from cohortkit.plans import submissions
 from cohortkit.plans.device_tables import DEVICE_FEATURES_APPS_SQL
+from cohortkit.plans.sql_parts import LISTED, PHONES
 from cohortkit.sources.dataset import write_dataset
 from cohortkit.sources.submissions import read_submission
+from tests import brute_force
 from tests.awkward_tables import BIG_ID, CLASSES, write_tables
 from tests.support import run_sql
 
@@ -93,6 +95,33 @@ def test_awkward_ids_survive_a_job_and_untrained_classes_get_zero(spark, awkward
     assert (scored[["f_27_35", "m_to_26", "m_36_up"]] == 0).all(axis=None)
 
 
+def test_the_category_job_writes_the_optimum_as_one_file_in_template_order(spark, tiny_folder, tmp_path):
+    path = Path(category_submission.run(spark, tiny_folder, str(tmp_path), single_file=True).submission_path)
+    assert path.is_file() and re.fullmatch(r"submission_\d{4}-\d\d-\d\d_\d\dHr-\d\dMin\.csv", path.name)
+    submission = pd.read_csv(path, dtype={"device_id": str})
+    assert list(submission.device_id) == list(pd.read_parquet(f"{tiny_folder}/submission_template.parquet").device_id)
+    assert_valid(submission, tiny_folder, "submission_template")
+
+    sql = f"""WITH {LISTED}, {PHONES} SELECT * FROM listed LEFT JOIN (
+        SELECT device_id, 'brand ' || phone_brand AS item FROM phones UNION
+        SELECT device_id, 'category ' || category FROM device_events JOIN app_events USING (event_id)
+        JOIN app_labels USING (app_id) JOIN label_categories USING (label_id)) USING (device_id)"""
+    cells = run_sql(tiny_folder, sql).to_pandas()
+    matrix = pd.get_dummies(cells.item, dtype=float).groupby(cells.device_id).max()
+    labels, scored = cells.groupby("device_id").label.first().dropna(), submission.dropna()
+    weights = brute_force.one_vs_rest(matrix.loc[labels.index].to_numpy(), labels.to_numpy(), "logistic")
+    expected = brute_force.rescaled_sigmoids(matrix.loc[scored.device_id].to_numpy(), weights)
+    assert_allclose(scored[sorted(CLASSES)], expected, atol=1e-4)
+
+
+def test_a_trial_runs_a_whole_job_on_a_linked_sample(spark, tiny_folder, tmp_path, capsys):
+    options = ["--input", tiny_folder, "--output", str(tmp_path), "--trial", "20", "--single-file"]
+    cli.main(["job", "category-submission", *options])
+    submission = pd.read_csv(capsys.readouterr().out.strip(), dtype={"device_id": str})
+    assert 15 < len(submission) <= 20 and set(submission.device_id) < set(ids_of(tiny_folder, "test_devices"))
+    assert_allclose(submission[CLASSES].sum(axis=1), 1)
+
+
 def test_a_job_without_usable_training_devices_says_so(spark, tmp_path):
     folder = write_tables(tmp_path, train_devices=[("1", "F", 20, "not in the template", 1)])
     with pytest.raises(ValueError, match="no training device"):
