@@ -80,5 +80,5 @@ def per_class_rows(scored: DataFrame, classes: Sequence[str], values: str = "pro
     """One row per scored row and class: `class_index`, `class_name` and that class's entry of `values`."""
     others = [column(name) for name in scored.columns if name != values]
     # From a plain posexplode Spark infers a not-empty filter, into which it copies the whole model many times.
-    rows = scored.select(*others, F.posexplode_outer(values).alias("class_index", values))
+    rows = scored.where(F.lit(bool(classes))).select(*others, F.posexplode_outer(values).alias("class_index", values))
     return rows.withColumn("class_name", F.lit(list(classes)).cast("array<string>")[F.col("class_index")])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.features import devices, extracts
 from cohortkit.features.devices import PHONE_COLUMNS, event_counts, first_phones, with_blocks
+from cohortkit.features.time_and_place import with_time_and_place
 from cohortkit.operators import aggregates, columns, joins
 from cohortkit.plans.sql_parts import ACTIVITY, CODED_PHONES, EVENT_COUNTS, LISTED, PHONES
 from cohortkit.sources.dataset import open_dataset
@@ -49,6 +50,26 @@ _FLAT_COLUMNS = (
 ).split()
 
 
+def device_time_place_features(spark: SparkSession, folder: str) -> DataFrame:
+    """At which hours, on how many days and where each listed device is active."""
+    data = open_dataset(spark, folder)
+    return with_time_and_place(devices.listed_devices(data).select("split", "device_id"), data.device_events)
+
+
+DEVICE_TIME_PLACE_FEATURES_SQL = f"""WITH {LISTED},
+times AS (
+    SELECT split, device_id, list(hour(event_ts)) AS hours, count(DISTINCT event_ts::DATE) AS n_days
+    FROM listed LEFT JOIN device_events USING (device_id) GROUP BY ALL),
+places AS (
+    SELECT device_id, longitude, latitude, count(*) OVER (PARTITION BY device_id) AS n_places FROM device_events
+    WHERE isfinite(longitude) AND isfinite(latitude) AND (longitude <> 0 OR latitude <> 0)
+    GROUP BY device_id, longitude, latitude
+    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY count(*) DESC, longitude, latitude) = 1)
+SELECT split, device_id, [len([own FOR own IN hours IF own = wanted]) FOR wanted IN range(24)] AS hour_counts, n_days,
+       coalesce(n_places, 0) AS n_places, longitude AS usual_longitude, latitude AS usual_latitude
+FROM times LEFT JOIN places USING (device_id)"""
+
+
 def denormalize(spark: SparkSession, folder: str) -> DataFrame:
     """Devices, events, phones, apps, labels and categories as one wide table without the join keys."""
     return extracts.denormalize(open_dataset(spark, folder)).select(*_FLAT_COLUMNS)

@@ -77,9 +77,11 @@ SELECT * FROM coded"""
 
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
-    """The training devices' own attributes as a wide table: age, and a 0/1 column per gender and group."""
-    devices = open_dataset(spark, folder).train_devices.drop("row_ord")
-    return OneHotEncoder(columns=["gender", "age", "demo_group"]).fit(devices).transform(devices)
+    """The listed devices as a wide table: their event count, and a 0/1 column per brand seen in training."""
+    data = open_dataset(spark, folder)
+    devices = fill_null_column(_listed_with_phones(data, event_counts(data, "event_count")), "event_count", 0)
+    devices = devices.select("split", "device_id", "phone_brand", "event_count")
+    return OneHotEncoder(columns=["phone_brand", "event_count"]).fit(in_split(devices, "train")).transform(devices)
 
 
 def one_hot_labels(spark: SparkSession, folder: str, wide: bool = False) -> DataFrame:

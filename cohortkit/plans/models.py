@@ -22,6 +22,7 @@ from cohortkit.functions.arithmetic import total
 from cohortkit.jobs import feature_family_ensemble, phone_model
 from cohortkit.ml import validation
 from cohortkit.ml.boosting import BoostingClassifier
+from cohortkit.ml.class_errors import class_errors
 from cohortkit.ml.classifier import per_class_rows
 from cohortkit.ml.compose import Chain
 from cohortkit.ml.encoders import phone_names
@@ -107,6 +108,40 @@ SELECT baseline, count(*) AS n_devices, avg(-ln(greatest(p, 1e-15))) AS log_loss
 FROM scored UNPIVOT (p FOR baseline IN (prior, brand, model)) GROUP BY baseline"""
 
 
+def class_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which groups the held-out class shares by phone recognise, and which they mistake for others."""
+    data = open_dataset(spark, folder)
+    folds = Folds.stratified(with_blocks(labelled_devices(data), phone_names(first_phones(data))))
+    held_out = cross_predict(ClassShares(by="model", smoothing=10.0), folds)
+    return class_errors(held_out.scored, held_out.classes)
+
+
+CLASS_ERROR_REPORT_SQL = f"""WITH {FOLDS}, {PHONES},
+named AS (SELECT folds.*, phone_brand || device_model AS m FROM folds LEFT JOIN phones USING (device_id)),
+classes AS (SELECT DISTINCT demo_group AS class_name FROM folds),
+scored AS (
+    SELECT own.device_id, own.demo_group, class_name,
+           round((count(*) FILTER (other.m = own.m AND other.demo_group = class_name)
+                  + 10 * coalesce(avg((other.demo_group = class_name)::INT), 0))
+                 / (count(*) FILTER (other.m = own.m) + 10), 12) AS p
+    FROM named own CROSS JOIN classes LEFT JOIN named other ON other.fold <> own.fold GROUP BY ALL),
+guesses AS (SELECT demo_group, first(class_name ORDER BY p DESC, class_name) AS guess FROM scored
+            GROUP BY device_id, demo_group),
+confusions AS (
+    SELECT demo_group AS class_name, guess, count(*) AS n FROM guesses WHERE guess <> demo_group
+    GROUP BY demo_group, guess QUALIFY row_number() OVER (PARTITION BY demo_group ORDER BY n DESC, guess) = 1),
+areas AS (
+    SELECT class_name, avg((sign(a.p - b.p) + 1) / 2) AS auc FROM scored a JOIN scored b USING (class_name)
+    WHERE a.demo_group = class_name AND b.demo_group <> class_name GROUP BY class_name),
+totals AS (
+    SELECT class_name, count(*) FILTER (demo_group = class_name) AS n_true,
+           count(*) FILTER (guess = class_name) AS n_predicted,
+           count(*) FILTER (demo_group = class_name AND guess = class_name) AS n_correct
+    FROM classes CROSS JOIN guesses GROUP BY class_name)
+SELECT totals.*, guess AS confused_with, coalesce(n, 0) AS n_confused, auc
+FROM totals LEFT JOIN confusions USING (class_name) LEFT JOIN areas USING (class_name)"""
+
+
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out class probabilities of a one-vs-rest logistic regression on the phone codes."""
     data = open_dataset(spark, folder)

@@ -109,9 +109,10 @@ def test_the_wide_one_hot_table_has_sorted_names_and_zeros_for_unseen_values(tra
 def test_the_wide_queries_name_their_columns_after_the_values(spark, awkward_folder):
     wide = encodings.one_hot_labels(spark, awkward_folder, wide=True)
     assert wide.columns == ["app_id", "label_id=100", "label_id=2", "label_id=30", "label_id=31", "label_id=7"]
-    devices = encodings.one_hot(spark, awkward_folder).select("device_id", "age", F.col("gender=F").alias("f"))
-    sql = "SELECT device_id, age::DOUBLE AS age, if(gender = 'F', 1, 0)::DOUBLE AS f FROM train_devices"
-    assert_same_rows(devices, run_sql(awkward_folder, sql))
+    devices = encodings.one_hot(spark, awkward_folder)
+    assert {name.partition("=")[0] for name in devices.columns} == {"split", "device_id", "event_count", "phone_brand"}
+    owners = devices.where(F.col("phone_brand=ab") + F.col("phone_brand=😀") == 1)
+    assert rows_of(owners.select("device_id", "event_count")) == [("-7", 1.0), ("10", 0.0), ("13", 0.0)]
 
 
 def test_a_layout_that_is_too_wide_is_still_available_in_sparse_form(train, monkeypatch):
