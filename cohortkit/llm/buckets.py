@@ -21,11 +21,14 @@ _BOTH_SIDES, _LOWER_SIDE, _HIGHER_SIDE = 0, 1, 2
 
 def in_shared_buckets(entries: DataFrame, block_size: int) -> DataFrame:
     """The entries that are not alone in their `bucket`, with the `n_blocks` of `block_size` that it fills."""
+    return lookup_join(entries, _buckets_beyond(entries, 1, block_size), "bucket", "inner")
+
+
+def _buckets_beyond(entries: DataFrame, size: int, block_size: int) -> DataFrame:
     if block_size < 2:
         raise ValueError("block_size must be at least 2")
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    blocks = shared.select("bucket", F.ceil(F.col("count") / block_size).cast("int").alias("n_blocks"))
-    return lookup_join(entries, materialize(blocks), "bucket", "inner")
+    larger = entries.groupBy("bucket").count().where(F.col("count") > size)
+    return materialize(larger.select("bucket", F.ceil(F.col("count") / block_size).cast("int").alias("n_blocks")))
 
 
 def map_groups(
@@ -72,9 +75,11 @@ def join_within_buckets(
     A bucket with more than `block_size` entries is cut into blocks, and each two blocks meet in a tile of
     their own. So memory stays bounded, the work spreads over the cluster and no pair is skipped.
     """
-    shared = in_shared_buckets(entries, block_size)
-    if details is not None:
-        shared = shared.join(details, "node")
+    if details is None:
+        # Bare entries are cheaper to pass on than to weed out, and in a large corpus few are alone anyway.
+        shared = lookup_join(entries, _buckets_beyond(entries, block_size, block_size), "bucket").fillna(1, "n_blocks")
+    else:
+        shared = in_shared_buckets(entries, block_size).join(details, "node")
     own, other = F.pmod(F.xxhash64("node"), F.col("n_blocks")), F.col("other_block")
     tiles = shared.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).withColumns(
         {

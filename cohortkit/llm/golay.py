@@ -1,8 +1,9 @@
 """Fuzzy hash keys for 64-bit fingerprints, from the perfect binary Golay code (23, 12, 7).
 
-Every 23-bit word lies within three bits of exactly one codeword, its home. A word three bits from home has five
-more codewords at four bits. So if two words differ in at most one bit, the home of each is among the one or six
-codewords near the other.
+Every 23-bit word lies within three bits of exactly one codeword. Its home cell is the index of that codeword,
+together with the first bit that decoding corrects. The 23 words at one bit from it decode to at most six
+codewords, and on average into a dozen cells. So if two words differ in at most one bit, the home of each is
+among the few cells near the other.
 """
 
 import itertools
@@ -12,7 +13,7 @@ import numpy as np
 MAX_DISTANCE = 4
 NO_KEY = -1
 
-_WORD_BITS, _CHECK_BITS, _INDEX_BITS = 23, 11, 12
+_WORD_BITS, _CHECK_BITS, _INDEX_BITS, _CELL_BITS = 23, 11, 12, 17
 # The code's generator polynomial, x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 _GENERATOR = 0b110001110101
 # The lowest bit and the width of each segment of a fingerprint. Segments are padded with zeros to a word.
@@ -26,23 +27,35 @@ def _syndromes(words: np.ndarray) -> np.ndarray:
 
 
 def _error_patterns() -> np.ndarray:
-    """For each syndrome, its patterns of up to four bits, the lightest first."""
-    places = itertools.chain.from_iterable(itertools.combinations(range(_WORD_BITS), n) for n in range(5))
+    """For each syndrome, its one pattern of up to three bits."""
+    places = itertools.chain.from_iterable(itertools.combinations(range(_WORD_BITS), n) for n in range(4))
     patterns = np.array([sum(1 << bit for bit in bits) for bits in places])
-    table, filled = np.full((1 << _CHECK_BITS, 6), NO_KEY), np.zeros(1 << _CHECK_BITS, int)
-    for syndrome, pattern in zip(_syndromes(patterns), patterns):
-        table[syndrome, filled[syndrome]] = pattern
-        filled[syndrome] += 1
-    return table
+    return patterns[np.argsort(_syndromes(patterns))]
 
 
 _ERROR_PATTERNS = _error_patterns()
 
 
-def nearby_codewords(words: np.ndarray) -> np.ndarray:
-    """Per word, the indices of the codewords within four bits: home first, then five more or `NO_KEY`."""
-    patterns = _ERROR_PATTERNS[_syndromes(words)]
-    return np.where(patterns == NO_KEY, NO_KEY, (words[:, None] ^ patterns) >> _CHECK_BITS)
+def decode(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of each word's codeword, and the place from 1 of the first corrected bit, or 0 without any."""
+    errors = _ERROR_PATTERNS[_syndromes(words)]
+    return (words ^ errors) >> _CHECK_BITS, np.frexp(errors & -errors)[1]
+
+
+def _cells_near_syndromes(width: int) -> np.ndarray:
+    """`nearby_cells` for the words that are a bare syndrome. Any other word is one of these plus a codeword."""
+    index, first_error = decode(np.arange(1 << _CHECK_BITS)[:, None] ^ np.append(0, 1 << np.arange(width)))
+    cells = first_error << _INDEX_BITS | index
+    return np.where(np.tril(cells[:, :, None] == cells[:, None, :], -1).any(axis=2), NO_KEY, cells)
+
+
+_NEARBY_CELLS = {width: _cells_near_syndromes(width).astype(np.int32) for _, width in _SEGMENTS}
+
+
+def nearby_cells(words: np.ndarray, width: int) -> np.ndarray:
+    """Per word of `width` bits: its home cell, then the other cells of the words at one bit, with gaps of `NO_KEY`."""
+    cells = _NEARBY_CELLS[width][_syndromes(words)]
+    return np.where(cells == NO_KEY, NO_KEY, cells ^ words[:, None] >> _CHECK_BITS)
 
 
 def fuzzy_keys(fingerprints: np.ndarray, max_distance: int) -> np.ndarray:
@@ -51,17 +64,17 @@ def fuzzy_keys(fingerprints: np.ndarray, max_distance: int) -> np.ndarray:
     By the pigeonhole principle, up to four differing bits leave two of the three segments with at most one
     each, unless they fall as 0, 2 and 2.
 
-    - For two such segments a and b, a key joins a codeword near one of them with the home of the other.
-      Fingerprints x and y then both have the key (home of y's a, home of x's b). This takes 11 keys
-      instead of the 36 of all combinations.
+    - For two such segments a and b, a key joins a cell near one of them with the home of the other.
+      Fingerprints x and y then both have the key (home of y's a, home of x's b). This takes about 22 keys
+      instead of the 140 of all combinations.
     - In the remaining case, the key is the equal segment itself with the parities of the other two.
     """
     segments = [fingerprints >> low & (1 << width) - 1 for low, width in _SEGMENTS]
     tables = []
-    for first, second in itertools.combinations(map(nearby_codewords, segments), 2):
-        joined = np.hstack([first << _INDEX_BITS | second[:, :1], first[:, :1] << _INDEX_BITS | second[:, 1:]])
+    for first, second in itertools.combinations(map(nearby_cells, segments, (width for _, width in _SEGMENTS)), 2):
+        joined = np.hstack([first << _CELL_BITS | second[:, :1], first[:, :1] << _CELL_BITS | second[:, 1:]])
         tables.append(np.where(np.hstack([first, second[:, 1:]]) == NO_KEY, NO_KEY, joined))
     if max_distance == MAX_DISTANCE:
         parities = sum((np.bitwise_count(segment) & 1) << place for place, segment in enumerate(segments))
         tables += [(segment << len(segments) | parities)[:, None] for segment in segments]
-    return np.hstack([np.where(keys == NO_KEY, NO_KEY, number << 32 | keys) for number, keys in enumerate(tables)])
+    return np.hstack([np.where(keys == NO_KEY, NO_KEY, number << 40 | keys) for number, keys in enumerate(tables)])

@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints and Golay-code fuzzy hashing.
 
 Documents with equal fingerprints are folded first, so a large group of copies is one node. Each distinct
-fingerprint gets about 30 fuzzy keys, fingerprints that share a key are compared bit by bit, and the links are
+fingerprint gets about 70 fuzzy keys, fingerprints that share a key are compared bit by bit, and the links are
 closed into components. No pair within the distance is missed.
 """
 

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from cohortkit.llm.components import component_stars
-from cohortkit.llm.golay import NO_KEY, fuzzy_keys, nearby_codewords
+from cohortkit.llm.golay import NO_KEY, decode, fuzzy_keys
 from cohortkit.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from cohortkit.operators.columns import small_table
 from tests.llm.corpus import documents, prose, smallest_reachable
@@ -24,9 +24,9 @@ def fingerprint(text: str | None) -> int:
 
 
 def test_the_code_is_perfect():
-    homes = np.concatenate([nearby_codewords(words)[:, 0].copy() for words in np.split(np.arange(1 << 23), 256)])
-    assert np.bincount(homes).tolist() == [2048] * 4096
-    assert nearby_codewords(np.array([0, 1 << 22, 0b10101 << 15]))[:, 0].tolist() == [0, 0, 0]
+    indices = np.concatenate([decode(words)[0] for words in np.split(np.arange(1 << 23), 256)])
+    assert np.bincount(indices).tolist() == [2048] * 4096
+    assert np.array(decode(np.array([0, 1 << 22, 0b10101 << 15]))).tolist() == [[0, 0, 0], [0, 23, 16]]
 
 
 @pytest.mark.parametrize("distance", range(5))
@@ -41,7 +41,7 @@ def test_every_pattern_of_differing_bits_leaves_a_shared_key(distance):
 def test_unrelated_fingerprints_rarely_share_a_key():
     keys = fuzzy_keys(np.random.default_rng(0).integers(-(1 << 63), 1 << 63, 5000), 4)
     _, sizes = np.unique(keys[keys != NO_KEY], return_counts=True)
-    assert (sizes * (sizes - 1)).sum() / 5000**2 < 1e-4
+    assert (sizes * (sizes - 1)).sum() / 5000**2 < 1e-5
 
 
 def test_a_dense_cloud_of_fingerprints_loses_no_link_to_small_blocks(spark):
