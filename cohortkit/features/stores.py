@@ -75,8 +75,9 @@ class EventCountStore(_DeliveryStore):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = KeyedTable(spark, join_path(folder, "seen"), "event_id bigint, batch string", {"batch": keep_stored})
-        self.counts = KeyedTable(spark, join_path(folder, "counts"), "device_id string, counts bigint", {"counts": F.sum})
+        seen, counts = join_path(folder, "seen"), join_path(folder, "counts")
+        self.seen = KeyedTable(spark, seen, "event_id bigint, batch string", {"batch": keep_stored})
+        self.counts = KeyedTable(spark, counts, "device_id string, counts bigint", {"counts": F.sum})
 
     def start_from(self, device_events: DataFrame) -> bool:
         """Fill the store from an event table, whose repeated rows all count. Returns False if that was done before."""

@@ -72,7 +72,8 @@ class ScoreStore:
         devices = with_blocks(_with_features(model, named, phones, counts), before)
         is_new = F.col("before").isNull() & F.col("origin").isNotNull()
         status = F.when(is_new, "new").when(F.col("before") != F.col("features"), "changed")
-        return self._score(delivery_batch(delivery), model, devices.withColumn("status", status).dropna(subset="status"))
+        outdated = devices.withColumn("status", status).dropna(subset="status")
+        return self._score(delivery_batch(delivery), model, outdated)
 
     def read(self) -> DataFrame:
         """A row per device and class. `status` says what the last delivery did to it: 'new', 'changed' or 'same'."""

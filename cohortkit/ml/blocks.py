@@ -6,7 +6,6 @@ they should neither plan a query nor convert the rows again each time.
 """
 
 import contextlib
-import functools
 import math
 import pickle
 import sys

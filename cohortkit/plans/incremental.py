@@ -17,7 +17,7 @@ from cohortkit.plans.sql_parts import ACTIVITY, EVENT_ENTRIES
 from cohortkit.runtime.workspace import materialize, new_folder
 from cohortkit.sources.dataset import open_dataset
 from cohortkit.streaming import ingest, scoring, upserts
-from cohortkit.streaming.replay import cut_into_batches, replay
+from cohortkit.streaming.replay import replay
 
 
 def feature_table_upsert(

@@ -5,6 +5,7 @@ recomputing, or worse, recomputing differently.
 """
 
 import functools
+import gc
 import tempfile
 import threading
 
@@ -62,3 +63,12 @@ def materialize(table: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "table")
     table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
+
+
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark clear the shuffle files of finished steps now, before another large step needs the disks.
+
+    Spark's cleaner notices that a shuffle is unused only at a garbage collection, by default every half hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()

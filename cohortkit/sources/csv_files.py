@@ -42,7 +42,7 @@ def scan_csv(
     With `order_column`, a first column numbers the records from 0, by file name and place.
     """
     if line_breaks and _has_large_files(spark, path):
-        rows = _records_of_lines(spark, path, header)
+        rows = _parsed(_whole_records(_numbered_lines(spark, path), path), path, header)
     else:
         options = {**_DIALECT, "multiLine": line_breaks, "mode": "FAILFAST", "enforceSchema": False}
         rows = spark.read.options(**options).schema(_all_text(header)).csv(path).withColumn(_PLACE, place_in_files())
@@ -63,18 +63,19 @@ def _has_large_files(spark: SparkSession, path: str) -> bool:
     return not files.where((F.col("length") > share) & ~F.col("path").endswith(".gz")).isEmpty()
 
 
-def _records_of_lines(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """Parse CSV files from their lines. A record of several lines begins and ends with an odd number of quotes."""
-    lines = materialize(spark.read.text(path, lineSep="\n").withColumn(_PLACE, place_in_files()))
-    file, split, line_id = (F.col(_PLACE)[name] for name in ("file_path", "file_block_start", "id"))
-    # Lines are numbered where they lie: only one row per split and the few odd lines are ever sorted.
-    splits = lines.groupBy(file.alias("file"), split.alias("split")).agg(F.count("*").alias("n"), F.max(line_id).alias("id"))
-    splits = running_total(splits, ["file", "split"], "n", "last_line")
-    splits = splits.withColumn("header_line", F.min(F.col("last_line") - F.col("n") + 1).over(Window.partitionBy("file")))
-    lines = lines.join(materialize(splits), (file == F.col("file")) & (split == F.col("split"))).select(
-        "value", "header_line", (F.col("last_line") - F.col("id") + line_id).alias(_PLACE)
-    )
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its number and that of its file's `header_line`. Only one row per split is ever sorted."""
+    placed = spark.read.text(path, lineSep="\n").select("value", place_in_files().alias(_PLACE))
+    lines, split = materialize(placed).select("value", f"{_PLACE}.*"), ["file_path", "file_block_start"]
+    sizes = lines.groupBy(split).agg(F.count("*").alias("n"), F.max("id").alias("last_id"))
+    header_line = F.min(F.col("last_line") - F.col("n") + 1).over(Window.partitionBy("file_path"))
+    splits = materialize(running_total(sizes, split, "n", "last_line").withColumn("header_line", header_line))
+    number = F.col("last_line") - F.col("last_id") + F.col("id")
+    return lines.join(splits, split).select("value", "header_line", number.alias(_PLACE))
+
 
+def _whole_records(lines: DataFrame, path: str) -> DataFrame:
+    """Join the lines of each record that has several. Just its first and last line have an odd number of quotes."""
     odd_lines = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).select(_PLACE, "header_line")
     ends = number_rows(materialize(odd_lines), [_PLACE], "n").groupBy("header_line", F.floor(F.col("n") / 2))
     span = F.when(F.count("*") == 2, F.sequence(F.min(_PLACE), F.max(_PLACE)))
@@ -82,10 +83,12 @@ def _records_of_lines(spark: SparkSession, path: str, header: list[str]) -> Data
     continued = materialize(spans.select(F.col("span")[0].alias("first"), F.explode("span").alias(_PLACE)))
     joined = F.array_join(F.sort_array(F.collect_list(F.struct(_PLACE, "value")))["value"], "\n")
     long_records = lines.join(continued, _PLACE).groupBy("header_line", "first").agg(joined.alias("value"))
-    records = lines.join(continued, _PLACE, "left_anti").unionByName(long_records.withColumnRenamed("first", _PLACE))
+    return lines.join(continued, _PLACE, "left_anti").unionByName(long_records.withColumnRenamed("first", _PLACE))
+
 
-    is_header, text, fields = F.col(_PLACE) == F.col("header_line"), F.regexp_replace("value", r"\r\z", ""), F.col("fields")
-    parsed = record_fields(F.when(is_header, without_byte_order_mark(text)).otherwise(text))
+def _parsed(records: DataFrame, path: str, header: list[str]) -> DataFrame:
+    is_header, text = F.col(_PLACE) == F.col("header_line"), F.regexp_replace("value", r"\r\z", "")
+    fields, parsed = F.col("fields"), record_fields(F.when(is_header, without_byte_order_mark(text)).otherwise(text))
     is_valid = F.when(is_header, fields == F.lit(header)).otherwise(F.size(fields) == len(header))
     complaint = F.concat(F.lit(f"{path}: this does not fit the header {header}: "), "value")
     return (
@@ -129,7 +132,8 @@ def read_csv(
         raise ValueError(f"{path} lacks the declared columns {lacking}; its header is {header}")
 
     not_text = {sources[field.name] for field in schema if not isinstance(field.dataType, T.StringType)}
-    rows = scan_csv(spark, path, header, bool(set(header) - not_text), order_column if order_column in missing else None)
+    has_text = not not_text.issuperset(header)
+    rows = scan_csv(spark, path, header, has_text, order_column if order_column in missing else None)
 
     def value(field: T.StructField) -> Column:
         if field.name not in missing:

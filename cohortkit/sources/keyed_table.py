@@ -115,7 +115,7 @@ class KeyedTable:
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         key = F.col(self._key).cast(self.schema[0].dataType).alias(self._key)
-        values = (self._rules[field.name](field.name).cast(field.dataType).alias(field.name) for field in self.schema[1:])
+        values = (self._rules[own.name](own.name).cast(own.dataType).alias(own.name) for own in self.schema[1:])
         return rows.groupBy(key).agg(*values)
 
     def _compacted(self, parts: dict[str, int], first: int, version: int) -> dict[str, int]:

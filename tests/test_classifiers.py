@@ -98,7 +98,7 @@ def test_boosting_equals_the_textbook_algorithm(table, any_partitioning):
     assert_allclose(in_row_order(classifier.fit(table).transform(table)), expected, atol=1e-9)
 
 
-@pytest.mark.parametrize("classifier", [BoostingClassifier(n_rounds=10), ForestClassifier()], ids=["boosting", "forest"])
+@pytest.mark.parametrize("classifier", [BoostingClassifier(n_rounds=10), ForestClassifier()], ids=["boosted", "forest"])
 def test_trees_tell_two_neighbouring_rare_codes_apart_among_thousands(spark, classifier):
     code = F.when(F.col("id") < 24_000, F.col("id") % 3_000).otherwise(F.col("id") % 1_000).alias("code")
     table = spark.range(60_000).select(F.col("id").alias("device_id"), code)
@@ -145,7 +145,8 @@ def test_a_forest_separates_six_devices_among_a_million(spark):
         F.when(is_rare, "rare").otherwise(F.concat(F.lit("usual "), F.pmod(F.hash("id"), F.lit(2)))).alias("label"),
         F.when(is_rare, 501).otherwise(F.col("id") % 500 * 2).alias("code"),
     )
-    assert in_row_order(ForestClassifier().fit(table).transform(table.where("device_id < 6"))).tolist() == [[1, 0, 0]] * 6
+    scored = ForestClassifier().fit(table).transform(table.where("device_id < 6"))
+    assert in_row_order(scored).tolist() == [[1, 0, 0]] * 6
 
 
 def test_a_forest_is_the_same_however_much_of_it_is_split_from_histograms(table, monkeypatch):

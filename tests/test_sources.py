@@ -124,8 +124,9 @@ def test_a_large_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tm
 )
 def test_damage_is_an_error_also_in_files_that_are_split(spark, tmp_path, ending, complaint):
     folder = write_files(tmp_path, a="device_id\n" + "1\n" * 200, **ending)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}), pytest.raises(Exception, match=complaint):
-        read_csv(spark, folder, SCHEMAS["test_devices"][:1]).collect()
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        with pytest.raises(Exception, match=complaint):
+            read_csv(spark, folder, SCHEMAS["test_devices"][:1]).collect()
 
 
 def test_opening_a_clean_table_reads_no_more_than_its_header(spark, tmp_path):
@@ -136,7 +137,8 @@ def test_opening_a_clean_table_reads_no_more_than_its_header(spark, tmp_path):
 
 
 def test_a_category_file_without_the_game_flag_loads_when_it_is_named(spark, tmp_path):
-    folder = write_files(tmp_path, label_categories="label_id,category\n1,news\n", flagged="game,label_id,category\n1,2,x")
+    folder = write_files(tmp_path, label_categories="label_id,category\n1,news\n")
+    write_files(tmp_path, flagged="game,label_id,category\n1,2,x")
     with pytest.raises(ValueError, match="game"):
         load_dataset(spark, folder, ["label_categories"])
     assert rows_of(open_dataset(spark, folder, "label_categories.csv").label_categories) == [(1, "news", None)]

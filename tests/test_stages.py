@@ -14,7 +14,7 @@ from cohortkit.ml.stage import Setting, Step, describe, get_settings, with_setti
 from cohortkit.ml.steps import FillMissing, KeepColumns, Probe
 from cohortkit.operators.columns import small_table
 from cohortkit.plans import encodings
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, rows_of
 
 PHONE_SCHEMA = "device_id string, phone_brand string, device_model string, counts double"
 
