@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.names import column
 from cohortkit.llm.expressions import let, running
-from cohortkit.operators.ordering import number_rows
+from cohortkit.operators.joins import fanout_join, lookup_join
+from cohortkit.operators.ordering import number_rows, running_total
 from cohortkit.runtime.workspace import materialize
 
 
@@ -29,6 +30,10 @@ class ChatFormat:
     system: str = "system"
     unknown: str = "unknown"
 
+    def participant(self, speaker: Column) -> Column:
+        """The speaker, or null for the system, which has no perspective."""
+        return F.nullif(speaker, F.lit(self.system))
+
     def defused(self, text: Column) -> Column:
         """The text with a space after the first character of each marker in it, so that it cannot forge a turn."""
         inside = "|".join(f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in (self.start, self.end))
@@ -67,39 +72,38 @@ def rotate_perspectives(
         column(speaker_col).cast("string").alias("speaker"),
         chat_format.defused(F.coalesce(column(text_col), F.lit(""))).alias("content"),
     )
-    # Inside a struct, a null id joins like any other.
-    rows = turns.select(F.struct(column(conversation_col).alias("id")).alias("conversation"), turn.alias("turn"))
-    too_long = materialize(rows.groupBy("conversation").count().where(F.col("count") > max_turns).drop("count"))
-
-    def participant(speaker: Column) -> Column:
-        return F.nullif(speaker, F.lit(chat_format.system))
-
-    whole = _gathered(rows.join(too_long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long")))
-    speakers = F.array_distinct(F.array_compact(F.transform("turns.speaker", participant)))
-    views = whole.withColumn("perspective", F.explode_outer(speakers))
-    if not too_long.isEmpty():
-        long_rows = rows.join(too_long, "conversation", "left_semi")
-        cast = long_rows.select("conversation", participant(F.col("turn.speaker")).alias("perspective"))
-        parts = _gathered(_in_parts(long_rows, max_turns))
-        views = views.unionByName(parts.join(cast.dropna().distinct(), "conversation", "left"))
-
-    messages = views.select(
-        F.col("conversation.id").alias(conversation_col), "perspective", "part", _messages(chat_format).alias("messages")
-    )
-    return messages.withColumns(_rendered(F.col("messages"), chat_format))
+    # Ids go by a text of their own, so that null joins like any other.
+    conversation = F.to_json(F.array(column(conversation_col))).alias("conversation")
+    rows = turns.select(conversation, column(conversation_col).alias("id"), turn.alias("turn"))
+    too_long = materialize(rows.groupBy("conversation").count().where(F.col("count") > max_turns))
+    if too_long.isEmpty():
+        views = _whole_views(rows, chat_format)
+    else:
+        sized = lookup_join(rows, running_total(too_long, ["conversation"], "count", "up_to"), "conversation")
+        whole = _whole_views(sized.where(F.isnull("count")), chat_format)
+        views = whole.unionByName(_views_in_parts(sized.dropna(subset="count"), chat_format, max_turns))
+
+    messages = _messages(chat_format).alias("messages")
+    rendered = views.select(F.col("id").alias(conversation_col), "perspective", "part", messages)
+    return rendered.withColumns(_rendered(F.col("messages"), chat_format))
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("conversation", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+def _gathered(rows: DataFrame, part: Column) -> DataFrame:
+    parts = rows.groupBy("conversation", "id", part.cast("long").alias("part"))
+    return parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
 
-def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
+def _whole_views(rows: DataFrame, chat_format: ChatFormat) -> DataFrame:
+    speakers = F.array_distinct(F.array_compact(F.transform("turns.speaker", chat_format.participant)))
+    return _gathered(rows, F.lit(0)).withColumn("perspective", F.explode_outer(speakers))
+
+
+def _views_in_parts(rows: DataFrame, chat_format: ChatFormat, max_turns: int) -> DataFrame:
     """Number the turns by a range sort, which spreads one conversation over many tasks, and cut them into parts."""
     numbered = number_rows(rows, ["conversation", "turn"], "position")
-    firsts = numbered.groupBy("conversation").agg(F.min("position").alias("first"))
-    return numbered.join(materialize(firsts), "conversation").withColumn(
-        "part", F.floor((F.col("position") - F.col("first")) / max_turns)
-    )
+    parts = _gathered(numbered, (F.col("position") - F.col("up_to") + F.col("count")) / max_turns)
+    speakers = numbered.select("conversation", chat_format.participant(F.col("turn.speaker")).alias("perspective"))
+    return fanout_join(parts, materialize(speakers.dropna().distinct()), "conversation", skew_from=numbered)
 
 
 def _messages(chat_format: ChatFormat) -> Column:
@@ -119,7 +123,8 @@ def _messages(chat_format: ChatFormat) -> Column:
 def _rendered(messages: Column, chat_format: ChatFormat) -> dict[str, Column]:
     def block(message: Column) -> Column:
         header = F.concat_ws(" name=", message["role"], message["name"])
-        return F.concat(F.lit(chat_format.start), header, F.lit("\n"), message["content"], F.lit(chat_format.end + "\n"))
+        start, end, line_break = map(F.lit, (chat_format.start, chat_format.end, "\n"))
+        return F.concat(start, header, line_break, message["content"], end, line_break)
 
     def mask(ends: Column) -> Column:
         def stretch(message: Column, i: Column) -> Column:

@@ -96,14 +96,15 @@ def plan_curriculum(
     slices = materialize(slices.withColumn("slice_start", _sum_before("size", ["source"], ["slice"])))
     sources = materialize(_with_targets(slices.groupBy("source").agg(F.sum("size").alias("source_size")), mix))
     start = F.col("slice_start") + _sum_before("size", ["source", "slice"], ["draw", "key", "serial"])
-    placed = rows.join(slices.drop("size"), ["source", "slice"]).withColumn("start", start).join(sources, "source")
+    targeted = rows.join(slices.drop("size").join(sources, "source"), ["source", "slice"])
+    placed = targeted.withColumn("start", start)
 
     middle = F.col("epoch") * F.col("source_size") + F.col("start") + F.col("size") / 2
     uses = placed.where("size > 0").withColumn("epoch", F.explode(indices(F.lit(mix.max_epochs))))
     timed = uses.where(middle < F.col("target")).select(
         "serial", "key", "epoch", _time_when_due(middle / F.col("target"), F.col("schedule")).alias("time")
     )
-    documents = rows.join(sources, "source").select(
+    documents = targeted.select(
         "serial", "key", F.col("source.name").alias("source"), "size", "source_size", "target"
     )
     return Curriculum(documents, number_rows(materialize(timed), ["time", "key", "epoch", "serial"], "position"))

@@ -4,7 +4,7 @@ Texts become templates: "Ann buys 3 kg" and "Bo buys 7.5 pounds" both read "<nam
 of the documents' templates are hash-joined with those of the benchmark. A match counts if it is verbatim, or if
 its slots are filled consistently: whoever stands for Ann does so throughout, and for nobody else.
 
-Only Spark's own functions are used. The documents are read once and their text is never shuffled.
+Only Spark's own functions are used. Of the documents, only windows with a benchmark's hash are shuffled.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.names import column
 from cohortkit.llm.expressions import indices
 from cohortkit.llm.rows import row_key, unused_name
+from cohortkit.operators.joins import fanout_join
 from cohortkit.runtime.workspace import materialize
 
 # Words that are read as a number.
@@ -158,8 +159,9 @@ def _matching_windows(
         .join(hashes, "hash", "left_semi")
     )
     tokens = F.slice("tokens", 1, F.size("template"))
-    matches = materialize(candidates).distinct().join(windows, "hash").where(template_of(tokens) == F.col("template"))
-    return matches.withColumn("values", _lowered(tokens))
+    stored = materialize(candidates)
+    matches = fanout_join(stored.distinct(), windows, "hash", "inner", skew_from=stored)
+    return matches.where(template_of(tokens) == F.col("template")).withColumn("values", _lowered(tokens))
 
 
 def _matching_passages(
