@@ -1,5 +1,6 @@
 """Splitting a batch of texts into words with Arrow, so that a model deals with each different word only once."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 from cohortkit.llm.arrays import slices_by_weight
 
 _TEXT_BYTES_AT_ONCE = 1 << 22
+_LONGEST_WORD = 1000
+_UNBROKEN_RUN = re.compile(rf"\S{{{_LONGEST_WORD}}}")
 
 
 @dataclass(frozen=True)
@@ -17,7 +20,8 @@ class Words:
     """The words of `n_texts` texts. Occurrence i is of `vocabulary[word[i]]`, in text number `text[i]`.
 
     A word is what white space separates, in lower case and cut down to its letters. Letters that other
-    characters separate, as in "l'eau", keep a space between them.
+    characters separate, as in "l'eau", keep a space between them. An unbroken run of any length
+    counts in full, as a word for every thousand characters, so that no single word can exhaust memory.
     """
 
     n_texts: int
@@ -34,7 +38,7 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
     """The words of consecutive slices of whole texts. A null text has none."""
     texts = texts.fill_null("")
     for some in slices_by_weight(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE):
-        tokens = pc.utf8_split_whitespace(texts[some])
+        tokens = _tokens(texts[some])
         spelt = tokens.flatten().dictionary_encode()
         cleaned = _letters_only(pc.utf8_lower(spelt.dictionary)).dictionary_encode()
         word = cleaned.indices.fill_null(-1).to_numpy()[spelt.indices.to_numpy()]
@@ -42,6 +46,13 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
         yield Words(len(tokens), cleaned.dictionary, text[has_letters], word[has_letters])
 
 
+def _tokens(texts: pa.Array) -> pa.Array:
+    tokens = pc.utf8_split_whitespace(texts)
+    if pc.max(pc.binary_length(tokens.flatten())).as_py() <= _LONGEST_WORD:
+        return tokens
+    return pc.utf8_split_whitespace(pa.array([_UNBROKEN_RUN.sub(r"\g<0> ", text) for text in texts.to_pylist()]))
+
+
 def _letters_only(tokens: pa.Array) -> pa.Array:
     """Null for tokens without letters. Only those that are not plain words go through the slower pattern."""
     mixed = pc.invert(pc.utf8_is_alpha(tokens))

@@ -75,9 +75,14 @@ def test_a_text_counts_in_full(spark, model):
     assert documents(spark, [(1, text)]).select(model.predict(F.col("text"))).first()[0].language == "east"
 
 
+def test_an_unbroken_run_of_millions_of_letters_counts_in_full(spark, model):
+    text = "mnst" * 200_000 + "абвг" * 800_000
+    assert documents(spark, [(1, text)]).select(model.predict(F.col("text"))).first()[0].language == "east"
+
+
 def test_the_filter_drops_texts_without_letters_and_fills_missing_languages(spark, model):
     north = prose(30, 500, LETTERS["north"])
-    letterless = [(1, None, "north"), (2, "", None), (3, "12 ½ 😀 ́", "south")]
+    letterless = [(1, None, "north"), (2, "", None), (3, "12 ½ 😀 \u0301", "south")]
     docs = documents(spark, [*letterless, (None, north, None), (4, north, "south"), (4, north, "south")], COLUMNS)
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns
