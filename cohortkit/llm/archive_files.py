@@ -93,12 +93,12 @@ def write_records(records: DataFrame, folder: str, suffix: str, level: int = 1,
     files = Files(records.sparkSession)
     if files.exists(folder):
         raise FileExistsError(f"{folder} already exists")
-    with files.staging_folder(folder.rstrip("/").rpartition("/")[0] or ".") as staging:
-        draft = join_path(staging, "files")
-        lines.write.option("maxRecordsPerFile", records_per_file).text(draft, compression="none", lineSep="\0")
 
+    def write(draft: str) -> None:
         def rename(name: str) -> None:
             files.move(join_path(draft, name), join_path(draft, name.removesuffix(".txt") + suffix))
 
+        lines.write.option("maxRecordsPerFile", records_per_file).text(draft, compression="none", lineSep="\0")
         map_concurrently(records.sparkSession, rename, files.names(draft))
-        files.move(draft, folder)
+
+    files.publish_once(folder, write)

@@ -49,7 +49,8 @@ def test_both_versions_are_parsed_by_their_declared_lengths(spark):
     for content in (b"".join(joined), b"".join(map(gzip.compress, joined))):
         found = read_arc(files_of(spark, [content])).collect()
         assert [row.version for row in found] == [1, 1, 2, 2] and not any(row.problem for row in found)
-        assert found[1][1:7] == (len(joined[0]), 1, "http://a.example/a b", "192.0.2.1", "19970102030405", "text/html; charset=x")
+        assert found[1][1:5] == (len(joined[0]), 1, "http://a.example/a b", "192.0.2.1")
+        assert (found[1].archive_date, found[1].content_type) == ("19970102030405", "text/html; charset=x")
         assert (found[1].http_headers, found[1].payload, found[1].status) == (HTTP, TRICKY, None)
         assert (found[3].status, found[3].checksum, found[3].location, found[3].payload) == ("200", "0a1b", None, b"")
 
@@ -61,7 +62,7 @@ def test_records_get_types_dates_digests_and_revisits(spark, tmp_path):
     with without_broadcasts(spark):
         records, damaged = converted(spark, files_of(spark, [first, gzip.compress(second)]), tmp_path)
         found = {row.target_uri: row for row in with_originals(records, "payload").collect()}
-    early, late, other = (found[uri] for uri in ("http://early.example/", "http://late.example/", "ftp://a.example/a%20b"))
+    early, late, other = map(found.get, ("http://early.example/", "http://late.example/", "ftp://a.example/a%20b"))
     assert (early.record_type, early.date, early.payload) == ("response", "1996-12-31T23:59:00Z", TRICKY)
     assert (early.payload_digest, early.block_digest, early.ip) == (digest(TRICKY), digest(HTTP + TRICKY), "192.0.2.1")
     assert (late.record_type, late.http_headers, late.payload, late.original.payload) == ("revisit", HTTP, b"", TRICKY)
@@ -73,7 +74,8 @@ def test_records_get_types_dates_digests_and_revisits(spark, tmp_path):
 def test_files_hold_one_gzip_member_per_record_also_for_a_very_large_one(spark, tmp_path):
     large = b"0123456789abcdef" * (1 << 20)
     captures = [record(1, f"http://{n}.example/", HTTP + payload) for n, payload in enumerate([large, b"", b""])]
-    records, _ = converted(spark, files_of(spark, [version_block(1) + b"".join(captures)]), tmp_path, min_revisit_bytes=1)
+    files = files_of(spark, [version_block(1) + b"".join(captures)])
+    records, _ = converted(spark, files, tmp_path, min_revisit_bytes=1)
     sizes = records.where("record_type = 'response'").select(F.length("payload"))
     assert rows_of(sizes) == [(0,), (0,), (len(large),)]
 
@@ -116,8 +118,8 @@ def test_no_files_give_no_records_and_a_folder_is_never_replaced(spark, tmp_path
 
 def test_the_reader_checks_digests_and_unfolds_headers(spark):
     def warc(block: bytes, length: str = "2") -> bytes:
-        header = f"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: {digest(b'ok')}\r\nContent-Length: {length}"
-        return f"{header}\r\n\r\n".encode() + block + b"\r\n\r\n"
+        header = f"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: {digest(b'ok')}"
+        return f"{header}\r\nContent-Length: {length}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
     found = read_warc(files_of(spark, [warc(b"no") + warc(b"ok", "x") + warc(b"ok")])).collect()
     assert [(row.record_type, row.payload, bool(row.problem)) for row in found] == [

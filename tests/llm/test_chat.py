@@ -13,7 +13,8 @@ def trained_on(row) -> list[str]:
 
 
 def test_each_speaker_becomes_the_assistant_once(spark):
-    rows = [(1, 3, "ann", "Bye"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hi 😀"), (1, 2, "bo b", "Yo"), (1, 4, "cy", "!")]
+    rows = [(1, 3, "ann", "Bye"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hi 😀")]
+    rows += [(1, 2, "bo b", "Yo"), (1, 4, "cy", "!")]
     rotated = rotate_perspectives(turns_of(spark, rows))
     found = {row.perspective: row for row in rotated.collect()}
     assert found["ann"].text == (
@@ -33,8 +34,8 @@ def test_each_speaker_becomes_the_assistant_once(spark):
 
 
 def test_nulls_ties_and_repeats_have_a_defined_place(spark):
-    rows = [(None, None, "a", "last"), (None, 1, "b", None), (None, 1, "a", "x"), (None, 1, "a", "x"), (None, 0, None, "?")]
-    rows += [(2, 0, "system", "alone"), (3, 0, "a", "long " * 400_000)]
+    rows = [(None, None, "a", "last"), (None, 1, "b", None), (None, 1, "a", "x"), (None, 1, "a", "x")]
+    rows += [(None, 0, None, "?"), (2, 0, "system", "alone"), (3, 0, "a", "long " * 400_000)]
     found = {(row.conv_id, row.perspective): row for row in rotate_perspectives(turns_of(spark, rows)).collect()}
     assert set(found) == {(None, "a"), (None, "b"), (2, None), (3, "a")}
     assert list(map(tuple, found[None, "b"].messages)) == [

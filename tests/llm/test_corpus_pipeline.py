@@ -9,7 +9,7 @@ from tests.llm.corpus import documents, prose
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 LETTERS = {"north": "aeiklmnst", "east": "абвгдеклмн"}
-QUESTION = prose(20, 1000, LETTERS["north"])
+QUESTION = prose(20, 2000, LETTERS["north"])
 
 
 def document(number: int | None, language: str = "north", more: str = "", n_words: int = 300) -> tuple:
@@ -19,7 +19,7 @@ def document(number: int | None, language: str = "north", more: str = "", n_word
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    small_table(spark, [(1, QUESTION[::-1])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    small_table(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -27,7 +27,7 @@ def test_each_stage_acts_on_its_own_case_and_keeps_the_rest(spark, folder):
     rows = [document(number, language) for number, language in enumerate(list(LETTERS) * 8, 1)]
     rows += [(20, None, None, None, None), (21, "", "north", "source 0", 0), (22, "1 2 3", "east", None, 5)]
     rows += [(30, *document(1)[1:]), (31, document(3)[1].upper(), None, None, None), document(5)]
-    rows += [document(40, more=" " + QUESTION[::-1]), document(50, more=" password=hunter2hunter2")]
+    rows += [document(40, more=" " + QUESTION), document(50, more=" password=hunter2hunter2")]
     rows += [document(None), document(60, n_words=50_000)]
     docs, gone = documents(spark, rows, COLUMNS), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

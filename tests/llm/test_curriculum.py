@@ -67,8 +67,9 @@ def test_the_order_does_not_depend_on_the_layout(spark, uses):
 
 
 def test_odd_rows_and_named_schedules(spark):
-    rows = [(1, None, "a"), (2, " ", "empty"), (None, "x", None), (3, "y z", "a"), (3, "y z", "a"), (4, "x", "unlisted")]
-    docs = documents(spark, [*rows, (5, "w " * 500_000, "a")], COLUMNS).withColumnRenamed("part", "position")
+    rows = [(1, None, "a"), (2, " ", "empty"), (None, "x", None), (3, "y z", "a"), (3, "y z", "a")]
+    rows += [(4, "x", "unlisted"), (5, "w " * 500_000, "a")]
+    docs = documents(spark, rows, COLUMNS).withColumnRenamed("part", "position")
     mix = Mix({"a": [1], None: [2, 0], "empty": [5]}, budget=9, max_epochs=2)
     mixed = mix_documents(docs, mix)
     assert set(mixed.columns) == {*docs.columns, "epoch", "time"}

@@ -59,12 +59,12 @@ def test_matches_are_located_in_code_points(spark):
 
 
 def test_overlapping_spans_are_replaced_by_one_marker(spark):
-    rows = [("😀abcdef﻿g", [(1, 5), (2, 3), (4, 7)]), ("abc", [(0, 1), (2, 3)]), ("abc", []), (None, [])]
+    rows = [("😀abcdef\ufeffg", [(1, 5), (2, 3), (4, 7)]), ("abc", [(0, 1), (2, 3)]), ("abc", []), (None, [])]
     table = small_table(spark, rows, "text string, spans array<struct<start: int, end: int>>")
     found = table.select(replace_spans(F.col("text"), F.col("spans"), "#")).collect()
-    assert [row[0] for row in found] == ["😀#﻿g", "#b#", "abc", None]
+    assert [row[0] for row in found] == ["😀#\ufeffg", "#b#", "abc", None]
 
 
 def test_only_ascii_white_space_separates_words(spark):
-    table = small_table(spark, [(" a\tb\x0bc\x0cd\r\ne ",), ("a\xa0b c\x1cd",), ("",), (None,)], "text string")
+    table = small_table(spark, [(" a\tb\x0bc\x0cd\r\ne ",), ("a\xa0b\u2003c\x1cd",), ("",), (None,)], "text string")
     assert [row[0] for row in table.select(word_count(F.col("text"))).collect()] == [5, 1, 0, 0]

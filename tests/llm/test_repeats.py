@@ -67,8 +67,10 @@ def test_a_periodic_stretch_gives_few_pieces():
 
 def test_exactly_the_repeated_strings_of_400_bytes_go(spark):
     passage, long = prose(300, 1), prose(30_000, 2)
-    texts = [None, "", "short", "short", passage[:400], f"1{passage[:400]}2", f"3{passage[500:899]}4", f"5{passage[500:899]}6"]
-    texts += [passage[1000:1200], passage[1200:1400], passage[1000:1400], f"{long} é{passage[1450:]}", f"è{passage[1450:]}"]
+    texts = [None, "", "short", "short", passage[:400], f"1{passage[:400]}2"]
+    texts += [f"3{passage[500:899]}4", f"5{passage[500:899]}6"]
+    texts += [passage[1000:1200], passage[1200:1400], passage[1000:1400]]
+    texts += [f"{long} é{passage[1450:]}", f"è{passage[1450:]}"]
     texts += ["x" * 400, "y" * 401, "<" + "ab" * 5000 + ">", long[9000:9700] + long[70_000:70_401], "ab" * 200 + ">"]
     assert_like_brute_force(spark, texts, 400)
 
@@ -88,7 +90,8 @@ def test_crowded_buckets_lose_no_repeat_to_small_blocks(spark):
 
 
 def test_odd_ids_and_a_character_cut_in_two(spark):
-    rows = [(1, "repeated row"), (1, "repeated row"), (1, "shares the id"), (None, "0123456789é"), (None, "0123456789è")]
+    rows = [(1, "repeated row"), (1, "repeated row"), (1, "shares the id")]
+    rows += [(None, "0123456789é"), (None, "0123456789è")]
     found = remove_repeats(documents(spark, rows), min_bytes=10).select("doc_id", "kept", "kept_text").collect()
     expected = [(1, b"", "")] * 2 + [(1, b"shares the id", "shares the id")]
     expected += [(None, letter.encode()[1:], "\N{REPLACEMENT CHARACTER}") for letter in "éè"]

@@ -46,7 +46,8 @@ def assessed(spark, tokens: list[str]):
 
 def test_patterns_find_the_spans_that_python_finds(spark):
     chance = random.Random(0)
-    parts = ["Token", "API_key", "paſſword", "secret", "=", ": ", '"', " ", "😀é", "AKIA", "ABCDEF12", "0a1b2c3d" * 2, "\n"]
+    parts = ["Token", "API_key", "paſſword", "secret", "=", ": ", '"', " ", "😀é"]
+    parts += ["AKIA", "ABCDEF12", "0a1b2c3d" * 2, "\n"]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(300)]
     texts += ["token=token: abcdefghij", "AKIA" + "A" * 11, "AKIA" + "A" * 12, "f" * 31, "passwd='" + "f" * 32]
     found = dict(scan_secrets(documents(spark, list(enumerate(texts)))).collect())
