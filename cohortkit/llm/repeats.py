@@ -26,7 +26,7 @@ from cohortkit.llm.buckets import in_shared_buckets, map_groups
 from cohortkit.llm.expressions import let
 from cohortkit.llm.rows import row_key
 from cohortkit.llm.suffix_sort import sort_suffixes
-from cohortkit.runtime.workspace import materialize
+from cohortkit.runtime.workspace import materialize, release_shuffle_files
 
 # The most windows in a piece, from pass to pass over crowded buckets.
 _SPANS = (256, 64, 16, 4, 1)
@@ -51,6 +51,7 @@ def remove_repeats(
     data = F.coalesce(column(text_col), F.lit("")).cast("binary")
     texts = docs.select(row_key(id_col, text_col).alias("row"), data.alias("data"))
     found = _repeated_stretches(texts, min_bytes, block_size)
+    release_shuffle_files(docs.sparkSession)
     per_text = found.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     cut = _cut_out(F.when(F.col("found").isNotNull(), F.col("data")), F.col("found"))
     kept = F.coalesce("cut.kept", "data")
