@@ -12,7 +12,10 @@ def row_key(id_col: str, *content_cols: str) -> Column:
     Only repeated rows share a key. Keys sort by id, with null ids last.
     """
     content = F.xxhash64(*[part for name in content_cols for part in (column(name), column(name).isNull())])
-    return F.struct(column(id_col).isNull().alias("unnamed"), column(id_col).alias("id"), content.alias("content"))
+    fields = {"unnamed": column(id_col).isNull(), "id": column(id_col), "content": content}
+    # The fields are declared nullable, like those of a stored key. Otherwise a join with one would cast this key,
+    # and shuffle the texts again although they are already partitioned by it.
+    return F.struct(*(F.nullif(value, F.lit(None)).alias(name) for name, value in fields.items()))
 
 
 def unused_name(table: DataFrame, name: str) -> str:
