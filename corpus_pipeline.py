@@ -16,6 +16,7 @@ from cohortkit.llm.curriculum import mix_documents
 from cohortkit.llm.decontamination import drop_contaminated
 from cohortkit.llm.language_id import LanguageModel, keep_identified
 from cohortkit.llm.queries import TRAINING_MIX, read_corpus_table
+from cohortkit.llm.rows import unused_name
 from cohortkit.llm.secrets import redact_secrets
 from cohortkit.llm.simhash import drop_near_duplicates
 from cohortkit.runtime.workspace import materialize
@@ -37,8 +38,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with a marker in the place of each secret and `n_chars` counted anew. Null texts stay null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Put a marker in the place of each secret and count `n_chars` anew. All other rows stay just as they are."""
+    original = unused_name(docs, "original")
+    redacted = redact_secrets(docs.withColumn(original, F.col("text")))
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
