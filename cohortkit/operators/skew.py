@@ -30,7 +30,16 @@ _measurements: WeakKeyDictionary[DataFrame, dict[str, dict | None]] = WeakKeyDic
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(table) <= limit
+
+
+def fits_one_task(table: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within `spark.sql.files.maxPartitionBytes`."""
+    return _estimated_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def hot_keys(table: DataFrame, key: str) -> dict[Any, int]:
