@@ -115,8 +115,8 @@ def mix_documents(
 ) -> DataFrame:
     """The documents in the order of `plan_curriculum`, once per use, with all their columns.
 
-    `position`, `epoch` and `time` are added, and replace columns of those names. Of rows that differ in other
-    columns only than id, source and text, one stands for all.
+    `position`, `epoch` and `time` are added, and replace columns of those names. Of rows with the same id, source
+    and text, one supplies the other columns for all.
     """
     added = ["position", "epoch", "time"]
     key = unused_name(docs, "key")

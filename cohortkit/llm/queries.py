@@ -12,6 +12,7 @@ from cohortkit.llm.repeats import remove_repeats
 from cohortkit.llm.secrets import PATTERN_KINDS, scan_secrets
 from cohortkit.llm.simhash import near_duplicate_groups
 from cohortkit.llm.toxicity import ToxicityModel, score_toxicity
+from cohortkit.operators.skew import fits_one_task
 from cohortkit.runtime.files import join_path
 
 # Sources take these schedules in turn. They integrate to 3, 1 and 2 and add up to 6 at all times:
@@ -24,6 +25,12 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(folder, f"{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The `documents` table. Text is costly per byte, so a table that one task would scan is dealt over all cores."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return docs.repartition(spark.sparkContext.defaultParallelism) if fits_one_task(docs) else docs
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """List each document's secrets as kind:start:end, with counts and a digest of those that patterns found."""
 
@@ -33,7 +40,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return scan_secrets(read_corpus_table(spark, folder, "documents")).select(
+    return scan_secrets(read_documents(spark, folder)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
@@ -44,18 +51,18 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"), shingle_words=4, max_distance=4)
+    groups = near_duplicate_groups(read_documents(spark, folder), shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Flag the documents that hold a benchmark item, verbatim or with other numbers, names or units."""
-    return flag_contaminated(*(read_corpus_table(spark, folder, name) for name in ("documents", "benchmark")))
+    return flag_contaminated(read_documents(spark, folder), read_corpus_table(spark, folder, "benchmark"))
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language with a model that never saw the held-out quarter."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = LanguageModel.fit(docs.where(~held_out))
     predicted = docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found"))
@@ -64,7 +71,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document an expected severity between 0 (clean), 1 (mildly toxic) and 2 (severely toxic)."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     model = ToxicityModel.fit(docs, read_corpus_table(spark, folder, "labels"), "toxic", split_toxic_into=2)
     return score_toxicity(docs, model)
 
@@ -76,7 +83,7 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Show how many words the training mix takes from each document, and at which positions."""
-    plan = plan_curriculum(read_corpus_table(spark, folder, "documents"), TRAINING_MIX)
+    plan = plan_curriculum(read_documents(spark, folder), TRAINING_MIX)
     uses = plan.sequence.groupBy("serial").agg(F.sort_array(F.collect_list("position")).alias("positions"))
     positions = F.coalesce("positions", F.array())
     return plan.documents.join(uses, "serial", "left").select(
@@ -98,7 +105,7 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove all repeated strings of 400 bytes, and report what went and a digest of what stays."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return remove_repeats(read_corpus_table(spark, folder, "documents"), min_bytes=400).select(
+    return remove_repeats(read_documents(spark, folder), min_bytes=400).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
