@@ -13,6 +13,7 @@ from cohortkit.operators.joins import lookup_join
 from cohortkit.runtime.workspace import materialize
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+Verifier = Callable[[pa.RecordBatch, Pairs], pa.RecordBatch]
 
 _PAIRS_AT_ONCE = 1 << 16
 # A tile pairs a block with itself, or the rows of a lower block with those of a higher one.
@@ -60,28 +61,45 @@ def map_groups(
     return table.repartition(*keys).sortWithinPartitions(*keys, *then_by).mapInArrow(over_whole_groups, schema)
 
 
-def join_within_buckets(
-    entries: DataFrame,
-    verify: Callable[[pa.RecordBatch, Pairs], pa.RecordBatch],
-    schema: str,
-    block_size: int,
-    details: DataFrame | None = None,
-) -> DataFrame:
+def join_within_buckets(entries: DataFrame, verify: Verifier, schema: str, block_size: int) -> DataFrame:
     """Join (`bucket`, `node`) entries with themselves on the bucket, and let `verify` reduce the pairs in place.
 
-    `verify` gets a batch of entries, with the `details` of their nodes, and the row numbers of the pairs in
-    portions. It sees each pair once per shared bucket. Pairs never become rows of a table.
+    `verify` gets a batch of entries and the row numbers of the pairs in portions. It sees each pair once per
+    shared bucket. Pairs never become rows of a table.
 
     A bucket with more than `block_size` entries is cut into blocks, and each two blocks meet in a tile of
     their own. So memory stays bounded, the work spreads over the cluster and no pair is skipped.
     """
-    if details is None:
-        # Bare entries are cheaper to pass on than to weed out, and in a large corpus few are alone anyway.
-        shared = lookup_join(entries, _buckets_beyond(entries, block_size, block_size), "bucket").fillna(1, "n_blocks")
-    else:
-        shared = in_shared_buckets(entries, block_size).join(details, "node")
+    # Bare entries are cheaper to pass on than to weed out, and in a large corpus few are alone anyway.
+    sized = lookup_join(entries, _buckets_beyond(entries, block_size, block_size), "bucket").fillna(1, "n_blocks")
+    return _verify_in_tiles(sized, verify, schema)
+
+
+def meet_once(entries: DataFrame, details: DataFrame, verify: Verifier, schema: str, block_size: int) -> DataFrame:
+    """`join_within_buckets` for nodes with bulky `details`. `verify` sees each pair once, however often it meets.
+
+    The details travel only to buckets with company, and to only one of several that hold the same nodes.
+    The caller must have bounded the number of buckets per node.
+    """
+    shared = materialize(in_shared_buckets(entries, block_size))
+    members = [F.bit_xor(F.xxhash64(F.lit(half), "node")) for half in range(2)]
+    signed = shared.groupBy("bucket").agg(F.struct(*members).alias("members"))
+    different = materialize(signed.groupBy("members").agg(F.min("bucket").alias("bucket")).select("bucket"))
+    places = F.sort_array(F.collect_set(F.struct("bucket", "n_blocks"))).alias("places")
+    by_node = materialize(lookup_join(shared, different, "bucket", "inner").groupBy("node").agg(places))
+
+    placed = details.join(by_node, "node").select("*", F.posexplode("places").alias("n_earlier", "place"))
+    earlier = F.slice("places.bucket", 1, F.col("n_earlier")).alias("earlier")
+
+    def verify_first_meetings(batch: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+        return verify(batch, _first_meetings(batch, pairs))
+
+    return _verify_in_tiles(placed.select(*details.columns, "place.*", earlier), verify_first_meetings, schema)
+
+
+def _verify_in_tiles(entries: DataFrame, verify: Verifier, schema: str) -> DataFrame:
     own, other = F.pmod(F.xxhash64("node"), F.col("n_blocks")), F.col("other_block")
-    tiles = shared.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).withColumns(
+    tiles = entries.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).withColumns(
         {
             "tile": F.least(own, other) * F.col("n_blocks") + F.greatest(own, other),
             "side": F.when(own == other, _BOTH_SIDES).when(own < other, _LOWER_SIDE).otherwise(_HIGHER_SIDE),
@@ -104,3 +122,32 @@ def _pairs_of_tiles(batch: pa.RecordBatch) -> Pairs:
     n_partners = tile_end - first_partner
     for some in slices_by_weight(n_partners, _PAIRS_AT_ONCE):
         yield np.repeat(rows[some], n_partners[some]), ranges(first_partner[some], n_partners[some])
+
+
+def _first_meetings(batch: pa.RecordBatch, pairs: Pairs) -> Pairs:
+    """The pairs whose rows have no `earlier` bucket in common."""
+    bit_sets = _earlier_buckets_as_bits(batch)
+    for left, right in pairs:
+        for bits in bit_sets:
+            is_new = (bits[left] & bits[right]) == 0
+            left, right = left[is_new], right[is_new]
+        yield left, right
+
+
+def _earlier_buckets_as_bits(batch: pa.RecordBatch) -> np.ndarray:
+    """By 64-bit word and row, the `earlier` buckets that the row shares with another of its tile.
+
+    Each tile hands out its own bits, the fullest buckets first, so that the first word settles most pairs.
+    """
+    rows = np.repeat(np.arange(batch.num_rows), batch["earlier"].value_lengths().to_numpy())
+    tile = np.cumsum(run_starts(batch["bucket"].to_numpy(), batch["tile"].to_numpy()))[rows]
+    bucket = batch["earlier"].flatten().dictionary_encode().indices.to_numpy()
+    groups, group, sizes = np.unique(tile << 32 | bucket, return_inverse=True, return_counts=True)
+    tile_of_group = groups >> 32
+    rank = np.argsort(np.lexsort((-sizes, tile_of_group))) - np.searchsorted(tile_of_group, tile_of_group)
+
+    has_company = sizes[group] > 1
+    word, bit = np.divmod(rank[group[has_company]], 64)
+    bit_sets = np.zeros((word.max(initial=-1) + 1, batch.num_rows), np.int64)
+    np.bitwise_or.at(bit_sets, (word, rows[has_company]), 1 << bit)
+    return bit_sets

@@ -64,7 +64,9 @@ class LatticeHash:
         home_keys = ((2 * homes).astype(np.int64) * factors).sum(axis=(2, 3)) + table_keys
         step_keys = (factors @ (2 * NEIGHBOUR_STEPS.T).astype(np.int64)).reshape(self.tables, -1)
 
-        nearness = ((points - homes).reshape(-1, 8) @ NEIGHBOUR_STEPS.T).reshape(len(vectors), self.tables, -1)
+        # Offsets within a cell are small, so single precision is enough to rank its walls.
+        offsets = (points - homes).astype(np.float32).reshape(-1, 8)
+        nearness = (offsets @ NEIGHBOUR_STEPS.T.astype(np.float32)).reshape(len(vectors), self.tables, -1)
         keys = [home_keys]
         for _ in range(1, self.probes):
             wall = nearness.argmax(axis=2)

@@ -1,8 +1,8 @@
 """Near-duplicate vectors by E8 lattice hashing, with every link verified by its cosine.
 
 Equal vectors are folded into one weighted node. The nodes' cell keys are shuffled without the vectors, which
-join only the entries that are not alone in their cell. Links are counted and connected inside the task that
-finds them, so a dense cluster gives rows per vector, never per pair.
+go only to the cells that bring different sets of nodes together. Links are counted and connected inside the task
+that finds them, so a dense cluster gives rows per vector, never per pair.
 """
 
 import functools
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.names import column
 from cohortkit.llm.arrays import slices_by_weight
-from cohortkit.llm.buckets import Pairs, join_within_buckets
+from cohortkit.llm.buckets import Pairs, meet_once
 from cohortkit.llm.components import LocalForest, with_component_minimum
 from cohortkit.llm.e8 import LatticeHash
 from cohortkit.operators.joins import lookup_join
@@ -62,11 +62,10 @@ def similar_vector_groups(
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    entries = nodes.select("node", "scope", F.posexplode("cells").alias("probe", "cell"))
-    entries = entries.select(F.xxhash64("scope", "cell").alias("bucket"), "node", "probe")
-    verify = functools.partial(_verify, threshold=threshold, hashing=hashing)
-    details = nodes.select("node", "scope", "vector", "copies", "cells")
-    found = join_within_buckets(entries, verify, "node long, parent long, n_links long", block_size, details)
+    entries = nodes.select("node", "scope", F.explode("cells").alias("cell"))
+    entries = entries.select(F.xxhash64("scope", "cell").alias("bucket"), "node")
+    details, verify = nodes.select("node", "scope", "vector", "copies"), functools.partial(_verify, threshold=threshold)
+    found = meet_once(entries, details, verify, "node long, parent long, n_links long", block_size)
     found = materialize(found.groupBy("node", "parent").agg(F.sum("n_links").alias("n_links")))
 
     counted = nodes.select("node", "content", "copies", "first_id").join(
@@ -116,13 +115,11 @@ def _cells(vector: Column, hashing: LatticeHash, radius: float) -> Column:
     return cells(vector)
 
 
-def _verify(entries: pa.RecordBatch, pairs: Pairs, threshold: float, hashing: LatticeHash) -> pa.RecordBatch:
-    nodes, scope, probe, copies = (entries[name].to_numpy() for name in ("node", "scope", "probe", "copies"))
-    cells = entries["cells"].flatten().to_numpy().reshape(len(nodes), hashing.tables, hashing.probes)
+def _verify(entries: pa.RecordBatch, pairs: Pairs, threshold: float) -> pa.RecordBatch:
+    nodes, scope, copies = (entries[name].to_numpy() for name in ("node", "scope", "copies"))
     matrix, norms = _padded(entries["vector"])
     forest, n_links = LocalForest(nodes), np.zeros(len(nodes), np.int64)
-    for pair_rows in pairs:
-        lefts, rights = _meeting_first_here(*pair_rows, cells, probe)
+    for lefts, rights in pairs:
         for some in slices_by_weight(np.full(len(lefts), matrix.shape[1]), _COMPONENTS_AT_ONCE):
             left, right = lefts[some], rights[some]
             cosine = np.einsum("ij,ij->i", matrix[left], matrix[right]) / (norms[left] * norms[right])
@@ -133,19 +130,3 @@ def _verify(entries: pa.RecordBatch, pairs: Pairs, threshold: float, hashing: La
             np.add.at(n_links, right, copies[left])
     found = pa.record_batch({"node": nodes, "parent": forest.parent_of_rows(), "n_links": n_links})
     return found.filter(n_links > 0)
-
-
-def _meeting_first_here(
-    left: np.ndarray, right: np.ndarray, cells: np.ndarray, probe: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Keep a pair only in the smallest cell that it shares in the first table where it meets, so it counts once."""
-    _, n_tables, n_probes = cells.shape
-    own_table = probe // n_probes
-    own_cell = cells[np.arange(len(cells)), own_table, probe % n_probes]
-    for table in range(n_tables):
-        keys = cells[:, table]
-        is_earlier = (own_table[:, None] > table) | (own_table[:, None] == table) & (keys < own_cell[:, None])
-        for left_probe, right_probe in np.ndindex(n_probes, n_probes):
-            met = (keys[left, left_probe] == keys[right, right_probe]) & is_earlier[left, left_probe]
-            left, right = left[~met], right[~met]
-    return left, right

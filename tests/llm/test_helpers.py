@@ -7,9 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.llm.buckets import join_within_buckets
+from cohortkit.llm.buckets import join_within_buckets, meet_once
 from cohortkit.llm.components import component_stars
 from cohortkit.llm.expressions import located_matches, replace_spans, running, word_count
 from cohortkit.operators.columns import small_table
@@ -68,3 +69,22 @@ def test_overlapping_spans_are_replaced_by_one_marker(spark):
 def test_only_ascii_white_space_separates_words(spark):
     table = small_table(spark, [(" a\tb\x0bc\x0cd\r\ne ",), ("a\xa0b\u2003c\x1cd",), ("",), (None,)], "text string")
     assert [row[0] for row in table.select(word_count(F.col("text"))).collect()] == [5, 1, 0, 0]
+
+
+@pytest.mark.parametrize("block_size", [8, 1000])
+def test_nodes_meet_once_however_many_buckets_they_share(spark, block_size):
+    chance = np.random.default_rng(3)
+    buckets = [chance.choice(60, size, replace=False).tolist() for size in [1, 2, 3] * 100 + [40, 50]]
+    buckets += [[70, 71, 72]] * 3 + [[71, 72], [80]]
+    expected = {pair for nodes in buckets for pair in itertools.combinations(sorted(nodes), 2)}
+
+    def list_pairs(batch, pairs):
+        ends = np.hstack([np.zeros((2, 0), int), *map(np.stack, pairs)])
+        low, high = np.sort(batch["tenfold"].to_numpy()[ends] // 10, axis=0)
+        return pa.record_batch({"a": low, "b": high})
+
+    rows = [(bucket, node) for bucket, nodes in enumerate(buckets) for node in nodes]
+    entries = spark.createDataFrame(rows, "bucket long, node long")
+    details = spark.range(100).selectExpr("id as node", "10 * id as tenfold")
+    found = meet_once(entries, details, list_pairs, "a long, b long", block_size)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
