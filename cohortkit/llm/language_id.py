@@ -3,6 +3,8 @@
 All languages share one fixed public vocabulary of byte pieces, and each has its own probabilities for them. A
 text's likelihood in a language is the total over every way to cut its words into pieces, so no tokenizer's single
 cut favours the languages that it was made for. The probabilities are fitted by expectation maximisation.
+
+One more model, with the same probability for every piece, stands for all that was never learned.
 """
 
 import os
@@ -76,13 +78,19 @@ class LanguageModel:
         n_texts = np.array(list(sizes.values()))
         return cls(vocabulary, list(sizes), np.log(n_texts / n_texts.sum()), log_probabilities)
 
-    def predict(self, text: Column) -> Column:
+    def predict(self, text: Column, unknown_odds: float = 1e-6) -> Column:
         """The likeliest `language` of a whole text, ties going to the first, and its posterior as `score`.
 
+        Some language is always the likeliest, even for a foreign script. So where evenly drawn pieces, at prior
+        odds of `unknown_odds`, explain a text better than all languages together, the score shrinks by that factor.
+
         A text that is null or has no letter gets "und" and 0, and so does any text if there are no languages.
         """
+        if unknown_odds <= 0:
+            raise ValueError("unknown_odds must be above 0")
+        even = np.full((1, self.trie.n_pieces), -np.log(self.trie.n_pieces), np.float32)
         context = SparkSession.active().sparkContext
-        shared = context.broadcast((vars(self.trie), self.log_probabilities))
+        shared = context.broadcast((vars(self.trie), np.vstack([self.log_probabilities, even])))
         names, log_priors = pa.array([*self.languages, UNDETERMINED], pa.string()), self.log_priors
 
         @F.arrow_udf("language string, score double")
@@ -91,9 +99,8 @@ class LanguageModel:
             rows = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))
             if len(rows) and len(log_priors):
                 trie, models = PieceTrie(**shared.value[0]), shared.value[1]
-                joint = np.hstack([_log_likelihoods(words, trie, models) for words in split_words(texts)])
-                joint = joint[:, rows] + log_priors[:, None]
-                best[rows], score[rows] = joint.argmax(axis=0), 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+                fits = np.hstack([_log_likelihoods(words, trie, models) for words in split_words(texts)])[:, rows]
+                best[rows], score[rows] = _likeliest(fits[:-1] + log_priors[:, None], fits[-1] + np.log(unknown_odds))
             return pa.StructArray.from_arrays([names.take(best), pa.array(score)], ["language", "score"])
 
         # Otherwise a filter on the result would be pushed below it, and score every text a second time.
@@ -105,8 +112,9 @@ def keep_identified(
 ) -> DataFrame:
     """The documents whose language the model tells with at least `min_score`, with all their columns.
 
-    A null language is filled with the predicted one. Null texts and texts without a letter go. A model without
-    languages has no grounds to reject any other text, and keeps them. Repeated rows share their fate.
+    A null language is filled with the predicted one. Null texts, texts without a letter and texts unlike all that
+    was learned go. A model without languages has no grounds to reject any text with a letter, and keeps them.
+    Repeated rows share their fate.
     """
     if not model.languages:
         return docs.where(column(text_col).rlike(r"\p{L}"))
@@ -177,6 +185,13 @@ def _expected_piece_counts(words: DataFrame, trie: PieceTrie, log_probabilities:
     return counts
 
 
+def _likeliest(known: np.ndarray, unknown: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's best language and score, from joint log probabilities by language and text."""
+    top = known.max(axis=0)
+    posterior = 1 / np.exp(known - top).sum(axis=0)
+    return known.argmax(axis=0), np.minimum(posterior, np.exp(np.minimum(top - unknown, 0)))
+
+
 def _log_likelihoods(words: Words, trie: PieceTrie, models: np.ndarray) -> np.ndarray:
     """By language and text. Pieces never span white space, so a text's likelihood is the product over its words."""
     per_word = np.zeros((len(models), len(words.vocabulary)), np.float32)

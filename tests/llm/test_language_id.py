@@ -91,6 +91,15 @@ def test_the_filter_drops_texts_without_letters_and_fills_missing_languages(spar
     assert [tuple(row[0]) for row in undetermined.collect()] == [("und", 0.0)] * 3
 
 
+def test_a_script_that_was_never_learned_is_rejected_but_a_quotation_in_it_is_not(spark, model):
+    greek, chinese = prose(40, 1, "αβγδεζηθ"), prose(40, 2, "山水火木金土日月")
+    quoting = f"{prose(100, 501, LETTERS['north'])} {prose(5, 1, 'αβγδεζηθ')}"
+    docs = documents(spark, [(1, greek, None), (2, chinese, None), (3, quoting, None)], COLUMNS)
+    foreign = [row[0] for row in docs.where("doc_id < 3").select(model.predict(F.col("text"))).collect()]
+    assert all(found.language in model.languages and 0 <= found.score < 0.01 for found in foreign)
+    assert rows_of(keep_identified(docs, model).select("doc_id", "lang")) == [(3, "north")]
+
+
 def test_languages_that_cannot_be_told_apart_tie_and_are_rejected(spark):
     docs = documents(spark, [(1, "ab", "second"), (2, "ab", "first")], COLUMNS)
     model = LanguageModel.fit(docs, PieceTrie.of(PIECES), iterations=1)
