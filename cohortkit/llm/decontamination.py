@@ -30,6 +30,9 @@ year cent dollar euro rupee peso degree watt volt joule calorie byte acre hectar
 UNIT_SYMBOLS = "mm cm m km ft mi mg g kg lb lbs oz ml sec min hr hrs mph kph usd eur gbp kb mb gb".split()
 UNITS = [*UNIT_NAMES, *(name + "s" for name in UNIT_NAMES), *UNIT_SYMBOLS, "inch", "inches", "foot", "feet", "percent"]
 
+# Pronouns of the third person. They change along with the names, so they all read "they".
+PRONOUNS = "he him his himself she her hers herself they them their theirs themselves".split()
+
 # A token is a number or a word. Punctuation, signs and white space only separate tokens.
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
@@ -108,9 +111,10 @@ def template_of(tokens: Column) -> Column:
     """Tokens in lower case, with placeholders for numbers, units and names. Any capitalised word may be a name."""
 
     def canonical(token: Column, lowered: Column) -> Column:
+        listed = F.when(lowered.isin(NUMBER_WORDS), "<number>").when(lowered.isin(PRONOUNS), "they").otherwise("<unit>")
         return (
-            F.when(F.ascii(token).between(ord("0"), ord("9")) | lowered.isin(NUMBER_WORDS), "<number>")
-            .when(lowered.isin(UNITS), "<unit>")
+            F.when(F.ascii(token).between(ord("0"), ord("9")), "<number>")
+            .when(lowered.isin(*NUMBER_WORDS, *PRONOUNS, *UNITS), listed)
             .when((token != lowered) & token.rlike(_CAPITALISED), "<name>")
             .otherwise(lowered)
         )

@@ -59,6 +59,14 @@ def test_copies_and_consistent_rewordings_are_found(spark, benchmark):
     assert_cases_are_told_apart(spark, benchmark)
 
 
+def test_pronouns_may_change_along_with_a_name(spark):
+    story = "{0} has {1} pens in {2} bag. {3} lends {2} friend some, who thanks {4}. How many are in {2} bag now?"
+    items = documents(spark, [(1, story.format("Ann", 9, "her", "She", "her"))], "item_id long, text string")
+    retold, other = story.format("Tom", 14, "his", "He", "him"), story.format("Tom", 14, "the", "Kim", "all")
+    flagged = flag_contaminated(documents(spark, [(1, retold), (2, other)]), items)
+    assert rows_of(flagged) == [(1, True, [1], 10, 10), (2, False, [], 0, 0)]
+
+
 def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, benchmark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", 3)
     with without_broadcasts(spark):
