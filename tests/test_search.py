@@ -49,6 +49,12 @@ def test_folds_equal_ntile_per_class(spark, table, n_folds):
     tile = F.ntile(n_folds).over(Window.partitionBy("label").orderBy("row_ord", "device_id"))
     with with_many_partitions(spark):
         assert_same_rows(stratified_folds(table, n_folds), table.withColumn("fold", tile - 1))
+        assert_same_rows(Folds.stratified(table, n_folds).rows, table.withColumn("fold", tile - 1))
+
+
+def test_no_training_rows_give_no_folds(table):
+    folds = Folds.stratified(table.limit(0))
+    assert (folds.rows.collect(), folds.classes, folds.numbers) == ([], [], [])
 
 
 def test_log_loss_is_finite_and_never_negative(spark):
