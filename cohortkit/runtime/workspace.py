@@ -4,8 +4,10 @@ Whatever is written here outlives any executor, so a job that loses one reads it
 recomputing, or worse, recomputing differently.
 """
 
+import atexit
 import functools
 import gc
+import shutil
 import tempfile
 import threading
 
@@ -18,14 +20,19 @@ _lock = threading.RLock()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a single-machine session may leave it unset."""
+    """The folder that all executors share.
+
+    Only a single-machine session may leave it unset. It then gets a new folder that lasts as long as the application.
+    """
     context = spark.sparkContext
     with _lock:
         root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not root:
             if not is_single_machine(context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
+            own_folder = tempfile.mkdtemp(prefix="cohortkit-")
+            atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+            context.setCheckpointDir(own_folder)
     return root or context.getCheckpointDir()
 
 
@@ -38,7 +45,7 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of an unused shared folder, for output that stays after the application ends."""
+    """The path of an unused shared folder, for output that stays as long as the `shared_root` does."""
     return join_path(shared_root(spark), unique_name(purpose))
 
 

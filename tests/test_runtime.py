@@ -1,5 +1,8 @@
 """Shared storage and concurrent jobs."""
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -23,6 +26,18 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_session_takes_only_its_own_fallback_folder_away(tmp_path):
+    (tmp_path / "other.txt").write_text("not the library's")
+    program = (
+        "from cohortkit import build_session; from cohortkit.runtime.workspace import materialize\n"
+        "print(*materialize(build_session(master='local[1]').range(3)).inputFiles())"
+    )
+    no_defaults = {"TMPDIR": str(tmp_path), "SPARK_CONF_DIR": str(tmp_path), "PYSPARK_SUBMIT_ARGS": "pyspark-shell"}
+    settings = {"env": os.environ | no_defaults, "cwd": Path(__file__).parents[1], "timeout": 120}
+    assert str(tmp_path) in subprocess.check_output([sys.executable, "-c", program], text=True, **settings)
+    assert [path.name for path in tmp_path.iterdir()] == ["other.txt"]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     files, path = Files(spark), str(tmp_path / "deep" / "note.json")
     files.publish_json(path, {"text": "é"})
