@@ -23,6 +23,9 @@ from cohortkit.runtime.workspace import materialize
 
 Schedule = Sequence[float]
 
+# A document is long if it holds more than this share of its source, so a source has under a hundred long ones.
+_LONG_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -73,8 +76,9 @@ def plan_curriculum(
     """Decide how often and when each document is used. Sizes are counted in words.
 
     A source goes through its documents in an order drawn by hash, epoch after epoch, and a document is taken whole
-    if its middle comes before the target. So each source ends within half a document of its target, and reruns
-    agree however the input is partitioned.
+    if its middle comes before the target. A long one that would overshoot lets those behind it fill the gap. So each
+    source ends within half a document of its target, mostly a short one, and reruns agree however the input is
+    partitioned.
 
     Null and empty texts have size 0 and are never used. Null is a source like any other. Ids may be null or
     shared, and repeated rows count as separate documents. Equal times go by id. Other columns are ignored, and
@@ -92,14 +96,18 @@ def plan_curriculum(
     slice_bits = (8 * shuffle_width(docs.sparkSession)).bit_length()
     rows = materialize(sized).withColumns({"draw": draw, "slice": F.shiftright(draw, 64 - slice_bits)})
 
-    slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("size"))
+    slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("size"), F.max("size").alias("longest"))
     slices = materialize(slices.withColumn("slice_start", _sum_before("size", ["source"], ["slice"])))
     sources = materialize(_with_targets(slices.groupBy("source").agg(F.sum("size").alias("source_size")), mix))
     start = F.col("slice_start") + _sum_before("size", ["source", "slice"], ["draw", "key", "serial"])
-    targeted = rows.join(slices.drop("size").join(sources, "source"), ["source", "slice"])
-    placed = targeted.withColumn("start", start)
-
-    middle = F.col("epoch") * F.col("source_size") + F.col("start") + F.col("size") / 2
+    slices = slices.drop("size").join(sources, "source")
+    targeted = rows.join(slices, ["source", "slice"])
+    long_from = _LONG_SHARE * F.col("source_size")
+    long = targeted.where(F.col("longest") > long_from).withColumn("start", start).where(F.col("size") > long_from)
+    slices = slices.join(materialize(_skipped(long)), "source", "left")
+    placed = rows.join(slices, ["source", "slice"]).withColumn("start", start)
+
+    middle = _words_before_use() + F.col("size") / 2
     uses = placed.where("size > 0").withColumn("epoch", F.explode(indices(F.lit(mix.max_epochs))))
     timed = uses.where(middle < F.col("target")).select(
         "serial", "key", "epoch", _time_when_due(middle / F.col("target"), F.col("schedule")).alias("time")
@@ -130,6 +138,36 @@ def _sum_before(value: str, groups: list[str], order: list[str | Column]) -> Col
     return F.sum(value).over(earlier) - F.col(value)
 
 
+def _total_size(documents: Column) -> Column:
+    return F.aggregate(documents, F.lit(0).cast("long"), lambda total, document: total + document["size"])
+
+
+def _skipped(long: DataFrame) -> DataFrame:
+    """Per source, the `start` and `size` of the long documents that its last, partial epoch has `skipped`.
+
+    These would end further beyond the target than all documents behind them would end short of it.
+    """
+
+    def consider(skipped: Column, document: Column) -> Column:
+        gap = F.col("target") % F.col("source_size") - document["start"] + _total_size(skipped)
+        behind = F.col("source_size") - document["start"] - document["size"]
+        overshoots = (gap > 0) & (document["size"] - gap > F.greatest(gap - behind, F.lit(0)))
+        return F.when(overshoots, F.array_append(skipped, document)).otherwise(skipped)
+
+    in_order = F.sort_array(F.collect_list(F.struct("start", "size"))).alias("long")
+    listed = long.groupBy("source", "source_size", "target").agg(in_order)
+    return listed.select("source", F.aggregate("long", F.slice("long", 1, 0), consider).alias("skipped"))
+
+
+def _words_before_use() -> Column:
+    """The words that a source has given before a document's use in an `epoch`; null if that epoch skips it."""
+    start, source_size = F.col("start"), F.col("source_size")
+    is_partial = (F.col("epoch") + 1) * source_size > F.col("target")
+    skipped = F.coalesce(F.when(is_partial, F.col("skipped")), F.array())
+    moved_up = start - _total_size(F.filter(skipped, lambda document: document["start"] < start))
+    return F.when(~F.array_contains(skipped["start"], start), F.col("epoch") * source_size + moved_up)
+
+
 def _integrated(schedule: Schedule) -> Column:
     weights = [float(weight) for weight in schedule] * (2 if len(schedule) == 1 else 1)
     demand = [0.0]

@@ -50,6 +50,22 @@ def test_sources_end_within_half_a_document_of_their_reshared_targets(uses):
     assert uses.serial.value_counts().max() == 2
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_would_overshoot(spark):
+    sizes = [400, 300, 200] + [10] * 110
+    rows = [(1000 * source + n, "w " * size, str(source)) for source in range(20) for n, size in enumerate(sizes)]
+    plan = plan_curriculum(documents(spark, rows, COLUMNS), Mix([(1,)], budget=1.3, max_epochs=2))
+    uses = plan.sequence.join(plan.documents, ["serial", "key"]).orderBy("position").toPandas()
+    for _, own in uses.groupby("source"):
+        assert own["size"].sum() == 2600 and (own.epoch == 0).sum() == len(sizes)
+        assert list(2600 * own.time) == pytest.approx(list(own["size"].cumsum() - own["size"] / 2))
+
+
+@pytest.mark.parametrize(("budget", "n_uses"), [(0.19, 2), (0.11, 1), (1.99, 20)])
+def test_a_source_of_long_documents_only_ends_at_the_nearest_whole_one(spark, budget, n_uses):
+    docs = documents(spark, [(number, "w " * 100, "a") for number in range(10)], COLUMNS)
+    assert plan_curriculum(docs, Mix([(1,)], budget, max_epochs=2)).sequence.count() == n_uses
+
+
 def test_words_are_delivered_as_the_schedules_demand(uses):
     assert list(uses.position) == list(range(len(uses))) and uses.time.is_monotonic_increasing
     integrals = {"é": lambda t: t**2, "a": lambda t: t, "b": lambda t: 1 - (1 - 2 * min(t, 0.5)) ** 2}
