@@ -4,6 +4,9 @@ Texts become templates: "Ann buys 3 kg" and "Bo buys 7.5 pounds" both read "<nam
 of the documents' templates are hash-joined with those of the benchmark. A match counts if it is verbatim, or if
 its slots are filled consistently: whoever stands for Ann does so throughout, and for nobody else.
 
+Several words may fill one slot, as in "Mary Jane buys twenty-five kg". A text with such words is read a second time
+with them joined. The reading word by word stays, since neighbouring capitals may also be a title or two names.
+
 Only Spark's own functions are used. Of the documents, only windows with a benchmark's hash are shuffled.
 """
 
@@ -35,7 +38,15 @@ PRONOUNS = "he him his himself she her hers herself they them their theirs thems
 
 # A token is a number or a word. Punctuation, signs and white space only separate tokens.
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+"
-_CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
+_CAPITALISED = r"\p{Lu}\p{M}{0,3}\p{Ll}"
+
+# The space or hyphen between two capitalised words or two number words. Looking ahead is cheaper, so it comes first.
+_NAME_PART, _NUMBER_PART = _CAPITALISED + r"[\p{L}\p{M}]{0,30}", "|".join(NUMBER_WORDS)
+_GAP_IN_NAME = rf"(?={_CAPITALISED})(?<=(?<!\pL){_NAME_PART}.)"
+_GAP_IN_NUMBER = rf"(?=(?:{_NUMBER_PART})(?!\pL))(?<=(?<!\pL)(?i:{_NUMBER_PART}).)"
+_GAP_IN_SLOT = f"[ -](?:{_GAP_IN_NAME}|{_GAP_IN_NUMBER})"
+# As a combining mark, this makes one token of the words on both sides.
+_JOINER = "\N{COMBINING GRAPHEME JOINER}"
 
 # So many window hashes take about 130 MB in a broadcast table.
 MAX_BROADCAST_WINDOWS = 2_000_000
@@ -69,13 +80,14 @@ def flag_contaminated(
     """Compare whole documents with a benchmark of `item_id` and `text`.
 
     Returns per document: its id, whether it is `contaminated`, the sorted `item_ids` found in it, the number of
-    matching windows (`n_windows`), and how many of them have changed slots (`n_reworded`).
+    matching windows (`n_windows`), and how many of them have changed slots (`n_reworded`). Each item is counted in
+    the reading that matches most of its windows.
 
     Null and empty texts are clean, and such items match nothing. Ids may be null or shared on both sides. Repeated
     documents are all returned, and repeated items count once. Other columns are ignored. No documents give no
     rows, and an empty benchmark leaves all documents clean.
     """
-    found = _matching_passages(docs, benchmark, matching, id_col, text_col).groupBy("row").agg(
+    found = _best_readings(_matching_passages(docs, benchmark, matching, id_col, text_col)).groupBy("row").agg(
         F.sort_array(F.collect_set("item.id")).alias("item_ids"),
         F.sum("n_windows").alias("n_windows"),
         F.sum("n_reworded").alias("n_reworded"),
@@ -115,11 +127,21 @@ def template_of(tokens: Column) -> Column:
         return (
             F.when(F.ascii(token).between(ord("0"), ord("9")), "<number>")
             .when(lowered.isin(*NUMBER_WORDS, *PRONOUNS, *UNITS), listed)
-            .when((token != lowered) & token.rlike(_CAPITALISED), "<name>")
+            .when((token != lowered) & token.rlike("^" + _CAPITALISED), "<name>")
             .otherwise(lowered)
         )
 
-    return F.zip_with(tokens, _lowered(tokens), canonical)
+    # Joined words are of the kind of their first.
+    first_words = F.transform(tokens, lambda token: F.substring_index(F.lower(token), _JOINER, 1))
+    return F.zip_with(tokens, first_words, canonical)
+
+
+def _readings(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The `tokens` of each `row` word by word, as `reading` 0, and if it has slots of several words, joined as 1."""
+    texts = table.select(row_key(id_col, text_col).alias("row"), column(text_col).alias("text"))
+    readings = F.array_distinct(F.array("text", F.regexp_replace("text", _GAP_IN_SLOT, _JOINER)))
+    read = texts.select("row", F.posexplode(readings).alias("reading", "text"))
+    return read.select("row", "reading", tokens_of(F.col("text")).alias("tokens"))
 
 
 def _lowered(tokens: Column) -> Column:
@@ -128,14 +150,20 @@ def _lowered(tokens: Column) -> Column:
 
 def _benchmark_windows(benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
     """Each item's windows. Lower-casing a passage hides its names, so items are indexed that way as well."""
-    items = benchmark.select(row_key("item_id", "text").alias("item"), tokens_of(F.col("text")).alias("tokens"))
+    items = _readings(benchmark, "item_id", "text")
     spellings = items.where(F.size("tokens") >= matching.min_tokens).select(
-        "item", F.explode(F.array("tokens", _lowered(F.col("tokens")))).alias("tokens")
+        F.col("row").alias("item"),
+        F.col("reading").alias("item_reading"),
+        F.explode(F.array("tokens", _lowered(F.col("tokens")))).alias("tokens"),
     )
     starts = indices(F.greatest(F.size("tokens") - matching.window + 1, F.lit(1)))
     tokens = F.slice("tokens", F.col("item_start") + 1, matching.window)
     windows = spellings.withColumn("item_start", F.explode(starts)).select(
-        "item", "item_start", template_of(tokens).alias("template"), _lowered(tokens).alias("item_values")
+        "item",
+        "item_reading",
+        "item_start",
+        template_of(tokens).alias("template"),
+        _lowered(tokens).alias("item_values"),
     )
     return windows.distinct().withColumn("hash", F.xxhash64(F.slice("template", 1, matching.min_tokens)))
 
@@ -149,13 +177,13 @@ def _matching_windows(
     if hashes.count() <= MAX_BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
 
-    texts = docs.select(row_key(id_col, text_col).alias("row"), tokens_of(column(text_col)).alias("tokens"))
-    texts = texts.withColumn("canonical", template_of(F.col("tokens")))
+    texts = _readings(docs, id_col, text_col).withColumn("canonical", template_of(F.col("tokens")))
     start = F.col("start")
     candidates = (
         texts.withColumn("start", F.explode(indices(F.size("tokens") - matching.min_tokens + 1)))
         .select(
             "row",
+            "reading",
             "start",
             F.xxhash64(*(F.col("canonical")[start + i] for i in range(matching.min_tokens))).alias("hash"),
             F.slice("tokens", start + 1, matching.window).alias("tokens"),
@@ -177,7 +205,7 @@ def _matching_passages(
     matches = _matching_windows(docs, benchmark, matching, id_col, text_col).select(
         "row",
         "item",
-        "start",
+        F.struct("reading", "item_reading").alias("readings"),
         (F.col("start") - F.col("item_start")).alias("shift"),
         (F.col("values") == F.col("item_values")).alias("verbatim"),
         slots.alias("slots"),
@@ -186,7 +214,7 @@ def _matching_passages(
     # A passage has no more windows than its item.
     passages = (
         matches.where(F.col("verbatim") | (F.col("fixed_share") >= matching.min_fixed_share))
-        .groupBy("row", "item", "shift")
+        .groupBy("row", "item", "readings", "shift")
         .agg(
             F.count_if("verbatim").alias("n_verbatim"),
             F.count_if(~F.col("verbatim")).alias("n_changed"),
@@ -196,7 +224,13 @@ def _matching_passages(
     n_one_to_one = F.least(*(F.size(F.array_distinct(f"substitutions.{side}")) for side in ("item_values", "values")))
     consistent = n_one_to_one >= matching.min_consistency * F.size("substitutions")
     n_reworded = F.when(consistent, F.col("n_changed")).otherwise(0)
-    counted = passages.select(
-        "row", "item", (F.col("n_verbatim") + n_reworded).alias("n_windows"), n_reworded.alias("n_reworded")
-    )
-    return counted.where(F.col("n_windows") > 0)
+    n_windows = (F.col("n_verbatim") + n_reworded).alias("n_windows")
+    return passages.select("row", "item", "readings", n_windows, "n_verbatim").where(F.col("n_windows") > 0)
+
+
+def _best_readings(passages: DataFrame) -> DataFrame:
+    """Per document and item, the counts of the readings with the most windows, and then the most verbatim ones."""
+    counts = F.struct(*(F.sum(name).alias(name) for name in ("n_windows", "n_verbatim")))
+    by_readings = passages.groupBy("row", "item", "readings").agg(counts.alias("counts"))
+    best = by_readings.groupBy("row", "item").agg(F.max("counts").alias("counts")).select("row", "item", "counts.*")
+    return best.withColumn("n_reworded", F.col("n_windows") - F.col("n_verbatim"))

@@ -10,7 +10,7 @@ from cohortkit.operators.columns import small_table
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """row key node parent bucket count data spans start end tokens hash size serial target weight
-prediction score language content scope messages part perspective id found grade draw""".split()
+prediction score language content scope messages part perspective id found grade draw reading""".split()
 
 
 def documents(spark: SparkSession, rows: list[tuple], columns: str = "doc_id long, text string") -> DataFrame:

@@ -25,6 +25,8 @@ CASES = [
     (" ".join(ORIGINAL.split()[5:18]), [1], False),
     (" ".join(ORIGINAL.split()[5:17]), [], False),
     (QUESTION.format("Émile", "Kim", "Émile", "1,250.5", "seven", "pounds"), [1], True),
+    (QUESTION.format("Mary Jane", "Jean-Luc Émile", "Mary Jane", "twenty-five", "two hundred", "tons"), [1], True),
+    ("Li Na buys forty-two tons of flour at the market and gives forty two grams of it to Li Na.", [], False),
     ("Kim buys 5 tons of flour at the market and gives 5 grams of it to Kim.", [], False),
     (ORIGINAL.replace("flour", "sand").replace("gives", "lends"), [], False),
     (SHORT, [2], False),
@@ -67,6 +69,21 @@ def test_pronouns_may_change_along_with_a_name(spark):
     assert rows_of(flagged) == [(1, True, [1], 10, 10), (2, False, [], 0, 0)]
 
 
+def test_slots_of_several_words_in_an_item_match_single_words_and_count_once(spark):
+    item = QUESTION.format("Mary Jane", "Li Na", "Mary Jane", "Twenty-five", "3", "kg")
+    items = documents(spark, [(1, item)], "item_id long, text string")
+    flagged = flag_contaminated(documents(spark, [(1, item), (2, ORIGINAL)]), items)
+    # The item has 35 words and 30 tokens when joined. One window lies between the changed slots.
+    assert rows_of(flagged) == [(1, True, [1], 23, 0), (2, True, [1], 18, 17)]
+
+
+def test_a_run_of_capitalised_words_is_still_found_word_by_word(spark):
+    title = "Who Painted The Quiet Harbour Of The Northern Isles"
+    items = documents(spark, [(1, title)], "item_id long, text string")
+    docs = documents(spark, [(1, f"Quiz Night {title}?"), (2, "Ten Ways To Keep Your Garden Green All Summer Long")])
+    assert rows_of(flag_contaminated(docs, items)) == [(1, True, [1], 1, 0), (2, False, [], 0, 0)]
+
+
 def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, benchmark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", 3)
     with without_broadcasts(spark):
