@@ -61,21 +61,21 @@ class SecretScanner:
         # There are seven encodings, and no text is long enough for over 31 length classes.
         return cls(dict(steps.groupBy("stratum").agg(cutoff).collect()), min_length, fdr)
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, with_names: bool = False) -> Column:
         """The secrets of a whole text as `start`, `end` (code points, end exclusive) and `kind`, by start.
 
         `assign` is a value of at least 8 characters given to a name such as "password", `access` a cloud access
         key id, `hex` at least 32 hex digits, and `random` a token that the tests could not clear. Spans of
-        different kinds may overlap. A null or empty text has none.
+        different kinds may overlap. A null or empty text has none. With `with_names`, an `assign` span is the
+        whole assignment, from the name to the end of the value.
         """
 
         def found(whole: Column) -> Column:
-            assigned = F.transform(
-                located_matches(whole, _ASSIGNMENT),
-                lambda match: match.withField("value", F.regexp_extract(match["value"], _ASSIGNMENT, 2)),
+            assigned = F.filter(
+                located_matches(whole, _ASSIGNMENT), lambda m: F.length(_assigned_value(m)) >= _MIN_ASSIGNED_LENGTH
             )
             by_kind = (
-                F.filter(assigned, lambda match: F.length(match["value"]) >= _MIN_ASSIGNED_LENGTH),
+                assigned if with_names else F.transform(assigned, lambda m: m.withField("value", _assigned_value(m))),
                 located_matches(whole, _ACCESS_KEY),
                 located_matches(whole, _LONG_HEX),
                 F.filter(located_matches(whole, _token(self.min_length)), lambda m: self.looks_random(m["value"])),
@@ -103,14 +103,16 @@ class SecretScanner:
         return replace_spans(text, self.spans(text), marker)
 
 
-def scan_secrets(docs: DataFrame, fdr: float = 0.05, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, fdr: float = 0.05, id_col: str = "doc_id", text_col: str = "text", with_names: bool = False
+) -> DataFrame:
     """One row per document, with its id and the `spans` of a scanner calibrated on these documents.
 
     Null and empty texts have no spans, and long ones are scanned in full. Null ids and repeated rows are
     returned as they come. Other columns are ignored, and no documents give no rows.
     """
     scanner = SecretScanner.calibrate(docs, fdr, text_col=text_col)
-    return docs.select(column(id_col), scanner.spans(column(text_col)).alias("spans"))
+    return docs.select(column(id_col), scanner.spans(column(text_col), with_names).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, fdr: float = 0.05, text_col: str = "text") -> DataFrame:
@@ -119,6 +121,10 @@ def redact_secrets(docs: DataFrame, fdr: float = 0.05, text_col: str = "text") -
     return docs.withColumn(text_col, scanner.redacted(column(text_col)))
 
 
+def _assigned_value(match: Column) -> Column:
+    return F.regexp_extract(match["value"], _ASSIGNMENT, 2)
+
+
 def _token(min_length: int) -> str:
     return f"[A-Za-z0-9+/_-]{{{min_length},}}"
 

@@ -1,5 +1,6 @@
 """Secret scans against Python's own patterns. Every credential here is made up for the test."""
 
+import hashlib
 import random
 import re
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.llm.queries import secret_scan
 from cohortkit.llm.randomness import ENCODINGS, assess
 from cohortkit.llm.secrets import PATTERN_KINDS, SecretScanner, redact_secrets, scan_secrets
 from cohortkit.operators.columns import small_table
@@ -55,6 +57,15 @@ def test_patterns_find_the_spans_that_python_finds(spark):
         assert [tuple(span) for span in found[number] if span.kind != "random"] == pattern_spans(text)
 
 
+def test_the_report_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f"😀 Token = '{'f' * 32}' passwd=1234567 apikey:AKIA{'A' * 12}", "password = short", None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [((2, 1, 1), "assign:2:43,hex:11:43,assign:60:83,access:67:83"), ((0, 0, 0), ""), ((0, 0, 0), "")]
+    for row, (counts, spans) in zip(sorted(secret_scan(spark, str(tmp_path)).collect()), expected, strict=True):
+        assert (row.n_assign, row.n_access, row.n_hex) == counts
+        assert (row.spans, row.base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())
+
+
 def test_each_test_notices_its_own_kind_of_order(spark):
     few_symbols, sorted_symbols, alternating = "03a9f" * 8, "00112233445566778899aabbccddeeff", "08192a3b4c5d6e7f" * 2
     found = assessed(spark, [few_symbols, "qazwsxedcrfvtgbyhnujmikolp", alternating, sorted_symbols, KEY])
