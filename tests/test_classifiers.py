@@ -1,12 +1,14 @@
 """The classifiers against brute-force versions, on one partition and on many."""
 
+import pickle
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from cohortkit.ml import blocks, forest, gini_trees
+from cohortkit.ml import blocks, boosting, forest, gini_trees
 from cohortkit.ml.binning import bin_edges
 from cohortkit.ml.boosting import BoostingClassifier
 from cohortkit.ml.forest import ForestClassifier
@@ -107,6 +109,34 @@ def test_trees_tell_two_neighbouring_rare_codes_apart_among_thousands(spark, cla
     assert_allclose(probabilities[:, 0], [0, 1, 0], atol=0.01)
 
 
+@pytest.fixture
+def pass_sizes(monkeypatch) -> list[int]:
+    """The bytes that each pass of a solver brings to the Spark application."""
+    sizes, total = [], blocks.Blocks.total
+
+    def recording(*arguments):
+        answer = total(*arguments)
+        sizes.append(len(pickle.dumps(answer)))
+        return answer
+
+    monkeypatch.setattr(blocks.Blocks, "total", recording)
+    return sizes
+
+
+def test_boosting_on_many_codes_collects_small_summaries(spark, pass_sizes):
+    table = spark.range(50_000).selectExpr("id AS code", "id % 7 AS small", "string(pmod(hash(id), 3)) AS label")
+    BoostingClassifier(n_rounds=1).fit(table)
+    assert len(pass_sizes) == 3 and max(pass_sizes) < 100_000
+
+
+@pytest.mark.parametrize("dense_bins", [0, 20])
+def test_boosting_on_sorted_rows_equals_the_textbook_algorithm(table, any_partitioning, monkeypatch, dense_bins):
+    monkeypatch.setattr(boosting, "MAX_DENSE_BINS", dense_bins)
+    classifier = BoostingClassifier(n_rounds=4, learning_rate=0.3, min_leaf=11)
+    expected = brute_force.boosted_probabilities(FEATURES, LABELS, n_rounds=4, rate=0.3, depth=3, min_leaf=11)
+    assert_allclose(in_row_order(classifier.fit(table).transform(table)), expected, atol=1e-9)
+
+
 def test_boosting_through_checkpoints_and_several_levels_of_sums_changes_nothing(spark, table, monkeypatch):
     classifier = BoostingClassifier(n_rounds=14, min_leaf=11)
     expected = in_row_order(classifier.fit(table).transform(table))
