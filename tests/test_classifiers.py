@@ -8,6 +8,7 @@ from numpy.testing import assert_allclose
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from cohortkit.jobs import brand_boosting
 from cohortkit.ml import blocks, boosting, forest, gini_trees
 from cohortkit.ml.binning import bin_edges
 from cohortkit.ml.boosting import BoostingClassifier
@@ -17,6 +18,7 @@ from cohortkit.ml.linear import LogisticClassifier, LogisticModel, SupportVector
 from cohortkit.ml.mllib import MllibClassifier
 from cohortkit.ml.one_hot_logistic import OneHotLogisticClassifier
 from cohortkit.ml.persistence import load_stage, save_stage
+from cohortkit.ml.search import expand_grid
 from cohortkit.ml.shares import ClassShares
 from cohortkit.ml.stacking import StackedClassifier
 from cohortkit.ml.stage import fit_variants, with_settings
@@ -129,6 +131,18 @@ def test_boosting_on_many_codes_collects_small_summaries(spark, pass_sizes):
     assert len(pass_sizes) == 3 and max(pass_sizes) < 100_000
 
 
+@pytest.fixture
+def many_phones(spark):
+    devices = ["string(id) AS device_id", "id AS row_ord", "string(pmod(hash(id), 3)) AS label"]
+    return spark.range(12_000).selectExpr(*devices, "string(id % 9) AS phone_brand", "string(id) AS device_model")
+
+
+def test_the_six_brand_candidates_together_collect_small_summaries(many_phones, pass_sizes):
+    grid = expand_grid(brand_boosting.GRID | {"boosting__n_rounds": [1]})
+    fit_all([with_settings(brand_boosting.classifier(), settings) for settings in grid], many_phones)
+    assert len(pass_sizes) == 3 and max(pass_sizes) < 2_000_000
+
+
 @pytest.mark.parametrize("dense_bins", [0, 20])
 def test_boosting_on_sorted_rows_equals_the_textbook_algorithm(table, any_partitioning, monkeypatch, dense_bins):
     monkeypatch.setattr(boosting, "MAX_DENSE_BINS", dense_bins)
