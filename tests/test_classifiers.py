@@ -8,7 +8,7 @@ from numpy.testing import assert_allclose
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from cohortkit.jobs import brand_boosting
+from cohortkit.jobs import brand_boosting, feature_family_ensemble
 from cohortkit.ml import blocks, boosting, forest, gini_trees
 from cohortkit.ml.binning import bin_edges
 from cohortkit.ml.boosting import BoostingClassifier
@@ -143,6 +143,12 @@ def test_the_six_brand_candidates_together_collect_small_summaries(many_phones,
     assert len(pass_sizes) == 3 and max(pass_sizes) < 2_000_000
 
 
+def test_the_stacked_phone_model_collects_small_summaries(many_phones, pass_sizes):
+    base = feature_family_ensemble.stacked_classifier().settings.parts["phone"]
+    with_settings(base, {"model__n_rounds": 1}).fit(many_phones)
+    assert len(pass_sizes) == 3 and max(pass_sizes) < 300_000
+
+
 @pytest.mark.parametrize("dense_bins", [0, 20])
 def test_boosting_on_sorted_rows_equals_the_textbook_algorithm(table, any_partitioning, monkeypatch, dense_bins):
     monkeypatch.setattr(boosting, "MAX_DENSE_BINS", dense_bins)
