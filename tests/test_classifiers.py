@@ -149,6 +149,12 @@ def test_the_stacked_phone_model_collects_small_summaries(many_phones, pass_size
     assert len(pass_sizes) == 3 and max(pass_sizes) < 300_000
 
 
+def test_selecting_the_phone_features_collects_small_summaries(many_phones, pass_sizes):
+    branch = feature_family_ensemble.classifier().settings.parts["families"].settings.parts["phone"]
+    with_settings(branch, {"select__model__n_rounds": 1}).fit(many_phones)
+    assert len(pass_sizes) == 3 and max(pass_sizes) < 300_000
+
+
 @pytest.mark.parametrize("dense_bins", [0, 20])
 def test_boosting_on_sorted_rows_equals_the_textbook_algorithm(table, any_partitioning, monkeypatch, dense_bins):
     monkeypatch.setattr(boosting, "MAX_DENSE_BINS", dense_bins)
