@@ -1,5 +1,6 @@
 """One-hot encoding with named columns, in sparse form or as a wide table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,20 @@ def _indicator_name(name: str) -> Column:
     return F.concat(F.lit(f"{name}="), column(name))
 
 
+def _distinct_ignoring_case(names: Sequence[str], others: Sequence[str]) -> dict[str, str]:
+    """A column name for each name, numbered where Spark would take it for an earlier one or for one of `others`."""
+    used = {name.casefold() for name in others}
+    reserved, distinct = {name.casefold() for name in names}, {}
+    for name in names:
+        own, number = name, 1
+        while own.casefold() in used or (number > 1 and own.casefold() in reserved):
+            number += 1
+            own = f"{name}#{number}"
+        used.add(own.casefold())
+        distinct[name] = own
+    return distinct
+
+
 @dataclass(eq=False, repr=False)
 class OneHotLayout(Fitted):
     """The columns of the encoded matrix, as a table of `feature_name` and `feature_index`."""
@@ -53,8 +68,10 @@ class OneHotLayout(Fitted):
             return column(source).eqNullSafe(feature_name[len(source) + 1 :])
 
         names = [row.feature_name for row in self.layout.orderBy("feature_index").limit(self.width).collect()]
-        encoded = (value(name).cast("double").alias(name) for name in names)
-        return dataset.select(*map(column, self._other_columns(dataset)), *encoded)
+        others, indicators = self._other_columns(dataset), [name for name in names if name not in self.numeric_columns]
+        titles = _distinct_ignoring_case(indicators, others + self.numeric_columns)
+        encoded = (value(name).cast("double").alias(titles.get(name, name)) for name in names)
+        return dataset.select(*map(column, others), *encoded)
 
     def _other_columns(self, table: DataFrame) -> list[str]:
         return [name for name in table.columns if name not in self.text_columns + self.numeric_columns]
@@ -65,6 +82,9 @@ class OneHotEncoder(Learner):
 
     Numeric columns pass through, so cast ids to text first. All columns are numbered by name. Null
     and unseen values set no indicator. `transform` gives the wide table and `cells` the sparse form.
+
+    Spark ignores case in column names. So in the wide table, values that differ only in case get the
+    columns `brand=ACME`, `brand=Acme#2`, `brand=acme#3`.
     """
 
     columns = Setting("the columns that make up the matrix")

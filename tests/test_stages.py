@@ -106,6 +106,14 @@ def test_the_wide_one_hot_table_has_sorted_names_and_zeros_for_unseen_values(tra
     assert rows_of(wide) == [("4", 5.0, 0.0, 0.0, 0.0, 1.0), ("5", None, 0.0, 1.0, 0.0, 0.0)]
 
 
+def test_values_that_differ_only_in_case_get_wide_columns_that_can_be_stored(spark, tmp_path):
+    table = small_table(spark, list(enumerate(["ACME", "Acme", "acme", "acme#2"])), "id int, brand string")
+    OneHotEncoder(columns=["brand"]).fit(table).transform(table).write.parquet(str(tmp_path / "wide"))
+    wide = spark.read.parquet(str(tmp_path / "wide"))
+    assert wide.columns == ["id", "brand=ACME", "brand=Acme#3", "brand=acme#4", "brand=acme#2"]
+    assert rows_of(wide) == [(0, 1, 0, 0, 0), (1, 0, 1, 0, 0), (2, 0, 0, 1, 0), (3, 0, 0, 0, 1)]
+
+
 def test_the_wide_queries_name_their_columns_after_the_values(spark, awkward_folder):
     wide = encodings.one_hot_labels(spark, awkward_folder, wide=True)
     assert wide.columns == ["app_id", "label_id=100", "label_id=2", "label_id=30", "label_id=31", "label_id=7"]
