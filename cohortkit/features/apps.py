@@ -8,12 +8,13 @@ The per-app tables are broadcast when their measured size allows it, and joined
 it does not. Repeated rows count every time unless a function says otherwise.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.arithmetic import is_set, total
 from cohortkit.operators.joins import fanout_join, lookup_join, measured
-from cohortkit.operators.skew import expect_joins
+from cohortkit.operators.ordering import number_rows
+from cohortkit.operators.skew import PIECE, expect_joins, gather, tasks_for
 from cohortkit.runtime.workspace import materialize
 from cohortkit.sources.dataset import Dataset
 
@@ -176,15 +177,31 @@ def device_labels(data: Dataset, apps: DataFrame, labels: DataFrame | None = Non
 def device_label_bag(data: Dataset) -> DataFrame:
     """Per device and label: all matched combinations `n`, and the distinct `n_events` and `n_apps` among them.
 
-    Each distinct count comes from the table that is already distinct in that respect, which avoids
-    expanding the three-way join once per count.
+    A device reports the same apps again and again, so its rows are merged per app before the labels multiply
+    them. To still count distinct events, those are numbered by device and each is a bit in a `word` of 64.
     """
     expect_joins(data.app_events, "app_id", "event_id")
-    senders, labels = event_senders(data.device_events).select("event_id", "device_id"), distinct_app_labels(data)
-    events = (
-        lookup_join(event_label_bag(data, labels).drop("n"), senders, "event_id", "inner", skew_from=data.app_events)
-        .groupBy("device_id", "label_id")
-        .agg(F.count("*").alias("n_events"))
+    n_tasks = tasks_for(data.app_events)
+    senders = number_rows(event_senders(data.device_events).drop("event_ts"), ["device_id", "event_id"], "place")
+    sent = lookup_join(listed_apps(data), senders, "event_id", "inner", skew_from=data.app_events, n_tasks=n_tasks)
+    first_word = F.min("word").over(Window.partitionBy("device_id", PIECE, "app_id"))
+    apps = (
+        gather(sent, "device_id", "app_id", n_tasks, skew_from=data.device_events)
+        .groupBy("device_id", PIECE, "app_id", F.shiftright("place", 6).alias("word"))
+        .agg(F.sum("copies").alias("n"), F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("events"))
+        .withColumn("is_first", F.col("word") == first_word)
+        .drop(PIECE)
+    )
+    pairs = fanout_join(apps, distinct_app_labels(data), "app_id", "inner", skew_from=data.app_events, n_tasks=n_tasks)
+    return (
+        gather(pairs, "device_id", "label_id", n_tasks, skew_from=data.device_events)
+        .groupBy("device_id", PIECE, "label_id", "word")
+        .agg(
+            F.sum(F.col("n") * F.col("label_rows")).alias("n"),
+            F.bit_count(F.bit_or("events")).alias("n_events"),
+            F.count_if("is_first").alias("n_apps"),
+        )
+        .groupBy("device_id", PIECE, "label_id")
+        .agg(*(F.sum(name).alias(name) for name in ("n", "n_events", "n_apps")))
+        .drop(PIECE)
     )
-    bag = device_labels(data, device_apps(data), labels).join(events, ["device_id", "label_id"])
-    return bag.select("device_id", "label_id", "n", "n_events", "n_apps")
