@@ -160,17 +160,22 @@ def device_apps(data: Dataset, devices: DataFrame | None = None) -> DataFrame:
     if devices is not None:
         senders = lookup_join(senders, devices, "device_id", "inner", skew_from=data.device_events)
         kept = devices.columns
-    pairs = lookup_join(listed_apps(data), senders, "event_id", "inner", skew_from=data.app_events)
-    return materialize(pairs.groupBy(*kept, "app_id").agg(F.sum("copies").alias("n")))
+    n_tasks = tasks_for(data.app_events)
+    pairs = lookup_join(listed_apps(data), senders, "event_id", "inner", skew_from=data.app_events, n_tasks=n_tasks)
+    pairs = gather(pairs, "device_id", "app_id", n_tasks, skew_from=data.device_events)
+    return materialize(pairs.groupBy(*kept, PIECE, "app_id").agg(F.sum("copies").alias("n")).drop(PIECE))
 
 
 def device_labels(data: Dataset, apps: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Turn the result of `device_apps` into one row per device and label, with `n` and its distinct `n_apps`."""
     kept = [name for name in apps.columns if name not in ("app_id", "n")]
+    expect_joins(apps, "app_id", "device_id")
+    pairs = fanout_join(apps, distinct_app_labels(data) if labels is None else labels, "app_id", "inner")
     return (
-        fanout_join(apps, distinct_app_labels(data) if labels is None else labels, "app_id", "inner")
-        .groupBy(*kept, "label_id")
+        gather(pairs, "device_id", "label_id", tasks_for(apps), skew_from=apps)
+        .groupBy(*kept, PIECE, "label_id")
         .agg(F.sum(F.col("n") * F.col("label_rows")).alias("n"), F.count("*").alias("n_apps"))
+        .drop(PIECE)
     )
 
 

@@ -12,7 +12,8 @@ from cohortkit.functions.text import as_category
 from cohortkit.operators.columns import stack_tables
 from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.ordering import sorted_vocabulary
-from cohortkit.runtime.workspace import materialize
+from cohortkit.operators.skew import tasks_for
+from cohortkit.runtime.workspace import materialize, materialize_in_buckets
 from cohortkit.sources.dataset import Dataset
 
 
@@ -39,7 +40,8 @@ def device_indicators(data: Dataset, devices: DataFrame, families: Sequence[str]
     """The indicators that each of the devices has set, as stored rows of `family`, `device_id` and `item`.
 
     The families to choose from are 'brand', 'model', 'app', 'label', and 'activity' for the event count,
-    whose items are the doubling ranges 0, 1-2, 3-6, 7-14 and so on.
+    whose items are the doubling ranges 0, 1-2, 3-6, 7-14 and so on. Every fit and every scoring joins the rows
+    to its devices, so they are stored in buckets by device.
     """
     ids = devices.select("device_id")
     facts = with_blocks(ids, first_phones(data), event_counts(data))
@@ -57,4 +59,5 @@ def device_indicators(data: Dataset, devices: DataFrame, families: Sequence[str]
         "label": device_labels(data, apps).select("device_id", as_category(F.col("label_id")).alias("item")),
     }
     indicators = stack_tables(bags, "family").unionByName(own.where(F.col("item").isNotNull()))
-    return materialize(indicators.where(F.col("family").isin(list(families))))
+    n_buckets = max(tasks_for(apps), tasks_for(ids))
+    return materialize_in_buckets(indicators.where(F.col("family").isin(list(families))), "device_id", n_buckets)

@@ -25,8 +25,8 @@ from cohortkit.runtime.workspace import materialize
 
 def _cells(indicators: DataFrame, families: Sequence[str], devices: DataFrame) -> DataFrame:
     """The devices' indicators in these families, each with a `key` that is unique across families."""
-    cells = lookup_join(indicators.where(F.col("family").isin(list(families))), devices, "device_id", "inner")
-    return cells.withColumn("key", _indicator_key())
+    wanted = indicators.where(F.col("family").isin(list(families)))
+    return lookup_join(wanted, devices, "device_id", "inner", skew_from=indicators).withColumn("key", _indicator_key())
 
 
 def _indicator_key() -> Column:

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from cohortkit import open_dataset
+from cohortkit.features.sparse import device_indicators
 from cohortkit.operators import skew
 from cohortkit.plans import app_usage
 from tests.support import assert_same_rows, plan_of, run_sql, without_broadcasts
@@ -27,3 +29,14 @@ def test_device_bags_never_shuffle_a_row_per_event_and_label(spark, any_folder,
     assert [{"event_id", "label_id"} <= columns for columns, _ in shuffles(bag)].count(True) == 0
     assert [{"device_id", "label_id"} <= columns for columns, _ in shuffles(bag)].count(True) == 1
     assert_same_rows(bag, run_sql(any_folder, app_usage.DEVICE_LABEL_BAG_SQL))
+
+
+def test_stored_indicators_are_joined_to_devices_without_being_shuffled(spark, tiny_folder, as_if_large):
+    data, tables_before = open_dataset(spark, tiny_folder), spark.catalog.listTables()
+    indicators = device_indicators(data, data.train_devices, ["app"])
+    joined = indicators.join(data.train_devices, "device_id").select("device_id", "item")
+    assert [columns for columns, _ in shuffles(joined)] == [{"device_id"}]
+    assert spark.catalog.listTables() == tables_before
+    expected = """SELECT DISTINCT device_id, app_id::VARCHAR AS item FROM train_devices
+        JOIN device_events USING (device_id) JOIN app_events USING (event_id) WHERE app_id IS NOT NULL"""
+    assert_same_rows(joined, run_sql(tiny_folder, expected))
