@@ -19,29 +19,43 @@ from cohortkit.ml.compose import ChainModel
 from cohortkit.ml.linear import LogisticClassifier
 from cohortkit.ml.stage import Fitted, JointLearner, Setting, carried_columns, describe
 from cohortkit.operators.joins import lookup_join
+from cohortkit.operators.skew import fits_broadcast
 from cohortkit.runtime.concurrency import map_concurrently
 from cohortkit.runtime.workspace import materialize
 
+# The counts of so many of the most common indicators are broadcast, however many others there are.
+COMMON_INDICATORS = 50_000
+
 
 def _cells(indicators: DataFrame, families: Sequence[str], devices: DataFrame) -> DataFrame:
     """The devices' indicators in these families, each with a `key` that is unique across families."""
     wanted = indicators.where(F.col("family").isin(list(families)))
-    return lookup_join(wanted, devices, "device_id", "inner", skew_from=indicators).withColumn("key", _indicator_key())
+    cells = lookup_join(wanted, devices, "device_id", "inner", skew_from=indicators)
+    return cells.withColumn("key", F.concat_ws("=", "family", "item"))
 
 
-def _indicator_key() -> Column:
-    return F.concat_ws("=", "family", "item")
+def _most_common(counts: DataFrame) -> DataFrame | None:
+    """The counts of the `COMMON_INDICATORS`, or None if all counts can be broadcast."""
+    if fits_broadcast(counts) or counts.count() <= COMMON_INDICATORS:
+        return None
+    n_devices = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
+    return materialize(counts.orderBy(n_devices.desc(), "key").limit(COMMON_INDICATORS))
 
 
 @dataclass(eq=False, repr=False)
 class Evidence(Fitted):
-    """Per indicator, the training devices of each class that have it. Gives one feature per family and class."""
+    """Per indicator, the training devices of each class that have it. Gives one feature per family and class.
+
+    If there are too many `counts` to broadcast, `common` repeats those that most cells need. Only the other
+    cells are then shuffled to meet theirs.
+    """
 
     indicators: DataFrame
     families: list[str]
     counts: DataFrame
     sizes: dict[str, int]
     smoothing: float
+    common: DataFrame | None = None
 
     def feature_names(self) -> list[str]:
         """The names of the features, by family and then by class."""
@@ -54,21 +68,32 @@ class Evidence(Fitted):
         their label away.
         """
         ids = devices.select("device_id", *(["label"] if leave_out_own else [])).distinct()
-        keyed = self.indicators.withColumn("key", _indicator_key())
-        cells = lookup_join(_cells(self.indicators, self.families, ids), self.counts, "key", skew_from=keyed)
-        sums = (F.sum(ratio) / F.sqrt(F.count("*")) for ratio in self._log_ratios(leave_out_own))
-        per_family = cells.groupBy("device_id", "family").agg(F.array(*sums).alias("evidence"))
+        parts = self._partial_sums(_cells(self.indicators, self.families, ids), leave_out_own)
+
+        def within(family: str, value: Column) -> Column:
+            return F.sum(F.when(F.col("family") == family, value))
 
         names = self.feature_names()
         entries = (
-            F.sum(F.when(F.col("family") == family, F.col("evidence")[index]))
+            within(family, F.col("sums")[index]) / F.sqrt(within(family, F.col("n")))
             for family in self.families
             for index in range(len(self.sizes))
         )
-        wide = per_family.groupBy("device_id").agg(*(entry.alias(name) for entry, name in zip(entries, names)))
+        wide = parts.groupBy("device_id").agg(*(entry.alias(name) for entry, name in zip(entries, names)))
         carried = devices.select(*map(column, carried_columns(devices)))
         return carried.join(wide, "device_id", "left").fillna(0.0, names)
 
+    def _partial_sums(self, cells: DataFrame, leave_out_own: bool) -> DataFrame:
+        """Rows that add up, per device and family, to its number `n` of cells and the `sums` of their log ratios."""
+        ratios = list(self._log_ratios(leave_out_own))
+        totals = F.array(*map(F.sum, ratios)).alias("sums"), F.count("*").alias("n")
+        if self.common is None:
+            return cells.join(F.broadcast(self.counts), "key", "left").groupBy("device_id", "family").agg(*totals)
+        common = cells.join(F.broadcast(self.common), "key").groupBy("device_id", "family").agg(*totals)
+        rare = cells.join(F.broadcast(self.common), "key", "left_anti").join(self.counts, "key", "left")
+        rare = rare.select("device_id", "family", F.array(*ratios).alias("sums"), F.lit(1).alias("n"))
+        return common.unionByName(rare).repartition("device_id")
+
     def _log_ratios(self, leave_out_own: bool) -> Iterator[Column]:
         """Per class, ln(its smoothed share among the devices with the indicator / its overall share)."""
         n_devices = sum(self.sizes.values()) - leave_out_own
@@ -102,7 +127,7 @@ class IndicatorClassifier(JointLearner):
         families = list(dict.fromkeys(family for variant in variants for family in variant.settings.families))
         cells = _cells(shared.indicators, families, table.select("device_id", "label"))
         counts = materialize(class_counts(cells, F.col("key"), list(sizes)))
-        evidence = Evidence(shared.indicators, families, counts, sizes, shared.smoothing)
+        evidence = Evidence(shared.indicators, families, counts, sizes, shared.smoothing, _most_common(counts))
         training = materialize(evidence.summed(table, leave_out_own=True))
 
         def calibrate(variant: Self) -> ChainModel:

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit import open_dataset
 from cohortkit.features.sparse import device_indicators
+from cohortkit.ml.indicators import IndicatorClassifier
 from cohortkit.operators import skew
 from cohortkit.plans import app_usage
 from tests.support import assert_same_rows, plan_of, run_sql, without_broadcasts
@@ -40,3 +42,17 @@ def test_stored_indicators_are_joined_to_devices_without_being_shuffled(spark, t
     expected = """SELECT DISTINCT device_id, app_id::VARCHAR AS item FROM train_devices
         JOIN device_events USING (device_id) JOIN app_events USING (event_id) WHERE app_id IS NOT NULL"""
     assert_same_rows(joined, run_sql(tiny_folder, expected))
+
+
+def test_common_indicators_are_broadcast_and_rare_ones_count_all_the_same(spark, as_if_large, monkeypatch):
+    devices = spark.range(120).selectExpr("string(id) AS device_id", "id AS row_ord", "string(id % 3) AS label")
+    items = F.explode(F.expr("array(row_ord % 2, 10 + row_ord % 25, 100 + row_ord)").cast("array<string>"))
+    cells = devices.select("device_id", F.lit("app").alias("family"), items.alias("item"))
+    classifier, training = IndicatorClassifier(indicators=cells, families=["app"]), devices.where("row_ord < 80")
+    whole = classifier.fit(training)["evidence"]
+    monkeypatch.setattr("cohortkit.ml.indicators.COMMON_INDICATORS", 2)
+    split = classifier.fit(training)["evidence"]
+    assert sorted(row.key for row in split.common.collect()) == ["app=0", "app=1"]
+    assert "BroadcastHashJoin" in plan_of(split.transform(devices))
+    assert_same_rows(split.transform(devices), whole.transform(devices))
+    assert_same_rows(split.summed(training, leave_out_own=True), whole.summed(training, leave_out_own=True))
