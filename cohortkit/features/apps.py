@@ -143,10 +143,11 @@ def event_label_bag(data: Dataset, labels: DataFrame | None = None) -> DataFrame
     return pairs.groupBy("event_id", "label_id").agg(F.sum("label_rows").alias("n"))
 
 
-def sent_apps(data: Dataset) -> DataFrame:
+def sent_apps(data: Dataset, n_tasks: int = 0) -> DataFrame:
     """The `app_events` rows that name an app and have a sender, with `device_id` and the event's `copies`."""
     senders = event_senders(data.device_events).select("event_id", "device_id", "copies")
-    return lookup_join(data.app_events.where(F.col("app_id").isNotNull()), senders, "event_id", "inner")
+    named = data.app_events.where(F.col("app_id").isNotNull())
+    return lookup_join(named, senders, "event_id", "inner", n_tasks=n_tasks)
 
 
 def device_apps(data: Dataset, devices: DataFrame | None = None) -> DataFrame:

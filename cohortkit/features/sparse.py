@@ -12,7 +12,7 @@ from cohortkit.functions.text import as_category
 from cohortkit.operators.columns import stack_tables
 from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.ordering import sorted_vocabulary
-from cohortkit.operators.skew import tasks_for
+from cohortkit.operators.skew import PIECE, gather, tasks_for
 from cohortkit.runtime.workspace import materialize, materialize_in_buckets
 from cohortkit.sources.dataset import Dataset
 
@@ -22,12 +22,14 @@ def device_app_matrix(data: Dataset) -> DataFrame:
 
     A cell holds the device's distinct events that list the app, and those in which it is active.
     """
+    n_tasks = tasks_for(data.app_events)
     cells = materialize(
-        sent_apps(data)
-        .groupBy("event_id", "app_id", "device_id")
+        gather(sent_apps(data, n_tasks), "device_id", "app_id", n_tasks, skew_from=data.device_events)
+        .groupBy("device_id", PIECE, "app_id", "event_id")
         .agg(F.bool_or(is_set("is_active")).alias("is_active"))
-        .groupBy("device_id", "app_id")
+        .groupBy("device_id", PIECE, "app_id")
         .agg(F.count("*").alias("n_events"), F.count_if("is_active").alias("n_active_events"))
+        .drop(PIECE)
     )
     listed = lookup_join(cells, listed_devices(data).select("split", "device_id"), "device_id", "inner")
     columns = sorted_vocabulary(in_split(listed, "train"), "app_id").toDF("app_id", "app_index")

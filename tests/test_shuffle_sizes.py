@@ -1,6 +1,8 @@
 """The steps over app rows shuffle little, in tasks of bounded size, and still give the rows of their SQL."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +58,10 @@ def test_common_indicators_are_broadcast_and_rare_ones_count_all_the_same(spark,
     assert "BroadcastHashJoin" in plan_of(split.transform(devices))
     assert_same_rows(split.transform(devices), whole.transform(devices))
     assert_same_rows(split.summed(training, leave_out_own=True), whole.summed(training, leave_out_own=True))
+
+
+def test_the_app_matrix_is_counted_in_more_tasks_the_more_app_rows_there_are(spark, tiny_folder, as_if_large):
+    matrix = app_usage.device_app_matrix(spark, tiny_folder)
+    stored = Counter(Path(file).parent for file in matrix.inputFiles())
+    assert max(stored.values()) >= open_dataset(spark, tiny_folder).app_events.count() / skew.ROWS_PER_TASK > 8
+    assert_same_rows(matrix, run_sql(tiny_folder, app_usage.DEVICE_APP_MATRIX_SQL))
