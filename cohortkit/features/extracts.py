@@ -7,7 +7,7 @@ from cohortkit.features.apps import categorised_labels
 from cohortkit.operators.columns import drop_columns, select_columns, stack_tables
 from cohortkit.operators.joins import fanout_join, lookup_join, measured
 from cohortkit.operators.sampling import sample_rows
-from cohortkit.operators.skew import expect_joins
+from cohortkit.operators.skew import expect_joins, fits_broadcast, tasks_for
 from cohortkit.runtime.concurrency import map_concurrently
 from cohortkit.runtime.workspace import materialize
 from cohortkit.sources.dataset import Dataset
@@ -19,21 +19,24 @@ LINKED_TABLES = (*DEVICE_LISTS, "device_brands", "device_events", "app_events")
 def denormalize(data: Dataset) -> DataFrame:
     """Left-join devices to their events, phones, apps, labels and categories, and drop the keys.
 
-    Nothing is deduplicated, so a device with two phone rows has all its rows twice. The two small
-    joins are made first, which leaves three for the growing table.
+    Nothing is deduplicated, so a device with two phone rows has all its rows twice. The device side and
+    the app side are each completed first and meet in the last shuffle, so the wide rows are never shuffled.
     """
     devices = stack_tables({"train": data.train_devices, "test": data.test_devices}, "split").drop("row_ord")
     phones = data.device_brands.drop("row_ord")
     flat = fanout_join(fanout_join(devices, phones, "device_id"), data.device_events, "device_id", skew_from=phones)
     with_events = materialize(flat.drop("device_id"))
     expect_joins(data.app_events, "event_id", "app_id")
-    flat = fanout_join(with_events, data.app_events, "event_id")
-
-    # Measuring the app ids of `flat` would run its join twice. They are those of the app rows, and a null
-    # for each event without apps.
-    labels = measured(categorised_labels(data).drop("label_id"))
-    flat = fanout_join(flat, labels, "app_id", skew_from=data.app_events, many_nulls=True)
-    return drop_columns(flat, ["event_id", "app_id"])
+    n_tasks = tasks_for(data.app_events)
+
+    # A label's id is shorter than its category, so categories that can be broadcast are attached last.
+    categories_last = fits_broadcast(data.label_categories)
+    labels = data.app_labels if categories_last else measured(categorised_labels(data))
+    entries = fanout_join(data.app_events, labels, "app_id", n_tasks=n_tasks)
+    flat = fanout_join(with_events, entries, "event_id", n_tasks=n_tasks, right_skew_from=data.app_events)
+    if categories_last:
+        flat = lookup_join(flat, data.label_categories, "label_id")
+    return drop_columns(flat, ["event_id", "app_id", "label_id"])
 
 
 def draw_devices(data: Dataset, n: int, seed: int) -> DataFrame:

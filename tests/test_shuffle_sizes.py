@@ -11,8 +11,8 @@ from cohortkit import open_dataset
 from cohortkit.features.sparse import device_indicators
 from cohortkit.ml.indicators import IndicatorClassifier
 from cohortkit.operators import skew
-from cohortkit.plans import app_usage
-from tests.support import assert_same_rows, plan_of, run_sql, without_broadcasts
+from cohortkit.plans import app_usage, device_tables
+from tests.support import assert_same_rows, plan_of, run_sql, session_settings, without_broadcasts
 
 
 @pytest.fixture
@@ -65,3 +65,11 @@ def test_the_app_matrix_is_counted_in_more_tasks_the_more_app_rows_there_are(spa
     stored = Counter(Path(file).parent for file in matrix.inputFiles())
     assert max(stored.values()) >= open_dataset(spark, tiny_folder).app_events.count() / skew.ROWS_PER_TASK > 8
     assert_same_rows(matrix, run_sql(tiny_folder, app_usage.DEVICE_APP_MATRIX_SQL))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "12k"])
+def test_the_flat_table_is_not_shuffled_once_it_is_wide(spark, tiny_folder, as_if_large, broadcast_limit):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        flat = device_tables.denormalize(spark, tiny_folder)
+        assert {len({"longitude", "is_active"} & columns) for columns, _ in shuffles(flat)} - {0} == {1}
+        assert_same_rows(flat, run_sql(tiny_folder, device_tables.DENORMALIZE_SQL))
