@@ -139,8 +139,11 @@ def event_label_bag(data: Dataset, labels: DataFrame | None = None) -> DataFrame
     `labels` is the result of `distinct_app_labels`, if the caller has it already.
     """
     labels = distinct_app_labels(data) if labels is None else labels
-    pairs = fanout_join(listed_apps(data), labels, "app_id", "inner", skew_from=data.app_events)
-    return pairs.groupBy("event_id", "label_id").agg(F.sum("label_rows").alias("n"))
+    expect_joins(data.app_events, "app_id", "event_id")
+    n_tasks = tasks_for(data.app_events)
+    pairs = fanout_join(listed_apps(data), labels, "app_id", "inner", skew_from=data.app_events, n_tasks=n_tasks)
+    pairs = gather(pairs, "event_id", "label_id", n_tasks, skew_from=data.app_events)
+    return pairs.groupBy("event_id", PIECE, "label_id").agg(F.sum("label_rows").alias("n")).drop(PIECE)
 
 
 def sent_apps(data: Dataset, n_tasks: int = 0) -> DataFrame:

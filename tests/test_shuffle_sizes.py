@@ -73,3 +73,10 @@ def test_the_flat_table_is_not_shuffled_once_it_is_wide(spark, tiny_folder, as_i
         flat = device_tables.denormalize(spark, tiny_folder)
         assert {len({"longitude", "is_active"} & columns) for columns, _ in shuffles(flat)} - {0} == {1}
         assert_same_rows(flat, run_sql(tiny_folder, device_tables.DENORMALIZE_SQL))
+
+
+def test_event_bags_are_summed_in_more_tasks_the_more_app_rows_there_are(spark, tiny_folder, as_if_large):
+    bag = app_usage.label_bag(spark, tiny_folder)
+    [n_tasks] = [n_tasks for columns, n_tasks in shuffles(bag) if {"event_id", "label_id"} <= columns]
+    assert n_tasks >= open_dataset(spark, tiny_folder).app_events.count() / skew.ROWS_PER_TASK > 8
+    assert_same_rows(bag, run_sql(tiny_folder, app_usage.LABEL_BAG_SQL))
