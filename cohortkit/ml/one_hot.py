@@ -43,6 +43,11 @@ class OneHotLayout(Fitted):
     text_columns: list[str]
     numeric_columns: list[str]
 
+    @property
+    def is_too_wide(self) -> bool:
+        """Whether only the sparse form is available."""
+        return self.width > MAX_WIDE_COLUMNS
+
     def cells(self, table: DataFrame, keep_empty: bool = False) -> DataFrame:
         """The sparse form, at any width: one row of `feature_index`, `feature_name` and `cell` per non-zero.
 
@@ -58,7 +63,7 @@ class OneHotLayout(Fitted):
         return placed.select(*kept, *(F.when(is_set, F.col(name)).alias(name) for name in outputs))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if self.width > MAX_WIDE_COLUMNS:
+        if self.is_too_wide:
             raise ValueError(f"{self.width} columns are too many for a wide table; use cells() instead")
 
         def value(feature_name: str) -> Column:

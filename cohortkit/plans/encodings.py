@@ -77,11 +77,15 @@ SELECT * FROM coded"""
 
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
-    """The listed devices as a wide table: their event count, and a 0/1 column per brand seen in training."""
+    """The listed devices as a wide table: their event count, and a 0/1 column per brand seen in training.
+
+    With more brands than a table can have columns, the same matrix is given as cells, still for every device.
+    """
     data = open_dataset(spark, folder)
     devices = fill_null_column(_listed_with_phones(data, event_counts(data, "event_count")), "event_count", 0)
     devices = devices.select("split", "device_id", "phone_brand", "event_count")
-    return OneHotEncoder(columns=["phone_brand", "event_count"]).fit(in_split(devices, "train")).transform(devices)
+    layout = OneHotEncoder(columns=["phone_brand", "event_count"]).fit(in_split(devices, "train"))
+    return layout.cells(devices, keep_empty=True) if layout.is_too_wide else layout.transform(devices)
 
 
 def one_hot_labels(spark: SparkSession, folder: str, wide: bool = False) -> DataFrame:

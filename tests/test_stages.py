@@ -131,6 +131,15 @@ def test_a_layout_that_is_too_wide_is_still_available_in_sparse_form(train, monk
     assert layout.cells(train).count() == 2
 
 
+def test_too_many_brands_for_a_wide_table_give_the_same_matrix_as_cells(spark, awkward_folder, monkeypatch):
+    wide = encodings.one_hot(spark, awkward_folder)
+    monkeypatch.setattr(one_hot, "MAX_WIDE_COLUMNS", 2)
+    cells, ids = encodings.one_hot(spark, awkward_folder), ["split", "device_id"]
+    expected = wide.unpivot(ids, None, "feature_name", "cell").where("cell != 0")
+    assert rows_of(cells.select(expected.columns).dropna(subset="cell")) == rows_of(expected)
+    assert rows_of(cells.select(ids).distinct()) == rows_of(wide.select(ids))
+
+
 def test_stages_are_saved_and_loaded_with_everything_in_them(spark, train, test, tmp_path):
     counted = Chain({"count": CountEncoder(counted="phone_brand", output="n"), "hot": OneHotEncoder(columns=["n"])})
     union = FeatureUnion({"nested": nested_chain(), "counted": counted})
