@@ -12,6 +12,7 @@ from cohortkit.ml import blocks
 from cohortkit.runtime.concurrency import map_concurrently
 from cohortkit.runtime.files import Files
 from cohortkit.runtime.workspace import materialize, shared_root
+from tests.support import session_settings
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -70,3 +71,11 @@ def test_a_solver_survives_losing_every_cached_block(spark, monkeypatch):
 
     totals = blocks.run_solver(spark.range(100), lambda batch: batch["id"].to_numpy(), double_five_times)
     assert totals == [4_950 * 2**times for times in range(1, 6)]
+
+
+def test_a_solver_starts_no_more_short_tasks_than_there_are_cores(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 5)
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(4 * cores)}):
+        n_blocks = blocks.run_solver(spark.range(500 * cores), lambda _: 1, lambda ones: ones.total(int))
+    assert n_blocks == cores
