@@ -6,6 +6,7 @@ they should neither plan a query nor convert the rows again each time.
 """
 
 import contextlib
+import itertools
 import math
 import pickle
 import sys
@@ -28,6 +29,9 @@ ROWS_PER_TASK = 20_000
 # Every pass pays for starting its tasks, so there are more tasks than cores only if each has this many rows.
 _ROWS_PER_WAITING_TASK = 1_000_000
 
+# Summaries of ordered blocks may be listed instead of added, so such blocks should be few.
+_BATCHES_PER_ORDERED_BLOCK = 8
+
 # The most summaries that are added up in one place; more are added in several levels.
 _FAN_IN = 32
 # A lost block is recomputed through at most this many updates.
@@ -110,9 +114,11 @@ def run_solver(
     The rows are spread evenly over at most one task per `ROWS_PER_TASK`, and each pass is a Spark job. With
     `order_by`, every batch is an unbroken stretch of the rows in that order.
     """
+    n_joined = _BATCHES_PER_ORDERED_BLOCK if order_by else 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        while joined := list(itertools.islice(batches, n_joined)):
+            batch = pa.concat_batches(joined)
             if batch.num_rows:
                 yield pa.record_batch({"block": [pickle.dumps(to_block(batch))]})
 

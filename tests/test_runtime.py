@@ -79,3 +79,15 @@ def test_a_solver_starts_no_more_short_tasks_than_there_are_cores(spark, monkeyp
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(4 * cores)}):
         n_blocks = blocks.run_solver(spark.range(500 * cores), lambda _: 1, lambda ones: ones.total(int))
     assert n_blocks == cores
+
+
+def test_ordered_blocks_are_few_and_unbroken(spark):
+    def to_block(batch) -> list[int]:
+        return batch["id"].to_pylist()
+
+    def listed(stretches: blocks.Blocks) -> list[list[int]]:
+        return stretches.total(lambda block: [block], lambda left, right: left + right)
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        found = blocks.run_solver(spark.range(100).repartition(3), to_block, listed, order_by=["id"])
+    assert found == [list(range(80)), list(range(80, 100))]
