@@ -136,6 +136,7 @@ def test_too_many_brands_for_a_wide_table_give_the_same_matrix_as_cells(spark, a
     monkeypatch.setattr(one_hot, "MAX_WIDE_COLUMNS", 2)
     cells, ids = encodings.one_hot(spark, awkward_folder), ["split", "device_id"]
     expected = wide.unpivot(ids, None, "feature_name", "cell").where("cell != 0")
+    expected = expected.withColumn("feature_name", F.substring_index("feature_name", "#", 1))
     assert rows_of(cells.select(expected.columns).dropna(subset="cell")) == rows_of(expected)
     assert rows_of(cells.select(ids).distinct()) == rows_of(wide.select(ids))
 
