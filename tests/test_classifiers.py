@@ -143,6 +143,13 @@ def test_the_six_brand_candidates_together_collect_small_summaries(many_phones,
     assert len(pass_sizes) == 3 and max(pass_sizes) < 2_000_000
 
 
+def test_the_six_brand_candidates_collect_no_histograms_of_a_few_hundred_phones(many_phones, pass_sizes):
+    grid = expand_grid(brand_boosting.GRID | {"boosting__n_rounds": [1]})
+    variants = [with_settings(brand_boosting.classifier(), settings) for settings in grid]
+    fit_all(variants, many_phones.where("row_ord < 500"))
+    assert len(pass_sizes) == 3 and max(pass_sizes) < 20_000
+
+
 def test_the_stacked_phone_model_collects_small_summaries(many_phones, pass_sizes):
     base = feature_family_ensemble.stacked_classifier().settings.parts["phone"]
     with_settings(base, {"model__n_rounds": 1}).fit(many_phones)

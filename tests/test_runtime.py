@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from cohortkit.ml import blocks
+from cohortkit.runtime import workspace
 from cohortkit.runtime.concurrency import map_concurrently
 from cohortkit.runtime.files import Files
 from cohortkit.runtime.workspace import materialize, shared_root
@@ -73,6 +74,26 @@ def test_a_solver_survives_losing_every_cached_block(spark, monkeypatch):
     assert totals == [4_950 * 2**times for times in range(1, 6)]
 
 
+@pytest.mark.parametrize(("n_passes", "n_collections"), [(3, 0), (20, 1)])
+def test_only_a_long_solver_gives_back_the_memory_of_its_jobs(spark, monkeypatch, n_passes, n_collections):
+    collections = []
+    monkeypatch.setattr(workspace, "release_shuffle_files", collections.append)
+    monkeypatch.setattr(workspace, "_next_release", 0.0)
+    blocks.run_solver(spark.range(3), lambda _: 1, lambda ones: [ones.total(int) for _ in range(n_passes)])
+    assert len(collections) == n_collections
+
+
+def test_giving_back_memory_takes_a_small_share_of_the_time(monkeypatch):
+    seconds = []
+    monkeypatch.setattr(workspace, "time", SimpleNamespace(monotonic=lambda: len(seconds)))
+    monkeypatch.setattr(workspace, "release_shuffle_files", lambda _: seconds.append("pause"))
+    monkeypatch.setattr(workspace, "_next_release", 0.0)
+    for _ in range(150):
+        workspace.release_finished_jobs(None)
+        seconds.append("work")
+    assert seconds.count("pause") == 10
+
+
 def test_a_solver_starts_no_more_short_tasks_than_there_are_cores(spark, monkeypatch):
     monkeypatch.setattr(blocks, "ROWS_PER_TASK", 5)
     cores = spark.sparkContext.defaultParallelism

@@ -10,7 +10,7 @@ from cohortkit.functions.probabilities import log_loss
 from cohortkit.ml.compose import Chain
 from cohortkit.ml.search import grid_search
 from cohortkit.ml.shares import ClassShares
-from cohortkit.ml.steps import Probe
+from cohortkit.ml.steps import Probe, ProbeReading
 from cohortkit.ml.validation import Folds, cross_predict, stratified_folds
 from cohortkit.operators.columns import small_table
 from tests import brute_force
@@ -96,6 +96,13 @@ def test_candidates_share_the_steps_they_have_in_common(folds, tmp_path, monkeyp
     assert (len(probes), len(classifiers)) == (2 + 1, 2 * 3 + 1)
 
 
+def test_candidates_share_the_held_out_rows_that_their_common_steps_prepare(folds, tmp_path, monkeypatch):
+    prepared = []
+    monkeypatch.setattr(ProbeReading, "_transform", lambda _, rows: prepared.append(rows) or rows)
+    grid_search(CHAIN, GRID, folds, str(tmp_path))
+    assert len(prepared) == 2 * 2 + 1
+
+
 def test_a_stopped_search_resumes_without_repeating_finished_fits(folds, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         record_fits(patch, ClassShares, fail_on="code")
