@@ -1,6 +1,7 @@
 """Stacking: a final classifier that learns how far to trust each of several base classifiers."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from cohortkit.functions.probabilities import aligned_probabilities
 from cohortkit.ml.classifier import ConstantModel
 from cohortkit.ml.compose import ChainModel, FeatureUnionModel
-from cohortkit.ml.stage import Composite, Fitted, Learner, Setting
+from cohortkit.ml.stage import Composite, Fitted, Learner, Setting, Stage
 from cohortkit.ml.validation import Folds
 from cohortkit.operators.columns import union_all
 from cohortkit.runtime.concurrency import map_concurrently
-from cohortkit.runtime.workspace import materialize
+from cohortkit.runtime.workspace import materialize, release_finished_jobs
 
 
 @dataclass(eq=False, repr=False)
@@ -45,14 +46,16 @@ class StackedClassifier(Composite, Learner):
         *bases, (final_name, final) = settings.parts.items()
         folds = Folds.stratified(dataset.drop("fold"), settings.n_folds)
 
-        def fit_bases(rows: DataFrame | None) -> FeatureUnionModel:
-            def fit(base: tuple) -> tuple[str, ProbabilityFeatures]:
-                name, classifier = base
-                model = ConstantModel.of({}) if rows is None else classifier.fit(rows)
-                return name, ProbabilityFeatures(model, folds.classes)
-
-            return FeatureUnionModel(dict(map_concurrently(spark, fit, bases)), dict(settings.weights))
-
-        on_all, *on_folds = map_concurrently(spark, fit_bases, [folds.rows, *map(folds.training, folds.numbers)])
+        def fit(classifier: Stage, rows: DataFrame | None) -> ProbabilityFeatures:
+            model = ConstantModel.of({}) if rows is None else classifier.fit(rows)
+            release_finished_jobs(spark)
+            return ProbabilityFeatures(model, folds.classes)
+
+        # Every running fit holds plans and broadcasts in the application, so the bases take turns.
+        row_sets = [folds.rows, *map(folds.training, folds.numbers)]
+        fits = {name: map_concurrently(spark, partial(fit, classifier), row_sets) for name, classifier in bases}
+        on_all, *on_folds = (
+            FeatureUnionModel(dict(zip(fits, models)), dict(settings.weights)) for models in zip(*fits.values())
+        )
         held_out = union_all(model.transform(folds.held_out(n)) for n, model in zip(folds.numbers, on_folds))
         return ChainModel({"bases": on_all, final_name: final.fit(materialize(held_out))})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.jobs import brand_boosting, feature_family_ensemble
 from cohortkit.ml import blocks, boosting, forest, gini_trees
-from cohortkit.ml.binning import bin_edges
+from cohortkit.ml.binning import bin_edges, binned_counts
 from cohortkit.ml.boosting import BoostingClassifier
 from cohortkit.ml.forest import ForestClassifier
 from cohortkit.ml.indicators import IndicatorClassifier
@@ -201,6 +201,14 @@ def test_bin_edges_keep_frequent_values_and_ignore_the_layout(spark):
     assert all(map(np.array_equal, found, again))
 
 
+def test_binning_many_codes_keeps_the_schemas_of_the_plan_small(spark):
+    table = spark.range(3).selectExpr("'a' AS label", "id * 15000 AS code")
+    merged = binned_counts(table, [np.arange(20_000.0)], ["a"])
+    assert sorted(row.key for row in merged.collect()) == [[0], [15_000], [20_000]]
+    binned = merged._jdf.queryExecution().analyzed().child()
+    assert len(binned.schema().json()) < 1_000
+
+
 def test_a_forest_separates_six_devices_among_a_million(spark):
     is_rare = F.col("id") < 6
     table = spark.range(1_000_000).select(
@@ -272,6 +280,22 @@ def test_stacking_is_not_fooled_by_a_base_that_memorises(spark, table):
     assert min(importances[f"honest__p{index}"] for index in range(3)) > 1
 
 
+def test_the_bases_of_a_stack_take_turns(table, monkeypatch):
+    running, together, fit = [], set(), ClassShares._fit
+
+    def recording(stage, rows):
+        running.append(stage.settings.by)
+        together.add(frozenset(running))
+        model = fit(stage, rows)
+        running.remove(stage.settings.by)
+        return model
+
+    monkeypatch.setattr(ClassShares, "_fit", recording)
+    bases = {name: ClassShares(by=name) for name in ("code", "signal")}
+    StackedClassifier({**bases, "final": LogisticClassifier()}).fit(table)
+    assert together == {frozenset([name]) for name in bases}
+
+
 def test_indicators_that_only_one_device_has_carry_no_weight(spark, table):
     cells = [(f"{n:05d}", "habit", str(signal)) for n, signal in enumerate(FEATURES[:, 0]) if n > 0]
     cells += [(device, "private", device) for device, *_ in cells]
