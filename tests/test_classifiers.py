@@ -162,6 +162,25 @@ def test_selecting_the_phone_features_collects_small_summaries(many_phones, pass
     assert len(pass_sizes) == 3 and max(pass_sizes) < 300_000
 
 
+def test_a_boosted_model_does_not_grow_with_the_number_of_codes(spark):
+    table = spark.range(5_000).selectExpr("id AS device_id", "id AS code", "string(id > 1234) AS label")
+    model = BoostingClassifier(n_rounds=1, learning_rate=1.0).fit(table)
+    assert [own.tolist() for own in model.edges] == [[1_234]]
+    assert in_row_order(model.transform(table)).argmax(axis=1).tolist() == [code > 1_234 for code in range(5_000)]
+
+
+def test_boosting_computes_its_input_once(spark, table):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    BoostingClassifier(n_rounds=1).fit(table.mapInArrow(counted, table.schema))
+    assert n_computed.value == len(LABELS)
+
+
 @pytest.mark.parametrize("dense_bins", [0, 20])
 def test_boosting_on_sorted_rows_equals_the_textbook_algorithm(table, any_partitioning, monkeypatch, dense_bins):
     monkeypatch.setattr(boosting, "MAX_DENSE_BINS", dense_bins)
